@@ -42,3 +42,10 @@ def iso_local_timestamp(c: Column | str) -> Column:
     s = _c(c)
     day = F.substring(s, 1, 10).try_cast("date")
     return F.when(s.rlike(ISO_LOCAL_TS) & day.isNotNull(), s.try_cast("timestamp_ntz"))
+
+
+def truncate_to_hour(c: Column | str) -> Column:
+    """A TIMESTAMP_NTZ truncated to its clock hour, independent of the session time zone
+    (``date_trunc`` would route a zone-less value through the session zone)."""
+    t = _c(c)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))

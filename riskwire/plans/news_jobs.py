@@ -250,9 +250,9 @@ daily_country AS (
 daily AS (
   SELECT date, avg(sentiment_score) AS sentiment_score, count(*) AS countries FROM daily_country GROUP BY date),
 macro AS (
-  SELECT date, CASE WHEN isnan(gdp) THEN NULL ELSE gdp END AS gdp,
-         CASE WHEN isnan(unemployment) THEN NULL ELSE unemployment END AS unemployment,
-         CASE WHEN isnan(cpi) THEN NULL ELSE cpi END AS cpi
+  SELECT date, CASE WHEN CAST(gdp AS VARCHAR) ILIKE '%nan%' THEN NULL ELSE gdp END AS gdp,
+         CASE WHEN CAST(unemployment AS VARCHAR) ILIKE '%nan%' THEN NULL ELSE unemployment END AS unemployment,
+         CASE WHEN CAST(cpi AS VARCHAR) ILIKE '%nan%' THEN NULL ELSE cpi END AS cpi
   FROM (SELECT try_cast(date AS DATE) AS date, gdp, unemployment, cpi,
                row_number() OVER (PARTITION BY try_cast(date AS DATE) ORDER BY released_at DESC) AS rn
         FROM macro_daily WHERE regexp_full_match(date, '\\d{{4}}-\\d{{2}}-\\d{{2}}')
