@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -40,11 +39,9 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, unique folder under the shared root for one run of one job."""
-    path = f"{shared_root(spark)}/riskwire/{name}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """A fresh, unique (not yet existing) path under the shared root for one run of
+    one job; the writer that uses it creates it."""
+    return f"{shared_root(spark)}/riskwire/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -73,3 +70,12 @@ def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
 def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Hint a broadcast only for a side proven small; otherwise leave the join to a shuffle."""
     return F.broadcast(df) if is_small(df, max_rows) else df
+
+
+def ship_with_tasks() -> None:
+    """Pickle this package's functions by value so that Python tasks (pandas UDFs,
+    ``mapInPandas``, ``applyInPandas``) run on executors without it installed."""
+    from pyspark import cloudpickle
+
+    import riskwire
+    cloudpickle.register_pickle_by_value(riskwire)
