@@ -317,3 +317,15 @@ resp_in AS (
   FROM response_articles),
 {_lexicon_cte('resp_in', 'resp_scored')}
 SELECT response_id, position, country, source_name, date, score FROM resp_scored"""
+STREAM_ARTICLES_SQL = f"""WITH {RESPONSE_ARTICLES_CTE}
+SELECT response_id, position, a.title AS title, a.description AS description, a.content AS content,
+       a.source.name AS source, a.url AS url, a.publishedAt AS publishedAt, country
+FROM response_articles WHERE {_KW_MATCH}"""
+_KW_LIST = "[" + ", ".join(f"'{k}'" for k in _KW) + "]"
+INGEST_HEADLINES_SQL = f"""WITH {RESPONSE_ARTICLES_CTE}
+SELECT response_id, strftime(fetched_at, '%Y-%m-%dT%H:%M:%S.%f') AS "timestamp", [country] AS countries,
+       {_KW_LIST} AS keywords, count(*) AS count,
+       list({{'title': a.title, 'description': a.description, 'content': a.content, 'source': a.source.name,
+             'url': a.url, 'publishedAt': a.publishedAt, 'country': country}} ORDER BY position) AS articles
+FROM response_articles WHERE {_KW_MATCH}
+GROUP BY response_id, fetched_at, country"""

@@ -14,6 +14,16 @@ NEWS_BATCH = T.StructType([
     T.StructField("articles", T.ArrayType(ARTICLE)),
 ])
 
+NEWS_BATCH_TABLE = T.StructType([T.StructField("file_name", T.StringType())] + NEWS_BATCH.fields)
+
+HEADLINE_RESPONSES_TABLE = T.StructType([
+    T.StructField("response_id", T.LongType()),
+    T.StructField("country", T.StringType()),
+    T.StructField("page_size", T.IntegerType()),
+    T.StructField("fetched_at", T.TimestampNTZType()),
+    T.StructField("body", T.StringType()),
+])
+
 RAW_ARTICLE = T.StructType([
     T.StructField("source", T.StructType([
         T.StructField("id", T.StringType()), T.StructField("name", T.StringType())])),

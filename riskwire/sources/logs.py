@@ -9,8 +9,11 @@ from pyspark.sql import types as T
 from riskwire.functions.dates import iso_local_timestamp
 
 CSV_OPTIONS = {"header": True, "escape": '"', "quote": '"', "multiLine": True,
-               "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "emptyValue": "",
+               "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
                "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# On read, a quoted empty field ("") is empty text and an unquoted empty field is NULL:
+# the NULL marker is set to a character that never occurs in the data.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000"}
 
 
 def append_parquet(df: DataFrame, path: str) -> None:
@@ -27,7 +30,7 @@ def append_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV folder written by ``append_csv`` with a declared schema."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
 
 
 def log_query(spark: SparkSession, query: str, args: dict | None = None, **tables: DataFrame) -> DataFrame:
