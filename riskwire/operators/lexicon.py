@@ -6,11 +6,12 @@ boosted for an all-capitals word in mixed-case text, flipped and damped after a
 negator among the three preceding words, and weighted around the first "but". The
 sum s is normalised as s / sqrt(s^2 + 15) and rounded half-even to four places.
 
-Plan: words and their context flags are computed per text in one projection, the
-words are exploded, joined to the lexicon (broadcast when the lexicon is proven
-small, shuffled otherwise) and summed back per text. Partial aggregation collapses
-the words of a text inside the task that produced them, so the shuffle carries one
-row per text and partition.
+Plan: words are stripped and lower-cased per text in one projection (one regex per
+word), exploded with their negation context, and joined to the lexicon (broadcast
+when the lexicon is proven small, shuffled otherwise); the capitals rule is only
+evaluated for hits. Values are summed back per text; partial aggregation collapses the words of a
+text inside the task that produced them, so the shuffle carries one row per text
+and partition.
 """
 
 from __future__ import annotations
@@ -36,39 +37,40 @@ def score_texts(df: DataFrame, lexicon: DataFrame, text_col: str = "text",
     """
     keep = list(keep)
     base = df.select(F.monotonically_increasing_id().alias(_ID), *keep, F.col(text_col).alias("_t"))
-    words = split_words(F.col("_t"))
-    staged = base.select(
-        _ID, *keep,
-        words.alias("_w"),
-        F.transform(words, lambda w: F.lower(strip_punct(w))).alias("_n"),
-        (F.col("_t") != F.upper(F.col("_t"))).alias("_has_lower"))
-    staged = staged.withColumn("_but", F.array_position("_n", CONTRAST_WORD))
+    # One regex per word: strip punctuation once, lower-case the stripped words.
+    staged = (base
+              .select(_ID, *keep, F.transform(split_words(F.col("_t")), strip_punct).alias("_s"),
+                      (F.col("_t") != F.upper(F.col("_t"))).alias("_has_lower"))
+              .withColumn("_n", F.transform("_s", F.lower))
+              .withColumn("_but", F.array_position("_n", CONTRAST_WORD)))
     negs = list(NEGATORS)
 
-    def item(w, i):
-        stripped = strip_punct(w)
-        caps = (stripped == F.upper(stripped)) & (stripped != F.lower(stripped)) & F.col("_has_lower")
+    def item(t, i):
         neg = F.lit(False)
         for k in (1, 2, 3):
             neg = neg | F.coalesce(F.when(i >= k, F.element_at("_n", i - k + 1)).isin(negs), F.lit(False))
-        pos = i + 1
-        weight = (F.when(F.col("_but") == 0, 1.0)
-                  .when(pos < F.col("_but"), BEFORE_CONTRAST_WEIGHT)
-                  .when(pos > F.col("_but"), AFTER_CONTRAST_WEIGHT)
-                  .otherwise(1.0))
-        return F.struct(F.element_at("_n", i + 1).alias("tok"), caps.alias("caps"),
-                        neg.alias("neg"), weight.alias("weight"))
+        return F.struct(t.alias("tok"), (i + 1).alias("pos"), neg.alias("neg"),
+                        F.element_at("_s", i + 1).alias("word"))
 
-    items = staged.select(_ID, *keep, F.explode_outer(F.transform("_w", item)).alias("it"))
-    tokens = items.select(_ID, *keep, F.col("it.tok").alias("tok"), F.col("it.caps").alias("caps"),
-                          F.col("it.neg").alias("neg"), F.col("it.weight").alias("weight"))
+    tokens = (staged.select(_ID, *keep, "_has_lower", "_but", F.explode_outer(F.transform("_n", item)).alias("it"))
+              .select(_ID, *keep, "_has_lower", "_but", "it.*"))
     lex = lexicon.select(F.col("token").alias("tok"), F.col("valence").cast("double").alias("v"))
+    # A text keeps all its rows (and a text without words one row) so that texts
+    # without a hit still score 0.0; the flags below are evaluated for hits only.
     hits = tokens.join(maybe_broadcast(lex), "tok", "left")
     v = F.col("v")
-    v = F.when(F.col("caps"), F.when(v > 0, v + CAPS_BOOST).otherwise(v - CAPS_BOOST)).otherwise(v)
-    v = F.when(F.col("neg"), v * NEGATION_FACTOR).otherwise(v) * F.col("weight")
-    summed = hits.groupBy(_ID).agg(*[F.any_value(k).alias(k) for k in keep],
-                                   F.sum(v).alias("_s"), F.count("v").alias("_hits"))
+    w = F.col("word")
+    caps = (w == F.upper(w)) & (w != F.lower(w)) & F.col("_has_lower")
+    v = F.when(v.isNull(), v).when(caps, F.when(v > 0, v + CAPS_BOOST).otherwise(v - CAPS_BOOST)).otherwise(v)
+    v = F.when(F.col("neg"), v * NEGATION_FACTOR).otherwise(v)
+    weight = (F.when(F.col("_but") == 0, 1.0)
+              .when(F.col("pos") < F.col("_but"), BEFORE_CONTRAST_WEIGHT)
+              .when(F.col("pos") > F.col("_but"), AFTER_CONTRAST_WEIGHT)
+              .otherwise(1.0))
+    valued = hits.select(_ID, *keep, (v * weight).alias("_v"))
+    # The carried columns are functions of the text id; grouping by them too keeps
+    # the aggregate a hash aggregate (no sort) with partial aggregation.
+    summed = valued.groupBy(_ID, *keep).agg(F.sum("_v").alias("_s"), F.count("_v").alias("_hits"))
     s = F.col("_s")
     score = F.when(F.col("_hits") == 0, F.lit(0.0)).otherwise(
         F.bround(s / F.sqrt(s * s + F.lit(NORMALIZE_ALPHA)), 4))
