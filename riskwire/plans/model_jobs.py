@@ -10,33 +10,78 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskwire import schemas
 from riskwire.operators import explain, forest, views
 from riskwire.operators import features as feat
 from riskwire.plans import news_jobs
-from riskwire.session import new_work_dir
+from riskwire.session import new_work_dir, read_table
 from riskwire.sources import exports, runs
+from riskwire.sources.registry import Registry, input_fingerprint, make_key
 
 FEATURES = forest.FEATURES
+NEWS_INPUTS = ("news_batches", "macro_daily", "sentiment_lexicon")
+FOREST_PARAMS = dict(num_trees=100, max_depth=10, max_bins=32, seed=42)
+
+
+def _news_key(spark: SparkSession, tables_dir: str, *parts) -> str:
+    paths = [f"{tables_dir.rstrip('/')}/{t}.parquet" for t in NEWS_INPUTS]
+    return make_key(input_fingerprint(spark, paths), feat.RISK_WEIGHTS, *parts)
+
+
+def daily_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily feature table of the landed inputs, built once per unchanged input."""
+    reg = Registry(spark, "daily-features")
+    key = _news_key(spark, tables_dir, "daily-features")
+    path = reg.lookup(key)
+    if path is None:
+        table = news_jobs.feature_table(spark)
+        news_jobs.build_features_into(spark, table, read_table(spark, tables_dir, "news_batches"),
+                                      read_table(spark, tables_dir, "macro_daily"),
+                                      read_table(spark, tables_dir, "sentiment_lexicon"))
+        cur = table.current()
+        if cur is None:
+            return table.read()
+        path = cur[1]
+        reg.register(key, path)
+    return spark.read.schema(schemas.FEATURES).parquet(path)
 
 
 def training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Complete rows of the labelled daily features, materialised once for reuse."""
-    return feat.complete_rows(news_jobs.labelled_features(spark, tables_dir)).cache()
+    return feat.complete_rows(feat.risk_score(daily_feature_table(spark, tables_dir))).cache()
 
 
 def fit_and_save(spark: SparkSession, rows: DataFrame, name: str = "risk-forest", **kwargs):
     """Fit the forest on ``rows`` and save it; returns (model, path)."""
     if rows.limit(1).count() == 0:
         raise ValueError("no complete training rows")
-    model = forest.train(rows, **kwargs)
+    model = forest.train(rows, **{**FOREST_PARAMS, **kwargs})
     path = forest.save(model, new_work_dir(spark, name))
     return model, path
 
 
+def registered_model(spark: SparkSession, tables_dir: str, rows: DataFrame):
+    """The forest fitted on the current training rows: reused when one was fitted on
+    the same inputs with the same parameters, else fitted, saved and registered."""
+    reg = Registry(spark, "risk-forest")
+    key = _news_key(spark, tables_dir, "risk-forest", sorted(FOREST_PARAMS.items()))
+    path = reg.lookup(key)
+    if path is not None:
+        try:
+            return forest.load(path), path
+        except Exception:
+            path = None
+    model, path = fit_and_save(spark, rows)
+    reg.register(key, path)
+    return model, path
+
+
 def train_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fit, save and log the risk forest; one row with training rows, MAE and R²."""
+    """Fit, save, register and log the risk forest; one row with training rows, MAE and R²."""
     rows = training_rows(spark, tables_dir)
     model, path = fit_and_save(spark, rows)
+    Registry(spark, "risk-forest").register(
+        _news_key(spark, tables_dir, "risk-forest", sorted(FOREST_PARAMS.items())), path)
     metrics = views.regression_metrics(forest.predict(model, rows), "risk_score", "predicted_risk").cache()
     m = metrics.first()
     runs.record_run(spark, new_work_dir(spark, "runs"), path,
@@ -47,18 +92,29 @@ def train_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def predict_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every training row with its label and the forest's prediction, written as a table."""
     rows = training_rows(spark, tables_dir)
-    model, _ = fit_and_save(spark, rows)
+    model, _ = registered_model(spark, tables_dir, rows)
     out = forest.predict(model, rows).select("date", "risk_score", "predicted_risk")
     path = new_work_dir(spark, "predictions")
     out.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
+def forest_leaves(spark: SparkSession, model_path: str) -> DataFrame:
+    """The leaf table of a saved pipeline's forest, written beside the model once."""
+    path = f"{model_path}/leaves"
+    try:
+        return spark.read.schema(explain.LEAF_SCHEMA).parquet(path).select(*explain.LEAF_SCHEMA.fieldNames())
+    except Exception:
+        pass
+    stage = [p for p in _stage_paths(spark, model_path) if "RandomForest" in p][0]
+    explain.leaf_table(spark, stage, len(FEATURES)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def _contributions(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = training_rows(spark, tables_dir)
-    model, path = fit_and_save(spark, rows)
-    stage = [p for p in _stage_paths(spark, path) if "RandomForest" in p][0]
-    leaves = explain.leaf_table(spark, stage, len(FEATURES))
+    model, path = registered_model(spark, tables_dir, rows)
+    leaves = forest_leaves(spark, path)
     num_trees = forest.forest_of(model).getNumTrees
     contrib = explain.shap_values(rows, leaves, FEATURES, "date", num_trees)
     out = new_work_dir(spark, "shap-values")
@@ -111,7 +167,7 @@ def prediction_sample_roundtrip(spark: SparkSession, tables_dir: str, n: int = 5
     """The first ``n`` (actual, predicted) pairs by date, written as JSON records and
     read back with nested fields flattened to dotted names."""
     rows = training_rows(spark, tables_dir)
-    model, _ = fit_and_save(spark, rows)
+    model, _ = registered_model(spark, tables_dir, rows)
     sample = (forest.predict(model, rows).orderBy("date").limit(n)
               .select(F.col("risk_score").alias("actual"), F.col("predicted_risk").alias("predicted"),
                       F.struct(F.col("date").cast("string").alias("date")).alias("row")))
@@ -132,6 +188,8 @@ def refresh_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     try:
         rows = training_rows(spark, tables_dir)
         model, model_path = fit_and_save(spark, rows)
+        Registry(spark, "risk-forest").register(
+            _news_key(spark, tables_dir, "risk-forest", sorted(FOREST_PARAMS.items())), model_path)
         artifacts["model"] = model_path
         pred = forest.predict(model, rows)
         p_path = new_work_dir(spark, "predictions")
@@ -139,8 +197,7 @@ def refresh_model(spark: SparkSession, tables_dir: str) -> DataFrame:
         artifacts["predictions"] = p_path
         m = views.regression_metrics(spark.read.parquet(p_path), "risk_score", "predicted_risk").first()
         metrics = {"rows": m.rows, "mae": m.mae, "r2": m.r2}
-        stage = [p for p in _stage_paths(spark, model_path) if "RandomForest" in p][0]
-        contrib = explain.shap_values(rows, explain.leaf_table(spark, stage, len(FEATURES)), FEATURES,
+        contrib = explain.shap_values(rows, forest_leaves(spark, model_path), FEATURES,
                                       "date", forest.forest_of(model).getNumTrees)
         s_path = new_work_dir(spark, "shap-values")
         contrib.write.parquet(s_path)
@@ -155,7 +212,7 @@ def latest_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train and log a run to a fresh run log, then return the newest run of the log."""
     log = new_work_dir(spark, "runs")
     rows = training_rows(spark, tables_dir)
-    model, path = fit_and_save(spark, rows)
+    model, path = registered_model(spark, tables_dir, rows)
     m = views.regression_metrics(forest.predict(model, rows), "risk_score", "predicted_risk").first()
     runs.record_run(spark, log, path, {"rows": m.rows, "mae": m.mae, "r2": m.r2}, {"model": path})
     return runs.latest_run(spark, log)

@@ -1,0 +1,55 @@
+"""Reuse of derived tables and models across jobs while their inputs are unchanged.
+
+A result is registered under a key made from a fingerprint of its input files (path,
+length, modification time, aggregated on Spark without reading file contents) and the
+parameters that produced it. A later job with the same key reads the registered
+result instead of recomputing it; any change to an input file changes the key.
+Records are appended to a JSON log, so concurrent writers never overwrite each other.
+"""
+
+from __future__ import annotations
+
+import hashlib
+from datetime import datetime, timezone
+
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from riskwire.session import shared_root
+
+_SCHEMA = T.StructType([T.StructField("key", T.StringType()), T.StructField("path", T.StringType()),
+                        T.StructField("created_at", T.StringType())])
+
+
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the files under ``paths`` (names, sizes, modification times)."""
+    meta = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+            .select("path", "length", "modificationTime"))
+    row = meta.agg(F.count(F.lit(1)).alias("n"),
+                   F.sum(F.xxhash64("path", "length", "modificationTime")).alias("h")).first()
+    return f"{row.n}:{row.h}"
+
+
+def make_key(*parts) -> str:
+    return hashlib.sha256("|".join(str(p) for p in parts).encode()).hexdigest()
+
+
+class Registry:
+    """Append-only key -> path log under the shared folder."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.log = f"{shared_root(spark)}/riskwire/registry/{name}"
+
+    def lookup(self, key: str) -> str | None:
+        try:
+            rows = self.spark.read.schema(_SCHEMA).json(self.log)
+        except Exception:
+            return None
+        hit = rows.where(F.col("key") == key).agg(F.max_by("path", "created_at").alias("p")).first()
+        return hit.p if hit is not None else None
+
+    def register(self, key: str, path: str) -> None:
+        stamp = datetime.now(timezone.utc).isoformat()
+        self.spark.createDataFrame([(key, path, stamp)], _SCHEMA).coalesce(1).write.mode("append").json(self.log)
