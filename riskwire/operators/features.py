@@ -122,11 +122,20 @@ def upsert_by_date(stored: DataFrame, new: DataFrame) -> DataFrame:
 
 def daily_features(scored: DataFrame, macro: DataFrame) -> DataFrame:
     """Daily sentiment joined to macro indicators, in the five-column layout."""
-    return conform_features(join_macro(daily_sentiment(daily_country_sentiment(scored)), macro))
+    return daily_features_from_country(daily_country_sentiment(scored), macro)
+
+
+def daily_features_from_country(daily_country: DataFrame, macro: DataFrame) -> DataFrame:
+    """The same, from an already computed per-(date, country) table."""
+    return conform_features(join_macro(daily_sentiment(daily_country), macro))
 
 
 def country_daily_features(scored: DataFrame, macro: DataFrame, weights=RISK_WEIGHTS) -> DataFrame:
     """Per (date, country): mean score, article count, macro indicators and risk label."""
-    joined = join_macro(daily_country_sentiment(scored), macro)
-    out = risk_score(joined, weights)
+    return country_features_from(daily_country_sentiment(scored), macro, weights)
+
+
+def country_features_from(daily_country: DataFrame, macro: DataFrame, weights=RISK_WEIGHTS) -> DataFrame:
+    """The same, from an already computed per-(date, country) table."""
+    out = risk_score(join_macro(daily_country, macro), weights)
     return out.select("date", "country", "sentiment_score", "articles", *MACRO_COLUMNS, "risk_score")

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskwire import schemas
 from riskwire.operators import explain, forest, views
 from riskwire.operators import features as feat
 from riskwire.plans import news_jobs
@@ -28,22 +27,26 @@ def _news_key(spark: SparkSession, tables_dir: str, *parts) -> str:
     return make_key(input_fingerprint(spark, paths), feat.RISK_WEIGHTS, *parts)
 
 
-def daily_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The daily feature table of the landed inputs, built once per unchanged input."""
-    reg = Registry(spark, "daily-features")
-    key = _news_key(spark, tables_dir, "daily-features")
+def daily_country_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean article sentiment per (date, country) of the landed batches, scored once
+    per unchanged input and shared by the daily and the country-level models."""
+    reg = Registry(spark, "daily-country-sentiment")
+    key = _news_key(spark, tables_dir, "daily-country-sentiment")
     path = reg.lookup(key)
     if path is None:
-        table = news_jobs.feature_table(spark)
-        news_jobs.build_features_into(spark, table, read_table(spark, tables_dir, "news_batches"),
-                                      read_table(spark, tables_dir, "macro_daily"),
-                                      read_table(spark, tables_dir, "sentiment_lexicon"))
-        cur = table.current()
-        if cur is None:
-            return table.read()
-        path = cur[1]
+        path = new_work_dir(spark, "daily-country-sentiment")
+        scored = feat.scored_articles(news_jobs.read_news_batches(spark, tables_dir),
+                                      read_table(spark, tables_dir, "sentiment_lexicon"), keep=())
+        feat.daily_country_sentiment(scored).write.mode("errorifexists").parquet(path)
         reg.register(key, path)
-    return spark.read.schema(schemas.FEATURES).parquet(path)
+    return spark.read.schema("date date, country string, sentiment_score double, articles bigint").parquet(path)
+
+
+def daily_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily feature table of the landed inputs (what the batch feature job builds
+    into an empty table)."""
+    return feat.daily_features_from_country(daily_country_table(spark, tables_dir),
+                                            news_jobs.read_macro(spark, tables_dir))
 
 
 def training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -157,8 +160,9 @@ def explain_rows(spark: SparkSession, tables_dir: str, dates=None, max_display:
 
 def train_country_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The forest at the (date, country) grain; every country-day with its prediction."""
-    rows = feat.complete_rows(news_jobs.country_daily_features(spark, tables_dir),
-                              columns=(*FEATURES, "risk_score")).cache()
+    country = feat.country_features_from(daily_country_table(spark, tables_dir),
+                                         news_jobs.read_macro(spark, tables_dir))
+    rows = feat.complete_rows(country, columns=(*FEATURES, "risk_score")).cache()
     model, _ = fit_and_save(spark, rows, "country-risk-forest")
     return forest.predict(model, rows).select("date", "country", "risk_score", "predicted_risk")
 
