@@ -13,33 +13,21 @@ from pyspark.sql import functions as F
 from riskwire.operators import explain, forest, views
 from riskwire.operators import features as feat
 from riskwire.plans import news_jobs
-from riskwire.session import new_work_dir, read_table
+from riskwire.session import new_work_dir
 from riskwire.sources import exports, runs
-from riskwire.sources.registry import Registry, input_fingerprint, make_key
+from riskwire.sources.registry import Registry
 
 FEATURES = forest.FEATURES
-NEWS_INPUTS = ("news_batches", "macro_daily", "sentiment_lexicon")
 FOREST_PARAMS = dict(num_trees=100, max_depth=10, max_bins=32, seed=42)
 
 
 def _news_key(spark: SparkSession, tables_dir: str, *parts) -> str:
-    paths = [f"{tables_dir.rstrip('/')}/{t}.parquet" for t in NEWS_INPUTS]
-    return make_key(input_fingerprint(spark, paths), feat.RISK_WEIGHTS, *parts)
+    return news_jobs.news_key(spark, tables_dir, *parts)
 
 
 def daily_country_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mean article sentiment per (date, country) of the landed batches, scored once
-    per unchanged input and shared by the daily and the country-level models."""
-    reg = Registry(spark, "daily-country-sentiment")
-    key = _news_key(spark, tables_dir, "daily-country-sentiment")
-    path = reg.lookup(key)
-    if path is None:
-        path = new_work_dir(spark, "daily-country-sentiment")
-        scored = feat.scored_articles(news_jobs.read_news_batches(spark, tables_dir),
-                                      read_table(spark, tables_dir, "sentiment_lexicon"), keep=())
-        feat.daily_country_sentiment(scored).write.mode("errorifexists").parquet(path)
-        reg.register(key, path)
-    return spark.read.schema("date date, country string, sentiment_score double, articles bigint").parquet(path)
+    """Mean article sentiment per (date, country), shared with the daily reports."""
+    return news_jobs.registered_daily_country(spark, tables_dir)
 
 
 def daily_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,8 +17,12 @@ from riskwire.operators.keywords import DEFAULT_KEYWORDS, filter_keywords as kee
 from riskwire.operators.lexicon import score_texts
 from riskwire.session import new_work_dir, read_table, spread
 from riskwire.sources import news
+from riskwire.sources.registry import Registry, input_fingerprint, make_key
 from riskwire.sources.tables import SnapshotTable
 
+NEWS_INPUTS = ("news_batches", "macro_daily", "sentiment_lexicon")
+DAILY_COUNTRY_SCHEMA = "date date, country string, sentiment_score double, articles bigint"
+
 
 def _articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return news.explode_batches(read_table(spark, tables_dir, "news_batches"))
@@ -58,14 +62,33 @@ def lexicon_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
                        keep=["file_name", "batch_timestamp", "position"])
 
 
+def news_key(spark: SparkSession, tables_dir: str, *parts) -> str:
+    """Registry key of a result derived from the landed news inputs."""
+    paths = [f"{tables_dir.rstrip('/')}/{t}.parquet" for t in NEWS_INPUTS]
+    return make_key(input_fingerprint(spark, paths), feat.RISK_WEIGHTS, *parts)
+
+
+def registered_daily_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean article sentiment per (date, country), scored once per unchanged input and
+    written to the shared folder; every daily report and model reads it from there."""
+    reg = Registry(spark, "daily-country-sentiment")
+    key = news_key(spark, tables_dir, "daily-country-sentiment")
+    path = reg.lookup(key)
+    if path is None:
+        path = new_work_dir(spark, "daily-country-sentiment")
+        feat.daily_country_sentiment(_scored(spark, tables_dir)).write.mode("errorifexists").parquet(path)
+        reg.register(key, path)
+    return spark.read.schema(DAILY_COUNTRY_SCHEMA).parquet(path)
+
+
 def daily_country_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean article sentiment per publication date and country."""
-    return feat.daily_country_sentiment(_scored(spark, tables_dir))
+    return registered_daily_country(spark, tables_dir)
 
 
 def daily_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unweighted mean over countries of each country's mean score, per date."""
-    return feat.daily_sentiment(feat.daily_country_sentiment(_scored(spark, tables_dir)))
+    return feat.daily_sentiment(registered_daily_country(spark, tables_dir))
 
 
 def read_macro(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,7 +103,7 @@ def keep_last_macro(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def join_macro(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily sentiment left-joined to macro indicators on the exact date."""
-    daily = feat.daily_sentiment(feat.daily_country_sentiment(_scored(spark, tables_dir)))
+    daily = feat.daily_sentiment(registered_daily_country(spark, tables_dir))
     return feat.join_macro(daily, _macro(spark, tables_dir)).select(
         "date", "sentiment_score", *feat.MACRO_COLUMNS)
 
@@ -97,7 +120,12 @@ def build_features_into(spark: SparkSession, table: SnapshotTable, batches: Data
     With no dated articles the table is left as it is and no snapshot is written.
     """
     scored = feat.scored_articles(news.explode_batches(batches), lexicon)
-    new = feat.daily_features(scored, feat.read_macro(macro_daily)).cache()
+    return upsert_into(table, feat.daily_features(scored, feat.read_macro(macro_daily)))
+
+
+def upsert_into(table: SnapshotTable, new: DataFrame) -> DataFrame:
+    """Upsert ``new`` daily rows into ``table`` as a new snapshot; no rows: unchanged."""
+    new = new.cache()
     if new.limit(1).count() == 0:
         new.unpersist()
         return table.read()
@@ -112,11 +140,10 @@ def feature_table(spark: SparkSession, name: str = "features") -> SnapshotTable:
 
 
 def build_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All landed batches and macro indicators into a fresh daily feature table."""
-    return build_features_into(spark, feature_table(spark),
-                               read_table(spark, tables_dir, "news_batches"),
-                               read_table(spark, tables_dir, "macro_daily"),
-                               read_table(spark, tables_dir, "sentiment_lexicon"))
+    """All landed batches and macro indicators upserted into a fresh daily feature
+    table (scoring reuses the registered per-(date, country) sentiment)."""
+    new = feat.daily_features_from_country(registered_daily_country(spark, tables_dir), _macro(spark, tables_dir))
+    return upsert_into(feature_table(spark), new)
 
 
 def labelled_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,7 +163,7 @@ def complete_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def country_daily_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per date and country: mean sentiment, macro indicators and risk label."""
-    return feat.country_daily_features(_scored(spark, tables_dir), _macro(spark, tables_dir))
+    return feat.country_features_from(registered_daily_country(spark, tables_dir), _macro(spark, tables_dir))
 
 
 # ---- headline responses -------------------------------------------------------------
@@ -329,3 +356,10 @@ SELECT response_id, strftime(fetched_at, '%Y-%m-%dT%H:%M:%S.%f') AS "timestamp",
              'url': a.url, 'publishedAt': a.publishedAt, 'country': country}} ORDER BY position) AS articles
 FROM response_articles WHERE {_KW_MATCH}
 GROUP BY response_id, fetched_at, country"""
+WRITE_NEWS_BATCHES_SQL = f"""WITH {BATCH_ARTICLES_CTE}
+SELECT batch_timestamp AS "timestamp",
+       coalesce(list_sort(list_distinct(list(country) FILTER (WHERE country IS NOT NULL))), []) AS countries,
+       {_KW_LIST} AS keywords, count(*) AS count,
+       list({{'title': title, 'description': description, 'content': content, 'source': source, 'url': url,
+             'publishedAt': publishedAt, 'country': country}} ORDER BY position) AS articles
+FROM batch_articles GROUP BY batch_timestamp"""

@@ -24,6 +24,8 @@ CASES = [
     (nj.filter_keywords, nj.FILTER_KEYWORDS_SQL),
     (nj.normalize_articles, nj.NORMALIZE_ARTICLES_SQL),
     (nj.article_sentiment, nj.ARTICLE_SENTIMENT_SQL),
+    (nj.ingest_headlines, nj.INGEST_HEADLINES_SQL),
+    (nj.write_news_batches, nj.WRITE_NEWS_BATCHES_SQL),
 ]
 
 

@@ -37,3 +37,16 @@ def test_csv_export_reads_back_same_rows(spark):
     path = new_work_dir(spark, "csv")
     logs.append_csv(df, path, single_file=True)
     assert sorted(logs.read_csv(spark, path, schemas.RISK_VIEW).collect(), key=str) == sorted(df.collect(), key=str)
+
+
+def test_ingested_batch_files_hold_exactly_the_kept_articles(spark, sf001):
+    from riskwire.session import read_table
+    resp = read_table(spark, sf001, "headline_responses")
+    path = new_work_dir(spark, "ingested")
+    batches = news.batches_from_responses(resp)
+    news.write_batches(batches.drop("response_id"), path, max_records_per_file=3)
+    back = news.explode_batches(news.read_batch_files(spark, path, pattern="*.json", multi_line=False))
+    kept = news_jobs.normalize_articles(spark, sf001).join(
+        news_jobs.filter_keywords(spark, sf001).select("response_id", "position"), ["response_id", "position"])
+    cols = list(schemas.ARTICLE_FIELDS)
+    assert sorted(back.select(*cols).collect(), key=str) == sorted(kept.select(*cols).collect(), key=str)
