@@ -225,7 +225,7 @@ _NEG = "('not', 'never', 'no', 'nor', 'cannot', 'without')"
 
 BATCH_ARTICLES_CTE = """
 batch_articles AS (
-  SELECT file_name, batch_timestamp, pos - 1 AS position,
+  SELECT file_name, batch_timestamp, CAST(pos - 1 AS INTEGER) AS position,
          a.title AS title, a.description AS description, a.content AS content,
          a.source AS source, a.url AS url, a.publishedAt AS publishedAt, a.country AS country
   FROM (SELECT file_name, "timestamp" AS batch_timestamp, unnest(articles) AS a,
@@ -314,7 +314,7 @@ FROM (SELECT d.*, m.gdp, m.unemployment, m.cpi FROM daily_country d LEFT JOIN ma
 
 RESPONSE_ARTICLES_CTE = """
 response_articles AS (
-  SELECT response_id, country, fetched_at, pos - 1 AS position, a
+  SELECT response_id, country, fetched_at, CAST(pos - 1 AS INTEGER) AS position, a
   FROM (SELECT response_id, country, fetched_at,
                unnest(from_json(json_extract(body, '$.articles'),
                  '[{"source": {"name": "VARCHAR"}, "title": "VARCHAR", "description": "VARCHAR", "url": "VARCHAR", "publishedAt": "VARCHAR", "content": "VARCHAR"}]')) AS a,

@@ -71,7 +71,7 @@ _WS = r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2
 _NWS = "[^" + _WS[1:]
 CLEANED_ARTICLES_CTE = f"""
 response_articles AS (
-  SELECT response_id, pos - 1 AS position, a
+  SELECT response_id, CAST(pos - 1 AS INTEGER) AS position, a
   FROM (SELECT response_id,
                unnest(from_json(json_extract(body, '$.articles'),
                  '[{{"title": "VARCHAR", "description": "VARCHAR", "content": "VARCHAR"}}]')) AS a,
