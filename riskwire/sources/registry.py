@@ -26,9 +26,10 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A digest of the files under ``paths`` (names, sizes, modification times)."""
     meta = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
             .select("path", "length", "modificationTime"))
-    row = meta.agg(F.count(F.lit(1)).alias("n"),
-                   F.sum(F.xxhash64("path", "length", "modificationTime")).alias("h")).first()
-    return f"{row.n}:{row.h}"
+    # XOR of per-file hashes: order-free and without overflow (paths are unique).
+    row = meta.agg(F.count(F.lit(1)).alias("n"), F.sum("length").alias("bytes"),
+                   F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("h")).first()
+    return f"{row.n}:{row.bytes}:{row.h}"
 
 
 def make_key(*parts) -> str:

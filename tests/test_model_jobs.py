@@ -60,3 +60,31 @@ def test_prediction_sample_is_flattened(spark, sf001):
     df = mj.prediction_sample_roundtrip(spark, sf001)
     assert df.columns == ["actual", "predicted", "row.date"]
     assert df.count() == 5
+
+
+def test_country_model_laws(spark, sf001):
+    out = mj.train_country_risk_model(spark, sf001)
+    assert out.count() == out.select("date", "country").distinct().count() > 0
+    assert forest.label_range_ok(out)
+    from riskwire.operators.views import regression_metrics
+    assert regression_metrics(out, "risk_score", "predicted_risk").first().r2 >= 0.8
+
+
+def test_shap_summary_exact_parts(spark):
+    import random
+    from riskwire.operators import explain
+    rnd = random.Random(5)
+    rows = [(i, f, None if i % 17 == 0 else rnd.gauss(0, 1), rnd.gauss(0, 1)) for i in range(500) for f in ("a", "b")]
+    df = spark.createDataFrame(rows, "date int, feature string, value double, phi double")
+    got = {r.feature: r for r in explain.shap_summary(df).collect()}
+    for f in ("a", "b"):
+        phis = sorted(p for _, g, _, p in rows if g == f)
+        pairs = [(v, p) for _, g, v, p in rows if g == f and v is not None]
+        mv, mp = sum(v for v, _ in pairs) / len(pairs), sum(p for _, p in pairs) / len(pairs)
+        cov = sum((v - mv) * (p - mp) for v, p in pairs) / len(pairs)
+        r = got[f]
+        assert (r.rows, r.min_phi, r.max_phi) == (len(phis), phis[0], phis[-1])
+        assert r.covariance == pytest.approx(cov, abs=1e-12)
+        for q, val in ((0.25, r.p25), (0.5, r.p50), (0.75, r.p75)):
+            rank = phis.index(val) + 1
+            assert abs(rank - q * len(phis)) <= 0.01 * len(phis) + 1
