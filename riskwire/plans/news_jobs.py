@@ -22,6 +22,8 @@ from riskwire.sources.tables import SnapshotTable
 
 NEWS_INPUTS = ("news_batches", "macro_daily", "sentiment_lexicon")
 DAILY_COUNTRY_SCHEMA = "date date, country string, sentiment_score double, articles bigint"
+ARTICLE_SCORES_SCHEMA = ("file_name string, batch_timestamp string, position int, country string, "
+                         "date date, score double")
 
 
 def _articles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,10 +58,7 @@ def published_date_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lexicon_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lexicon polarity of every batch article's text."""
-    arts = spread(_articles(spark, tables_dir).select(
-        "file_name", "batch_timestamp", "position", article_text().alias("text")))
-    return score_texts(arts, read_table(spark, tables_dir, "sentiment_lexicon"), "text",
-                       keep=["file_name", "batch_timestamp", "position"])
+    return registered_article_scores(spark, tables_dir).select("file_name", "batch_timestamp", "position", "score")
 
 
 def news_key(spark: SparkSession, tables_dir: str, *parts) -> str:
@@ -68,6 +67,20 @@ def news_key(spark: SparkSession, tables_dir: str, *parts) -> str:
     return make_key(input_fingerprint(spark, paths), feat.RISK_WEIGHTS, *parts)
 
 
+def registered_article_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every batch article's context, country, date and lexicon score, computed once per
+    unchanged input and written to the shared folder."""
+    reg = Registry(spark, "article-scores")
+    key = news_key(spark, tables_dir, "article-scores")
+    path = reg.lookup(key)
+    if path is None:
+        path = new_work_dir(spark, "article-scores")
+        _scored(spark, tables_dir).select("file_name", "batch_timestamp", "position", "country", "date", "score") \
+            .write.mode("errorifexists").parquet(path)
+        reg.register(key, path)
+    return spark.read.schema(ARTICLE_SCORES_SCHEMA).parquet(path)
+
+
 def registered_daily_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean article sentiment per (date, country), scored once per unchanged input and
     written to the shared folder; every daily report and model reads it from there."""
@@ -76,7 +89,8 @@ def registered_daily_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = reg.lookup(key)
     if path is None:
         path = new_work_dir(spark, "daily-country-sentiment")
-        feat.daily_country_sentiment(_scored(spark, tables_dir)).write.mode("errorifexists").parquet(path)
+        feat.daily_country_sentiment(registered_article_scores(spark, tables_dir)) \
+            .write.mode("errorifexists").parquet(path)
         reg.register(key, path)
     return spark.read.schema(DAILY_COUNTRY_SCHEMA).parquet(path)
 
@@ -123,6 +137,11 @@ def build_features_into(spark: SparkSession, table: SnapshotTable, batches: Data
     return upsert_into(table, feat.daily_features(scored, feat.read_macro(macro_daily)))
 
 
+def build_features_from_scores(table: SnapshotTable, scored: DataFrame, macro_daily: DataFrame) -> DataFrame:
+    """Upsert the daily features of already scored articles into ``table``."""
+    return upsert_into(table, feat.daily_features(scored, feat.read_macro(macro_daily)))
+
+
 def upsert_into(table: SnapshotTable, new: DataFrame) -> DataFrame:
     """Upsert ``new`` daily rows into ``table`` as a new snapshot; no rows: unchanged."""
     new = new.cache()

@@ -189,3 +189,44 @@ SELECT (SELECT max(id) FROM feedback) + row_number() OVER (ORDER BY id) AS id, i
        CASE WHEN would_recommend = 1 THEN 1 ELSE 0 END AS would_recommend,
        nullif(regexp_replace(comments, '^{_WS}+|{_WS}+$', '', 'g'), '') AS comments
 FROM feedback"""
+
+
+REPORTS = ("metric_summary", "hourly_requests", "latency_histogram", "rolling_success_rate",
+           "usage_by_feature", "usage_by_model", "tokens_vs_latency", "rating_histogram",
+           "usability_vs_accuracy", "recent_feedback")
+
+
+def usage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The analytics page as one job: every report written as its own table under one
+    folder; returns the manifest (report, path, rows).
+
+    The log columns the page uses are read once and kept (memory, spilling to disk)
+    while the reports are computed, then released.
+    """
+    from pyspark import StorageLevel
+
+    inter = _interactions(spark, tables_dir).select(
+        "id", "timestamp", "feature", "model_name", "latency_ms", "success", "input_tokens",
+        "output_tokens").persist(StorageLevel.MEMORY_AND_DISK)
+    fb = _feedback(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    out = new_work_dir(spark, "usage-report")
+    reports = {
+        "metric_summary": usage.metric_summary(inter, fb),
+        "hourly_requests": usage.hourly_requests(inter),
+        "latency_histogram": usage.latency_histogram(inter),
+        "rolling_success_rate": usage.rolling_success_rate(inter),
+        "usage_by_feature": usage.usage_by(inter, "feature"),
+        "usage_by_model": usage.usage_by(inter, "model_name", tokens=True),
+        "tokens_vs_latency": usage.tokens_vs_latency(inter),
+        "rating_histogram": usage.rating_histogram(fb),
+        "usability_vs_accuracy": usage.usability_vs_accuracy(fb),
+        "recent_feedback": usage.recent_feedback(fb),
+    }
+    manifest = []
+    for name in REPORTS:
+        path = f"{out}/{name}"
+        reports[name].write.mode("errorifexists").parquet(path)
+        manifest.append((name, path, spark.read.parquet(path).count()))
+    inter.unpersist()
+    fb.unpersist()
+    return spark.createDataFrame(manifest, "report string, path string, rows bigint")

@@ -38,9 +38,12 @@ def articles_stream(responses: DataFrame, sink: str, checkpoint: str, keywords=D
 
 
 def features_stream(spark: SparkSession, batches: DataFrame, macro_daily: DataFrame, lexicon: DataFrame,
-                    table: SnapshotTable, partials_path: str, checkpoint: str, trigger: dict | None = None):
+                    table: SnapshotTable, partials_path: str, checkpoint: str, trigger: dict | None = None,
+                    on_update=None):
     """Start the stream keeping ``table`` equal to the batch feature job over all
-    batches read so far."""
+    batches read so far. ``on_update(features, batch_id)``, if given, runs after each
+    committed update (for example to retrain and explain the risk model); its
+    failure is reported by the stream, and the committed features stay."""
 
     def update(batch: DataFrame, batch_id: int) -> None:
         scored = feat.scored_articles(news.explode_batches(batch), lexicon, keep=())
@@ -60,6 +63,8 @@ def features_stream(spark: SparkSession, batches: DataFrame, macro_daily: DataFr
             .unionByName(daily)
         if merged.limit(1).count() == 0:
             return
-        table.commit(feat.conform_features(feat.join_macro(merged, feat.read_macro(macro_daily))))
+        features = table.commit(feat.conform_features(feat.join_macro(merged, feat.read_macro(macro_daily))))
+        if on_update is not None:
+            on_update(features, batch_id)
 
     return start(batches.writeStream.option("checkpointLocation", checkpoint).foreachBatch(update), trigger)

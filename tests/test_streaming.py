@@ -54,10 +54,13 @@ def test_feature_stream_equals_batch_after_replay_and_restart(spark, sf001):
     table = SnapshotTable(spark, new_work_dir(spark, "features"), schemas.FEATURES)
     partials, ck = new_work_dir(spark, "partials"), new_work_dir(spark, "ck-f")
     steps = _land(batches, src, 2, "timestamp")
+    seen = []
     for _ in range(2):
         next(steps)
         news_streams.features_stream(spark, file_stream(spark, src, schemas.NEWS_BATCH_TABLE), macro, lex,
-                                     table, partials, ck).awaitTermination()
+                                     table, partials, ck, on_update=lambda f, b: seen.append(b)
+                                     ).awaitTermination()
+    assert seen == sorted(set(seen)) and len(seen) >= 2
     want_tab = SnapshotTable(spark, new_work_dir(spark, "batch-features"), schemas.FEATURES)
     want = news_jobs.build_features_into(spark, want_tab, batches, macro, lex)
     _same(table.read(), want)

@@ -63,3 +63,13 @@ def test_nice_step():
     assert usage.nice_step(320) == 20
     assert usage.nice_step(29) == 1
     assert usage.nice_step(0.3) == 0.01
+
+
+def test_usage_report_writes_every_report(spark, sf001):
+    from riskwire.plans import usage_jobs
+    manifest = {r.report: r for r in usage_jobs.usage_report(spark, sf001).collect()}
+    assert set(manifest) == set(usage_jobs.REPORTS)
+    assert manifest["metric_summary"].rows == 1
+    hourly = spark.read.parquet(manifest["hourly_requests"].path)
+    assert sorted(hourly.collect()) == sorted(usage_jobs.hourly_requests(spark, sf001).collect())
+    assert manifest["rolling_success_rate"].rows == spark.read.parquet(f"{sf001}/interactions.parquet").count()
