@@ -50,3 +50,17 @@ def test_ingested_batch_files_hold_exactly_the_kept_articles(spark, sf001):
         news_jobs.filter_keywords(spark, sf001).select("response_id", "position"), ["response_id", "position"])
     cols = list(schemas.ARTICLE_FIELDS)
     assert sorted(back.select(*cols).collect(), key=str) == sorted(kept.select(*cols).collect(), key=str)
+
+
+def test_macro_csv_reader(spark, tmp_path):
+    import datetime as dt
+    from riskwire.sources.macro import read_macro_csv
+    good = tmp_path / "macro.csv"
+    good.write_text("cpi,date,gdp,unemployment,extra\n3.1,2024-01-02,100.5,5.5,x\nbad,2024-01-03,,6,y\n")
+    rows = sorted(read_macro_csv(spark, str(good)).collect())
+    assert rows == [(dt.date(2024, 1, 2), 100.5, 5.5, 3.1), (dt.date(2024, 1, 3), None, 6.0, None)]
+    assert read_macro_csv(spark, str(tmp_path / "missing.csv")).count() == 0
+    wrong = tmp_path / "wrong.csv"
+    wrong.write_text("day,value\n2024-01-01,1\n")
+    assert read_macro_csv(spark, str(wrong)).columns == ["date", "gdp", "unemployment", "cpi"]
+    assert read_macro_csv(spark, str(wrong)).count() == 0
