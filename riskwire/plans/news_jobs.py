@@ -7,7 +7,6 @@ Each job takes ``(spark, tables_dir)``: the folder holding ``news_batches``,
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskwire import schemas
 from riskwire.functions.dates import published_date

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskwire.functions.text import echo_summary, summarize, word_count
 from riskwire.operators import usage

@@ -1,7 +1,6 @@
 """Streams equal the batch jobs after files land in several steps, with a stop and
 a restart from the checkpoint in between (no loss, no double counting)."""
 
-import pytest
 
 from riskwire import schemas
 from riskwire.operators import usage
