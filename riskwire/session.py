@@ -56,8 +56,12 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     round-robin shuffle only ever runs on small, under-split inputs.
     """
     spark = df.sparkSession
-    want = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
+    try:
+        want = min_partitions or spark.sparkContext.defaultParallelism
+        have = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    if have >= want:
         return df
     return df.repartition(want)
 
