@@ -71,7 +71,7 @@ def registered_article_scores(spark: SparkSession, tables_dir: str) -> DataFrame
     unchanged input and written to the shared folder."""
     reg = Registry(spark, "article-scores")
     key = news_key(spark, tables_dir, "article-scores")
-    path = reg.lookup(key)
+    path = reg.lookup_table(key)
     if path is None:
         path = new_work_dir(spark, "article-scores")
         _scored(spark, tables_dir).select("file_name", "batch_timestamp", "position", "country", "date", "score") \
@@ -85,7 +85,7 @@ def registered_daily_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     written to the shared folder; every daily report and model reads it from there."""
     reg = Registry(spark, "daily-country-sentiment")
     key = news_key(spark, tables_dir, "daily-country-sentiment")
-    path = reg.lookup(key)
+    path = reg.lookup_table(key)
     if path is None:
         path = new_work_dir(spark, "daily-country-sentiment")
         feat.daily_country_sentiment(registered_article_scores(spark, tables_dir)) \

@@ -51,6 +51,17 @@ class Registry:
         hit = rows.where(F.col("key") == key).agg(F.max_by("path", "created_at").alias("p")).first()
         return hit.p if hit is not None else None
 
+    def lookup_table(self, key: str) -> str | None:
+        """Like ``lookup``, for a registered Parquet table that must still be readable."""
+        path = self.lookup(key)
+        if path is None:
+            return None
+        try:
+            self.spark.read.parquet(path)
+        except Exception:
+            return None
+        return path
+
     def register(self, key: str, path: str) -> None:
         stamp = datetime.now(timezone.utc).isoformat()
         self.spark.createDataFrame([(key, path, stamp)], _SCHEMA).coalesce(1).write.mode("append").json(self.log)
