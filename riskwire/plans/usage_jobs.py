@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskwire.functions.text import echo_summary, summarize, word_count
 from riskwire.operators import usage
 from riskwire.operators.logs import max_id, normalize_feedback, summarize_requests
-from riskwire.session import new_work_dir, read_table, spread
+from riskwire.session import new_work_dir, read_table
 from riskwire.sources.logs import append_parquet
 
 
@@ -99,7 +99,7 @@ def summarize_and_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Summarise every logged request with its model and append the new log rows to
     a log table; returns the appended rows read back from the table."""
     log = _interactions(spark, tables_dir)
-    rows = summarize_requests(spread(log), max_id(log))
+    rows = summarize_requests(log, max_id(log))
     path = new_work_dir(spark, "interaction-log")
     append_parquet(rows, path)
     return spark.read.parquet(path)
