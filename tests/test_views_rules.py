@@ -41,3 +41,11 @@ def test_regression_metrics_constant_target(spark):
     assert views.regression_metrics(df, "y", "p").first().r2 == 0.0
     empty = spark.createDataFrame([], "y double, p double")
     assert tuple(views.regression_metrics(empty, "y", "p").first()) == (0, None, None)
+
+
+def test_log_query_with_parameters_coerces_timestamp(spark):
+    from riskwire.sources.logs import log_query
+    rows = [("2024-04-04T04:40:27.745219", "5"), ("not a time", "5"), ("2024-04-05T01:00:00", "3")]
+    df = spark.createDataFrame(rows, "timestamp string, rating string")
+    out = log_query(spark, "SELECT * FROM {t} WHERE rating = :r", args={"r": "5"}, t=df).collect()
+    assert [r.timestamp for r in out] == [datetime.datetime(2024, 4, 4, 4, 40, 27, 745219), None]
