@@ -104,9 +104,16 @@ def latest_predictions(view: DataFrame, n: int = 200) -> DataFrame:
     return view.orderBy(F.desc_nulls_last("date")).limit(n).select(*cols)
 
 
+def by_date(view: DataFrame) -> DataFrame:
+    """Ascending date, NULL dates last. The trailing keys only break ties, so that the
+    range partitioner can split a date holding many rows across tasks."""
+    ties = [F.asc_nulls_last(c) for c in ("country", "model_version", "risk_score", "title") if c in view.columns]
+    return view.orderBy(F.asc_nulls_last("date"), *ties)
+
+
 def risk_series(view: DataFrame) -> DataFrame:
     """Risk by ascending date (NULL dates last), one series per country, no aggregation."""
-    return view.select("country", "date", "risk_score").orderBy(F.asc_nulls_last("date"))
+    return by_date(view.select("country", "date", "risk_score"))
 
 
 def regression_metrics(df: DataFrame, actual: str, predicted: str) -> DataFrame:

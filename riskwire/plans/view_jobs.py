@@ -69,8 +69,7 @@ def risk_dashboard_export(spark: SparkSession, tables_dir: str, countries=(), ve
                           start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Filter the view, sort it by date and write it as one CSV file with a header;
     returns the rows read back from the file."""
-    out = views.filter_risk_view(_view(spark, tables_dir), countries, versions, start, end) \
-        .orderBy("date")
+    out = views.by_date(views.filter_risk_view(_view(spark, tables_dir), countries, versions, start, end))
     path = new_work_dir(spark, "risk-export")
     append_csv(out, path, single_file=True)
     return read_csv(spark, path, schemas.RISK_VIEW)
