@@ -1,6 +1,8 @@
 """Streaming jobs over a folder of landed tables: each job drains what has landed
 (run-once trigger), and returns its result table. Pass ``trigger`` (for example
-``{"processingTime": "30 minutes"}``) to keep a job running on a timer instead."""
+``{"processingTime": "30 minutes"}``) to keep a job running on a timer instead: the
+call then returns once everything landed so far is processed, and the stream keeps
+running (see ``spark.streams.active``)."""
 
 from __future__ import annotations
 
@@ -18,13 +20,21 @@ def _table_stream(spark, tables_dir, name, schema):
     return file_stream(spark, tables_dir, schema, "parquet", pattern=f"{name}.parquet")
 
 
+def _settle(query, trigger: dict | None) -> None:
+    """Wait for a run-once stream to finish, or for a timed one to catch up."""
+    if trigger is None or trigger.get("availableNow") or trigger.get("once"):
+        query.awaitTermination()
+    else:
+        query.processAllAvailable()
+
+
 def stream_hourly_requests(spark: SparkSession, tables_dir: str, trigger: dict | None = None) -> DataFrame:
     """Hourly request counts kept current from the interaction log stream."""
     table = SnapshotTable(spark, new_work_dir(spark, "hourly-requests"), usage_streams.HOURLY_SCHEMA)
     q = usage_streams.hourly_requests_stream(
         spark, _table_stream(spark, tables_dir, "interactions", schemas.INTERACTIONS), table,
         new_work_dir(spark, "hourly-requests-checkpoint"), trigger=trigger)
-    q.awaitTermination()
+    _settle(q, trigger)
     return table.read()
 
 
@@ -35,7 +45,7 @@ def stream_metric_summary(spark: SparkSession, tables_dir: str, trigger: dict |
         spark, _table_stream(spark, tables_dir, "interactions", schemas.INTERACTIONS),
         _table_stream(spark, tables_dir, "feedback", schemas.FEEDBACK), table,
         new_work_dir(spark, "metric-summary-checkpoint"), trigger=trigger)
-    q.awaitTermination()
+    _settle(q, trigger)
     out = table.read()
     return out
 
@@ -46,7 +56,7 @@ def stream_articles(spark: SparkSession, tables_dir: str, trigger: dict | None =
     q = news_streams.articles_stream(
         _table_stream(spark, tables_dir, "headline_responses", schemas.HEADLINE_RESPONSES_TABLE),
         sink, new_work_dir(spark, "articles-checkpoint"), trigger=trigger)
-    q.awaitTermination()
+    _settle(q, trigger)
     return spark.read.parquet(sink)
 
 
@@ -58,5 +68,5 @@ def stream_features(spark: SparkSession, tables_dir: str, trigger: dict | None =
         read_table(spark, tables_dir, "macro_daily"), read_table(spark, tables_dir, "sentiment_lexicon"),
         table, new_work_dir(spark, "feature-partials"), new_work_dir(spark, "features-checkpoint"),
         trigger=trigger)
-    q.awaitTermination()
+    _settle(q, trigger)
     return table.read()

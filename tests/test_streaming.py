@@ -77,3 +77,14 @@ def test_article_stream_restart_adds_no_duplicates(spark, sf001):
     got = spark.read.parquet(sink)
     assert got.count() == got.select("response_id", "position").distinct().count()
     assert got.count() == news_jobs.filter_keywords(spark, sf001).count()
+
+
+def test_timed_trigger_returns_after_catching_up(spark, sf001):
+    from riskwire.plans import stream_jobs
+    out = stream_jobs.stream_hourly_requests(spark, sf001, trigger={"processingTime": "1 second"})
+    try:
+        _same(out, usage.hourly_requests(read_table(spark, sf001, "interactions")))
+        assert any(q.isActive for q in spark.streams.active)
+    finally:
+        for q in spark.streams.active:
+            q.stop()
