@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskwire.functions.text import echo_summary, strip_ws, summarize, word_count
@@ -11,6 +11,12 @@ from riskwire.operators.ordering import ids_after
 RULE_BASED_MODEL = "RuleBased v1"
 
 
+def yes_flag(c: Column) -> Column:
+    """1 for 1, true or "Yes" (any case), else 0 (NULL included)."""
+    t = F.lower(F.trim(c.cast("string")))
+    return F.when(t.isin("1", "true", "yes"), 1).otherwise(0).cast("int")
+
+
 def max_id(df: DataFrame, col: str = "id") -> int:
     """The largest stored id (0 for an empty table): one aggregate, one number."""
     v = df.agg(F.max(col)).first()[0]
@@ -43,7 +49,7 @@ def normalize_feedback(submissions: DataFrame, start_after: int) -> DataFrame:
         F.col("id").alias("source_id"), "timestamp", "session_id", "feature",
         F.col("usability_rating").cast("bigint").alias("usability_rating"),
         F.col("accuracy_rating").cast("bigint").alias("accuracy_rating"),
-        F.when(F.col("would_recommend") == 1, 1).otherwise(0).cast("int").alias("would_recommend"),
+        yes_flag(F.col("would_recommend")).alias("would_recommend"),
         F.when(c != "", c).alias("comments"))
     return ids_after(rows, "source_id", start_after).select(
         "id", "source_id", "timestamp", "session_id", "feature", "usability_rating",
@@ -68,3 +74,19 @@ def dashboard_feedback_rows(submissions: DataFrame) -> DataFrame:
                               day("filters_start_date").alias("filters_start_date"),
                               day("filters_end_date").alias("filters_end_date"),
                               joined("filters_versions").alias("filters_versions"))
+
+
+def append_with_ids(spark, rows: DataFrame, log_path: str, order_col: str, flags=("success",)) -> DataFrame:
+    """Append ``rows`` to the Parquet log at ``log_path`` with ids after the log's
+    stored maximum (following ``order_col``), flag columns stored as 0/1; returns the
+    appended rows. One writer per log is assumed."""
+    try:
+        stored_max = max_id(spark.read.parquet(log_path))
+    except Exception:
+        stored_max = 0
+    out = rows
+    for f in flags:
+        if f in out.columns:
+            out = out.withColumn(f, yes_flag(F.col(f)))
+    ids_after(out, order_col, stored_max).write.mode("append").parquet(log_path)
+    return spark.read.parquet(log_path).where(F.col("id") > stored_max)

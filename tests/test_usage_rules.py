@@ -73,3 +73,16 @@ def test_usage_report_writes_every_report(spark, sf001):
     hourly = spark.read.parquet(manifest["hourly_requests"].path)
     assert sorted(hourly.collect()) == sorted(usage_jobs.hourly_requests(spark, sf001).collect())
     assert manifest["rolling_success_rate"].rows == spark.read.parquet(f"{sf001}/interactions.parquet").count()
+
+
+def test_append_with_ids_continues_after_stored_maximum(spark):
+    from riskwire.operators.logs import append_with_ids
+    from riskwire.session import new_work_dir
+    log = new_work_dir(spark, "log")
+    first = spark.createDataFrame([(T0, "Yes"), (T0 + datetime.timedelta(hours=1), "no")], "timestamp timestamp_ntz, success string")
+    a = append_with_ids(spark, first, log, "timestamp").orderBy("id").collect()
+    assert [(r.id, r.success) for r in a] == [(1, 1), (2, 0)]
+    second = spark.createDataFrame([(T0, "1"), (T0, None)], "timestamp timestamp_ntz, success string")
+    b = append_with_ids(spark, second, log, "timestamp").collect()
+    assert sorted(r.id for r in b) == [3, 4] and sorted(r.success for r in b) == [0, 1]
+    assert spark.read.parquet(log).count() == 4
