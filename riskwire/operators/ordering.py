@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskwire.session import shared_root
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -19,6 +21,7 @@ def dense_row_numbers(df: DataFrame, order_col: str, out: str = "_rn",
                       partitions: int | None = None) -> DataFrame:
     """``df`` with ``out`` = 0-based position in ``order_col`` order (ties by arrival)."""
     spark = df.sparkSession
+    shared_root(spark)
     parts = partitions or max(spark.sparkContext.defaultParallelism, 1)
     ranged = (df.repartitionByRange(parts, order_col)
               .sortWithinPartitions(order_col)

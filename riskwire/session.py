@@ -31,10 +31,12 @@ def shared_root(spark: SparkSession) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a shared folder")
         root = tempfile.mkdtemp(prefix="riskwire-")
         spark.conf.set("spark.checkpoint.dir", root)
-        try:
+    try:
+        if not spark.sparkContext.getCheckpointDir():
+            # DataFrame.checkpoint() writes under the context's folder: the same one.
             spark.sparkContext.setCheckpointDir(root)
-        except Exception:
-            pass
+    except Exception:
+        pass
     return root.rstrip("/")
 
 
