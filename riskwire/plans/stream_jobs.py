@@ -66,7 +66,7 @@ def stream_features(spark: SparkSession, tables_dir: str, trigger: dict | None =
     q = news_streams.features_stream(
         spark, _table_stream(spark, tables_dir, "news_batches", schemas.NEWS_BATCH_TABLE),
         read_table(spark, tables_dir, "macro_daily"), read_table(spark, tables_dir, "sentiment_lexicon"),
-        table, new_work_dir(spark, "feature-partials"), new_work_dir(spark, "features-checkpoint"),
+        table, new_work_dir(spark, "feature-state"), new_work_dir(spark, "features-checkpoint"),
         trigger=trigger)
     _settle(q, trigger)
     return table.read()

@@ -2,12 +2,14 @@
 daily feature table kept current as batch files land.
 
 Articles go to a Parquet file sink, whose commit log with the checkpoint gives
-exactly-once appends across restarts. Features keep, per micro-batch, the sums and
-counts of article scores per (date, country) in a partials table partitioned by
-batch id; a replayed batch overwrites its own partition. Each trigger then rebuilds
-the touched dates from all partials (an article of any age revises its own date; no
-watermark drops rows), upserts them, and re-joins every date to the current macro
-table, so a macro revision takes effect at the next trigger.
+exactly-once appends across restarts. Features keep, as state, the sums and counts
+of article scores per (date, country) in a versioned table that also records the
+last micro-batch merged into it; a replayed micro-batch (same id) is not merged
+again. Each trigger merges the new batch's sums into the state (so the state stays
+one row per date and country), rebuilds the touched dates (an article of any age
+revises its own date; no watermark drops rows), upserts them, and re-joins every
+date to the current macro table, so a macro revision takes effect at the next
+trigger.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from riskwire.sources import news
 from riskwire.sources.tables import SnapshotTable
 from riskwire.streaming.common import start
 
-PARTIALS_SCHEMA = T.StructType([
+STATE_SCHEMA = T.StructType([
     T.StructField("date", T.DateType()), T.StructField("country", T.StringType()),
     T.StructField("score_sum", T.DoubleType()), T.StructField("articles", T.LongType()),
     T.StructField("batch_id", T.LongType())])
@@ -38,32 +40,40 @@ def articles_stream(responses: DataFrame, sink: str, checkpoint: str, keywords=D
 
 
 def features_stream(spark: SparkSession, batches: DataFrame, macro_daily: DataFrame, lexicon: DataFrame,
-                    table: SnapshotTable, partials_path: str, checkpoint: str, trigger: dict | None = None,
+                    table: SnapshotTable, state_path: str, checkpoint: str, trigger: dict | None = None,
                     on_update=None):
     """Start the stream keeping ``table`` equal to the batch feature job over all
     batches read so far. ``on_update(features, batch_id)``, if given, runs after each
     committed update (for example to retrain and explain the risk model); its
     failure is reported by the stream, and the committed features stay."""
 
+    state_table = SnapshotTable(spark, state_path, STATE_SCHEMA)
+
     def update(batch: DataFrame, batch_id: int) -> None:
         scored = feat.scored_articles(news.explode_batches(batch), lexicon, keep=())
         part = (scored.where(F.col("date").isNotNull() & F.col("country").isNotNull())
                 .groupBy("date", "country")
-                .agg(F.sum("score").alias("score_sum"), F.count(F.lit(1)).alias("articles"))
-                .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-        (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(partials_path))
-        partials = spark.read.schema(PARTIALS_SCHEMA).parquet(partials_path)
-        touched = partials.where(F.col("batch_id") == batch_id).select("date").distinct()
-        per_country = (partials.join(touched, "date", "left_semi").groupBy("date", "country")
-                       .agg((F.sum("score_sum") / F.sum("articles")).alias("sentiment_score")))
+                .agg(F.sum("score").alias("score_sum"), F.count(F.lit(1)).alias("articles"))).cache()
+        state = state_table.read()
+        last = state.agg(F.max("batch_id")).first()[0]
+        if last is None or batch_id > last:
+            merged = (state.select("date", "country", "score_sum", "articles").unionByName(part)
+                      .groupBy("date", "country")
+                      .agg(F.sum("score_sum").alias("score_sum"), F.sum("articles").alias("articles"))
+                      .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+            state = state_table.commit(merged)
+        touched = part.select("date").distinct()
+        per_country = (state.join(touched, "date", "left_semi")
+                       .select("date", "country", (F.col("score_sum") / F.col("articles")).alias("sentiment_score")))
         daily = per_country.groupBy("date").agg(F.avg("sentiment_score").alias("sentiment_score"))
         stored = table.read()
-        merged = stored.select("date", "sentiment_score").join(daily.select("date"), "date", "left_anti") \
+        merged_days = stored.select("date", "sentiment_score").join(daily.select("date"), "date", "left_anti") \
             .unionByName(daily)
-        if merged.limit(1).count() == 0:
+        if merged_days.limit(1).count() == 0:
+            part.unpersist()
             return
-        features = table.commit(feat.conform_features(feat.join_macro(merged, feat.read_macro(macro_daily))))
+        features = table.commit(feat.conform_features(feat.join_macro(merged_days, feat.read_macro(macro_daily))))
+        part.unpersist()
         if on_update is not None:
             on_update(features, batch_id)
 
