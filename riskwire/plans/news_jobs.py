@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskwire import schemas
 from riskwire.functions.dates import published_date
-from riskwire.functions.text import article_text
+from riskwire.functions.text import WS_CLASS, article_text
 from riskwire.operators import features as feat
 from riskwire.operators.keywords import DEFAULT_KEYWORDS, filter_keywords as keep_keywords
 from riskwire.operators.lexicon import score_texts
@@ -235,7 +235,7 @@ def write_news_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- reference SQL (DuckDB) for the jobs above ---------------------------------------
 # Views: news_batches, headline_responses, macro_daily, sentiment_lexicon.
 
-_WS = r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+_WS = WS_CLASS
 _PUNCT = r"^\p{P}+|\p{P}+$"
 _ISO = (r"^\d{4}-\d{2}-\d{2}"
         r"(T([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?)?$")

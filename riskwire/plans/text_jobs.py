@@ -8,7 +8,7 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskwire.functions.text import clean_text, strip_ws
+from riskwire.functions.text import WS_CLASS, clean_text, strip_ws
 from riskwire.operators import chunks as chunking
 from riskwire.operators import classifier as clf
 from riskwire.session import read_table, spread
@@ -67,7 +67,7 @@ def classifier_sentiment(responses: DataFrame, model_factory: Callable[[], Calla
 
 # ---- reference SQL (DuckDB); view: headline_responses --------------------------------
 
-_WS = r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+_WS = WS_CLASS
 _NWS = "[^" + _WS[1:]
 CLEANED_ARTICLES_CTE = f"""
 response_articles AS (

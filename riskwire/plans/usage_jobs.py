@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskwire.functions.text import echo_summary, summarize, word_count
+from riskwire.functions.text import WS_CLASS, echo_summary, summarize, word_count
 from riskwire.operators import usage
 from riskwire.operators.logs import max_id, normalize_feedback, summarize_requests
 from riskwire.session import new_work_dir, read_table
@@ -117,7 +117,7 @@ def record_feedback(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- reference SQL (DuckDB); views: interactions, feedback ---------------------------
 
-_WS = r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+_WS = WS_CLASS
 _NNAN = "CASE WHEN CAST(latency_ms AS VARCHAR) ILIKE '%nan%' THEN NULL ELSE latency_ms END"
 _HOUR = "CAST(date_trunc('hour', \"timestamp\") AS TIMESTAMP)"
 

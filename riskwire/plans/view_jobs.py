@@ -14,6 +14,7 @@ from riskwire import schemas
 from riskwire.operators import views
 from riskwire.session import new_work_dir, read_table
 from riskwire.sources.logs import append_csv, log_query as run_log_query, read_csv
+from riskwire.functions.text import WS_CLASS
 
 DEFAULT_START = datetime.date(2024, 1, 1)
 DEFAULT_END = datetime.date(2024, 12, 31)
@@ -77,7 +78,7 @@ def risk_dashboard_export(spark: SparkSession, tables_dir: str, countries=(), ve
 
 # ---- reference SQL (DuckDB); views: risk_rows, dashboard_feedback --------------------
 
-_WS = r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+_WS = WS_CLASS
 _DEC = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 _TRIMMED = f"regexp_replace(@C@, '^{_WS}+|{_WS}+$', '', 'g')"
 _NUM = (f"CASE WHEN regexp_full_match({_TRIMMED}, '{_DEC}') THEN CAST({_TRIMMED} AS DOUBLE) END")
