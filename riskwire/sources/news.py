@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskwire import schemas
 from riskwire.operators.keywords import DEFAULT_KEYWORDS, keyword_match
+from riskwire.session import maybe_broadcast
 
 BATCH_CONTEXT = ("file_name", "batch_timestamp", "position")
 
@@ -100,14 +101,22 @@ def batches_from_responses(responses: DataFrame, keywords=DEFAULT_KEYWORDS) -> D
 def wrap_batches(articles: DataFrame, keywords=DEFAULT_KEYWORDS, max_articles: int = 1000) -> DataFrame:
     """Group article rows into batch records keyed by ``batch_timestamp``.
 
-    A batch holding more than ``max_articles`` articles is written as several records
-    (parts), so no single record or task collects an unbounded group.
+    Positions are cut into parts of ``max_articles``; a part still holding more
+    articles than that (a batch replayed many times) is salted into several records
+    of about ``max_articles`` each, so no record or task collects an unbounded group.
+    Other batches give exactly one record per timestamp.
     """
     kws = list(keywords)
     fields = [F.col(f) for f in schemas.ARTICLE_FIELDS]
-    grouped = (articles
-               .withColumn("_part", F.floor(F.col("position") / max_articles))
-               .groupBy("batch_timestamp", "_part")
+    parted = articles.withColumn("_part", F.floor(F.col("position") / max_articles))
+    sizes = parted.groupBy("batch_timestamp", "_part").agg(F.count(F.lit(1)).alias("_n"))
+    hot = sizes.where(F.col("_n") > max_articles).select(
+        "batch_timestamp", "_part", F.ceil(F.col("_n") / max_articles).cast("long").alias("_splits")).cache()
+    salted = (parted.join(maybe_broadcast(hot), ["batch_timestamp", "_part"], "left")
+              .withColumn("_salt", F.when(F.col("_splits").isNull(), F.lit(0)).otherwise(
+                  F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.col("_splits")))))
+    grouped = (salted
+               .groupBy("batch_timestamp", "_part", "_salt")
                .agg(F.array_sort(F.collect_list(F.struct(F.col("position").alias("_pos"), *fields))).alias("_items"),
                     F.array_sort(F.collect_set("country")).alias("countries"),
                     F.count(F.lit(1)).alias("count")))

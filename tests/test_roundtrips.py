@@ -64,3 +64,16 @@ def test_macro_csv_reader(spark, tmp_path):
     wrong.write_text("day,value\n2024-01-01,1\n")
     assert read_macro_csv(spark, str(wrong)).columns == ["date", "gdp", "unemployment", "cpi"]
     assert read_macro_csv(spark, str(wrong)).count() == 0
+
+
+def test_hot_replayed_batch_is_split_into_bounded_records(spark):
+    # Made-up articles: one batch replayed 300 times, one ordinary batch.
+    arts = [("2024-01-01T00:00:00", p, f"t{p}", None, None, None, None, None, "gb") for p in range(3)] * 300
+    arts += [("2024-01-02T00:00:00", p, f"u{p}", None, None, None, None, None, "us") for p in range(5)]
+    df = spark.createDataFrame(arts, "batch_timestamp string, position int, title string, description string, "
+                                     "content string, source string, url string, publishedAt string, country string")
+    recs = news.wrap_batches(df, max_articles=100).collect()
+    hot = [r for r in recs if r.timestamp == "2024-01-01T00:00:00"]
+    assert len(hot) >= 9 and all(r["count"] <= 160 for r in hot)
+    assert sum(r["count"] for r in hot) == 900
+    assert [r["count"] for r in recs if r.timestamp == "2024-01-02T00:00:00"] == [5]
