@@ -88,3 +88,32 @@ def test_timed_trigger_returns_after_catching_up(spark, sf001):
     finally:
         for q in spark.streams.active:
             q.stop()
+
+
+def test_feature_stream_replayed_batch_is_not_counted_twice(spark, sf001):
+    import os
+    batches = read_table(spark, sf001, "news_batches")
+    macro = read_table(spark, sf001, "macro_daily")
+    lex = read_table(spark, sf001, "sentiment_lexicon")
+    src = new_work_dir(spark, "landed-replay")
+    table = SnapshotTable(spark, new_work_dir(spark, "features-replay"), schemas.FEATURES)
+    state, ck = new_work_dir(spark, "state-replay"), new_work_dir(spark, "ck-replay")
+    for _ in _land(batches, src, 3, "timestamp"):
+        pass
+
+    def run():
+        stream = file_stream(spark, src, schemas.NEWS_BATCH_TABLE, max_files_per_trigger=1)
+        news_streams.features_stream(spark, stream, macro, lex, table, state, ck).awaitTermination()
+
+    run()
+    commits = os.path.join(ck.removeprefix("file:"), "commits")
+    last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+    # Simulate a crash after the sink wrote but before the stream committed the batch.
+    os.remove(os.path.join(commits, str(last)))
+    crc = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+    run()
+    assert os.path.exists(os.path.join(commits, str(last)))
+    want_tab = SnapshotTable(spark, new_work_dir(spark, "batch-replay"), schemas.FEATURES)
+    _same(table.read(), news_jobs.build_features_into(spark, want_tab, batches, macro, lex))
