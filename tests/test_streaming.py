@@ -20,6 +20,19 @@ def _land(df, folder, parts, key):
         yield cuts.where(f"_part = {p}").drop("_part").coalesce(1).write.mode("append").parquet(folder)
 
 
+def _drop_last_commit(ck):
+    """Simulate a crash after the sink wrote but before the stream committed its last
+    micro-batch: remove that commit marker of the test's own checkpoint."""
+    import os
+    commits = os.path.join(ck.removeprefix("file:"), "commits")
+    last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+    os.remove(os.path.join(commits, str(last)))
+    crc = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+    return commits, last
+
+
 def _same(a, b):
     ra, rb = sorted(tuple(r) for r in a.collect()), sorted(tuple(r) for r in b.collect())
     assert len(ra) == len(rb)
@@ -106,14 +119,26 @@ def test_feature_stream_replayed_batch_is_not_counted_twice(spark, sf001):
         news_streams.features_stream(spark, stream, macro, lex, table, state, ck).awaitTermination()
 
     run()
-    commits = os.path.join(ck.removeprefix("file:"), "commits")
-    last = max(int(f) for f in os.listdir(commits) if f.isdigit())
-    # Simulate a crash after the sink wrote but before the stream committed the batch.
-    os.remove(os.path.join(commits, str(last)))
-    crc = os.path.join(commits, f".{last}.crc")
-    if os.path.exists(crc):
-        os.remove(crc)
+    commits, last = _drop_last_commit(ck)
     run()
     assert os.path.exists(os.path.join(commits, str(last)))
     want_tab = SnapshotTable(spark, new_work_dir(spark, "batch-replay"), schemas.FEATURES)
     _same(table.read(), news_jobs.build_features_into(spark, want_tab, batches, macro, lex))
+
+
+def test_hourly_stream_replayed_batch_keeps_counts(spark, sf001):
+    inter = read_table(spark, sf001, "interactions")
+    src = new_work_dir(spark, "landed-hourly-replay")
+    hourly = SnapshotTable(spark, new_work_dir(spark, "hourly-replay"), usage_streams.HOURLY_SCHEMA)
+    ck = new_work_dir(spark, "ck-hourly-replay")
+    for _ in _land(inter, src, 3, "id"):
+        pass
+
+    def run():
+        stream = file_stream(spark, src, schemas.INTERACTIONS, max_files_per_trigger=1)
+        usage_streams.hourly_requests_stream(spark, stream, hourly, ck).awaitTermination()
+
+    run()
+    _drop_last_commit(ck)
+    run()
+    _same(hourly.read(), usage.hourly_requests(inter))
