@@ -101,7 +101,8 @@ def average_rating(feedback: DataFrame, places: int = 2) -> DataFrame:
 def latest_predictions(view: DataFrame, n: int = 200) -> DataFrame:
     """The newest ``n`` rows (NULL dates last) with the columns a preview shows."""
     cols = [c for c in ("country", "date", "title", "risk_score", "model_version") if c in view.columns]
-    return view.orderBy(F.desc_nulls_last("date")).limit(n).select(*cols)
+    ties = [F.asc_nulls_last(c) for c in ("country", "model_version", "risk_score", "title") if c in view.columns]
+    return view.orderBy(F.desc_nulls_last("date"), *ties).limit(n).select(*cols)
 
 
 def by_date(view: DataFrame) -> DataFrame:

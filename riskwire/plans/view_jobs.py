@@ -102,6 +102,11 @@ AVERAGE_RATING_SQL = f"""
 SELECT round_even(avg({_NUM.replace('@C@', 'rating')}), 2) AS avg_rating,
        count({_NUM.replace('@C@', 'rating')}) AS ratings FROM dashboard_feedback"""
 RISK_SERIES_SQL = f"SELECT country, date, risk_score FROM ({CONFORM_RISK_VIEW_SQL})"
+LATEST_PREDICTIONS_SQL = f"""
+SELECT country, date, title, risk_score, model_version FROM ({CONFORM_RISK_VIEW_SQL})
+ORDER BY date DESC NULLS LAST, country ASC NULLS LAST, model_version ASC NULLS LAST,
+         risk_score ASC NULLS LAST, title ASC NULLS LAST
+LIMIT 200"""
 LOG_QUERY_SQL = r"""
 SELECT CASE WHEN regexp_full_match("timestamp", '^\d{4}-\d{2}-\d{2}T([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,9})?$')
             THEN try_cast("timestamp" AS TIMESTAMP) END AS "timestamp",
