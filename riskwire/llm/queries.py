@@ -7,11 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskwire.llm import byte_bpe, simhash
+from riskwire.llm import byte_bpe, chat_repair, lattice_dedup, license_scan, mixing, quality_rules, simhash, toxicity, url_trust
 from riskwire.session import read_table
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
+# Share of the tokens that each language gets.
+LANGUAGE_WEIGHTS = {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}
+
 
 def ranks_path(folder: str | None = None) -> str:
     """The rank file in ``folder``, by default the one that TOKENIZER_DIR names."""
@@ -31,3 +34,50 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and verdicts of all documents, with ``source`` as their host."""
+    judged = quality_rules.judge(read_table(spark, tables_dir, "documents"), host="source")
+    return judged.select("doc_id", "counts.*", "base_failed", "host_rejected", "kept")
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of all documents, by a model of the labelled ones that aren't held out."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = toxicity.train_on_labels(docs, read_table(spark, tables_dir, "labels"))
+    score = toxicity.scorer(model)(F.col("text").cast("binary"))
+    return (docs.select("doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), score.alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License notices of all documents."""
+    return license_scan.scan(read_table(spark, tables_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rules and host trust for the urls of all pages."""
+    return url_trust.judge(read_table(spark, tables_dir, "pages"))
+
+
+def labelled_languages(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """(doc_id, domain): the language of the documents that the labels mark as good and harmless."""
+    good = labels.where("quality = 1 and toxic = 0").select(F.col("doc_id").alias("good_id"))
+    return docs.join(good, F.col("doc_id") == F.col("good_id")).select("doc_id", F.col("lang").alias("domain"))
+
+
+def language_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rates at which all documents enter a corpus with fixed shares of the languages."""
+    docs = read_table(spark, tables_dir, "documents")
+    return mixing.mix(docs, labelled_languages(docs, read_table(spark, tables_dir, "labels")), LANGUAGE_WEIGHTS)
+
+
+def vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate groups of all embeddings, from a cosine of 0.95 on."""
+    return lattice_dedup.near_duplicates(read_table(spark, tables_dir, "embeddings"), least=0.95)
+
+
+def formatted_chats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All conversations, repaired to legal turns and rendered."""
+    return chat_repair.format_chats(read_table(spark, tables_dir, "conversations"))
