@@ -14,10 +14,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riskwire.llm.words import NEWLINE, NON_SPACE, SEGMENT, grams, hash_spans, joined, mix, runs, text_blocks
 
-COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
+NAMES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+COUNTS = T.StructType([T.StructField(name, T.LongType()) for name in NAMES])
 WINDOW = 5
 _SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
@@ -34,7 +36,7 @@ def _repeated(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def count_texts(texts: list[bytes]) -> np.ndarray:
-    """The counts of each text, one row for each, in the order of ``COUNTS``."""
+    """The counts of each text, one row for each, in the order of ``NAMES``."""
     data, offsets = joined(texts)
     n = len(texts)
     inside = NON_SPACE[data]
@@ -82,8 +84,7 @@ def text_counts(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for batch in texts:
         rows = [count_texts(block) for block in text_blocks(batch, SEGMENT)]
         table = np.concatenate(rows) if rows else np.zeros((0, 5), dtype=np.int64)
-        names = [part.split()[0] for part in COUNTS.split(", ")]
-        yield pa.StructArray.from_arrays([pa.array(np.ascontiguousarray(c)) for c in table.T], names)
+        yield pa.StructArray.from_arrays([pa.array(np.ascontiguousarray(c)) for c in table.T], NAMES)
 
 
 def rules(counts: Column) -> dict[str, Column]:
