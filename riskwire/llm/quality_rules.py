@@ -16,11 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskwire.llm.stores import checkpointed
 from riskwire.llm.words import NEWLINE, NON_SPACE, SEGMENT, grams, hash_spans, joined, mix, runs, text_blocks
 
 NAMES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 COUNTS = T.StructType([T.StructField(name, T.LongType()) for name in NAMES])
 WINDOW = 5
+# Rejected hosts that are sent to all tasks at most.
+MAX_BROADCAST = 100_000
 _SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
 
@@ -136,7 +139,9 @@ def judge(docs: DataFrame, host: str = "source", max_rate: float = 0.5) -> DataF
 
     first = docs.select(F.col(host).cast("string").alias("host"), counts.alias("counts"))
     verdicts = host_verdicts(first.select("host", failed(F.col("counts")).alias("failed")), max_rate)
-    bad = verdicts.where("rejected").select(F.col("host").alias("rejected_host"), F.lit(True).alias("is_rejected"))
+    bad = checkpointed(verdicts.where("rejected").select(F.col("host").alias("rejected_host"), F.lit(True).alias("is_rejected")))
+    if bad.count() <= MAX_BROADCAST:  # else the documents are shuffled by host
+        bad = F.broadcast(bad)
     out = docs.withColumn("counts", counts).withColumn("base_failed", failed(F.col("counts")))
     out = out.join(bad, F.col(host).cast("string").eqNullSafe(F.col("rejected_host")), "left")
     return (out.withColumn("host_rejected", F.coalesce("is_rejected", F.lit(False)))
