@@ -37,7 +37,7 @@ def mix_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
     labelled = queries.labelled_languages(docs, read_table(spark, tables_dir, "labels"))
     rates = mixing.mix(docs, labelled, queries.LANGUAGE_WEIGHTS, floor=1.0)
     more = rates.where("copies > 1").select(F.col("doc_id").alias("again"), F.explode(F.sequence(F.lit(2), F.col("copies"))).alias("copy"))
-    return docs.union(docs.join(more, F.col("doc_id") == F.col("again")).select(*docs.columns))
+    return docs.union(docs.join(more, docs["doc_id"] == more["again"]).select(*(docs[c] for c in docs.columns)))
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -111,7 +111,7 @@ def _compare(group: pa.Table, least: float) -> tuple[np.ndarray, np.ndarray, np.
     block = column("block").to_numpy()
     own = (seen[:, :, 0] == cell).any(1)
     # Between blocks, a pair within one of them is left to that block's own task.
-    met = (own[a] | own[b]) & ((block[a] != block[b]) | (block.min() == block.max()))
+    met = (own[a] | own[b]) & ((block[a] != block[b]) | ~column("across").to_numpy(zero_copy_only=False)[0])
     a, b = a[met], b[met]
     if not len(a):
         return None
@@ -167,7 +167,7 @@ def near_duplicates(embeddings: DataFrame, least: float = 0.95, tables: int = 4,
     met = met.withColumn("block", F.pmod(F.hash("node"), F.col("blocks")).cast("int"))
     met = met.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     part = F.least("block", "other") * F.col("blocks") + F.greatest("block", "other")
-    met = met.select("cell", part.cast("int").alias("part"), "block", "node", "copies", "embedding", "cells", F.lit(width).alias("width"))
+    met = met.select("cell", part.cast("int").alias("part"), "block", (F.col("block") != F.col("other")).alias("across"), "node", "copies", "embedding", "cells", F.lit(width).alias("width"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _groups(batches):

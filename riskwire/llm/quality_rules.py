@@ -139,10 +139,11 @@ def judge(docs: DataFrame, host: str = "source", max_rate: float = 0.5) -> DataF
 
     first = docs.select(F.col(host).cast("string").alias("host"), counts.alias("counts"))
     verdicts = host_verdicts(first.select("host", failed(F.col("counts")).alias("failed")), max_rate)
-    bad = checkpointed(verdicts.where("rejected").select(F.col("host").alias("rejected_host"), F.lit(True).alias("is_rejected")))
+    bad = checkpointed(verdicts.where("rejected").select("host", "rejected"))
     if bad.count() <= MAX_BROADCAST:  # else the documents are shuffled by host
         bad = F.broadcast(bad)
     out = docs.withColumn("counts", counts).withColumn("base_failed", failed(F.col("counts")))
-    out = out.join(bad, F.col(host).cast("string").eqNullSafe(F.col("rejected_host")), "left")
-    return (out.withColumn("host_rejected", F.coalesce("is_rejected", F.lit(False)))
-            .withColumn("kept", ~F.col("base_failed") & ~F.col("host_rejected")).drop("rejected_host", "is_rejected"))
+    rejected = F.coalesce(bad["rejected"], F.lit(False))
+    own = [out[c] for c in out.columns if c not in ("host_rejected", "kept")]
+    return out.join(bad, out[host].cast("string").eqNullSafe(bad["host"]), "left").select(
+        *own, rejected.alias("host_rejected"), (~out["base_failed"] & ~rejected).alias("kept"))
