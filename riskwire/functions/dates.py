@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 # and an optional Z or +-hh:mm offset.
 ISO_8601 = (
     r"^\d{4}-\d{2}-\d{2}"
-    r"(T([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?)?$"
+    r"(T([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?)?\z"
 )
 # A date, or a date and time separated by a space (the dashboard export format).
-DATE_OR_DATETIME = r"^\d{4}-\d{2}-\d{2}( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?$"
+DATE_OR_DATETIME = r"^\d{4}-\d{2}-\d{2}( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
 # ISO timestamp text written by the logs: yyyy-MM-ddTHH:mm:ss with an optional fraction.
-ISO_LOCAL_TS = r"^\d{4}-\d{2}-\d{2}T([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,9})?$"
+ISO_LOCAL_TS = r"^\d{4}-\d{2}-\d{2}T([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,9})?\z"
 
 
 def _c(c: Column | str) -> Column:

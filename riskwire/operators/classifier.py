@@ -67,16 +67,25 @@ def classify_chunks(chunks: DataFrame, model_factory: Callable[[], Callable], mo
 def class_probability(scores: Column, label: str) -> Column:
     """Score of ``label`` (matched in lower case) in a (label, score) list; 0 if absent."""
     hits = F.filter(scores, lambda s: F.lower(s["label"]) == F.lit(label))
-    return F.coalesce(F.element_at(F.transform(hits, lambda s: s["score"]), -1), F.lit(0.0))
+    return F.coalesce(F.try_element_at(F.transform(hits, lambda s: s["score"]), F.lit(-1)), F.lit(0.0))
 
 
-def pool_chunk_scores(classified: DataFrame, keys: list[str], scores_col: str = "scores") -> DataFrame:
+def pool_chunk_scores(classified: DataFrame, keys: list[str], scores_col: str = "scores",
+                      texts: DataFrame | None = None) -> DataFrame:
     """Unweighted mean per class over the chunks of each text (a class missing from a
-    chunk counts 0). A text whose chunks all failed gets NULL probabilities."""
+    chunk counts 0). A text with a failed chunk gets NULL probabilities, since the other
+    chunks don't speak for the whole text. ``texts`` (``keys``) adds the texts without
+    chunks, as neutral."""
     per_chunk = classified.select(*keys, *[
         F.when(F.col(scores_col).isNotNull(), class_probability(F.col(scores_col), c)).alias(c)
         for c in CLASSES])
-    return per_chunk.groupBy(*keys).agg(*[F.avg(c).alias(c) for c in CLASSES])
+    pooled = per_chunk.groupBy(*keys).agg(*[
+        F.when(F.count(c) == F.count(F.lit(1)), F.avg(c)).alias(c) for c in CLASSES])
+    if texts is None:
+        return pooled
+    bare = texts.select(*keys).join(pooled, keys, "left_anti").select(
+        *keys, *[F.lit(float(c == "neutral")).alias(c) for c in CLASSES])
+    return pooled.unionByName(bare)
 
 
 def _top(probs: list[tuple[str, Column]]) -> Column:

@@ -16,7 +16,7 @@ from riskwire.functions.numeric import nan_to_null
 from riskwire.functions.text import article_text
 from riskwire.operators.lexicon import score_texts
 from riskwire.schemas import FEATURE_COLUMNS
-from riskwire.session import maybe_broadcast, spread
+from riskwire.session import spread
 
 # Weights of the placeholder risk label: sentiment, gdp, unemployment, cpi.
 RISK_WEIGHTS = (0.4, -0.2, 0.3, 0.1)
@@ -81,7 +81,7 @@ def join_macro(daily: DataFrame, macro: DataFrame) -> DataFrame:
     if macro.limit(1).count() == 0:
         return daily.select(*daily.columns, *[F.lit(0.0).alias(c) for c in MACRO_COLUMNS])
     m = macro.select("date", *MACRO_COLUMNS)
-    return daily.join(maybe_broadcast(m), "date", "left")
+    return daily.join(m, "date", "left")
 
 
 def risk_score(df: DataFrame, weights=RISK_WEIGHTS, noise_col: str | None = None,
@@ -139,3 +139,22 @@ def country_features_from(daily_country: DataFrame, macro: DataFrame, weights=RI
     """The same, from an already computed per-(date, country) table."""
     out = risk_score(join_macro(daily_country, macro), weights)
     return out.select("date", "country", "sentiment_score", "articles", *MACRO_COLUMNS, "risk_score")
+
+
+def feature_drift(features: DataFrame, macro_daily: DataFrame) -> DataFrame:
+    """(date, feature, value, change, revision) for every date and measure of ``features``.
+
+    change is NULL unless both days have a value; a gap of days is not bridged. revision is
+    the last macro release's value minus the first's, NULL for the sentiment.
+    """
+    measures = ["sentiment_score", *MACRO_COLUMNS]
+    before = features.select(F.date_add("date", 1).alias("date"), *[F.col(m).alias(f"before_{m}") for m in measures])
+    releases = macro_daily.select(F.col("date").cast("string").try_cast("date").alias("date"), "released_at",
+                                  *[F.when(~F.isnan(m), F.col(m)).alias(m) for m in MACRO_COLUMNS])
+    revised = releases.where(F.col("date").isNotNull()).groupBy("date").agg(*[
+        (F.max_by(F.struct(m), "released_at")[m] - F.min_by(F.struct(m), "released_at")[m]).alias(f"revision_{m}") for m in MACRO_COLUMNS])
+    rows = features.join(before, "date", "left").join(revised, "date", "left")
+    return rows.select("date", F.explode(F.array(*[
+        F.struct(F.lit(m).alias("feature"), F.col(m).alias("value"), (F.col(m) - F.col(f"before_{m}")).alias("change"),
+                 (F.col(f"revision_{m}") if m in MACRO_COLUMNS else F.lit(None).cast("double")).alias("revision"))
+        for m in measures])).alias("row")).select("date", "row.*")

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from riskwire.functions.text import (AFTER_CONTRAST_WEIGHT, BEFORE_CONTRAST_WEIGHT, CAPS_BOOST,
                                      CONTRAST_WORD, NEGATION_FACTOR, NEGATORS, NORMALIZE_ALPHA,
                                      split_words, strip_punct)
-from riskwire.session import maybe_broadcast
 
 _ID = "_text_id"
 
@@ -57,7 +56,7 @@ def score_texts(df: DataFrame, lexicon: DataFrame, text_col: str = "text",
     lex = lexicon.select(F.col("token").alias("tok"), F.col("valence").cast("double").alias("v"))
     # A text keeps all its rows (and a text without words one row) so that texts
     # without a hit still score 0.0; the flags below are evaluated for hits only.
-    hits = tokens.join(maybe_broadcast(lex), "tok", "left")
+    hits = tokens.join(lex, "tok", "left")
     v = F.col("v")
     w = F.col("word")
     caps = (w == F.upper(w)) & (w != F.lower(w)) & F.col("_has_lower")

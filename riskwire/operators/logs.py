@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskwire.functions.text import echo_summary, strip_ws, summarize, word_count
 from riskwire.operators.ordering import ids_after
+from riskwire.sources.tables import if_written
 
 RULE_BASED_MODEL = "RuleBased v1"
 
@@ -23,6 +24,15 @@ def max_id(df: DataFrame, col: str = "id") -> int:
     return int(v) if v is not None else 0
 
 
+def following_ids(rows: DataFrame, start_after: int) -> DataFrame:
+    """``rows`` with new ids above ``start_after`` in the order of their unique ``source_id``.
+
+    The ids keep the gaps of the source ids, so no row has to be moved or counted.
+    """
+    first = rows.agg(F.min("source_id")).first()[0] or 0
+    return rows.withColumn("id", F.col("source_id") + F.lit(start_after - first + 1))
+
+
 def summarize_requests(requests: DataFrame, start_after: int, max_sentences: int = 2) -> DataFrame:
     """One new interaction row per request with text: the rule-based model gets the
     sentence summary, every other model the echo summary; ids follow input id order."""
@@ -35,7 +45,7 @@ def summarize_requests(requests: DataFrame, start_after: int, max_sentences: int
                       F.lit(1).cast("int").alias("success"))
     rows = rows.withColumn("input_tokens", word_count("user_input")) \
         .withColumn("output_tokens", word_count("model_output"))
-    numbered = ids_after(rows, "source_id", start_after)
+    numbered = following_ids(rows, start_after)
     return numbered.select("id", "source_id", "session_id", "timestamp", "feature", "user_input",
                            "model_output", "model_name", "latency_ms", "success",
                            "input_tokens", "output_tokens")
@@ -51,7 +61,7 @@ def normalize_feedback(submissions: DataFrame, start_after: int) -> DataFrame:
         F.col("accuracy_rating").cast("bigint").alias("accuracy_rating"),
         yes_flag(F.col("would_recommend")).alias("would_recommend"),
         F.when(c != "", c).alias("comments"))
-    return ids_after(rows, "source_id", start_after).select(
+    return following_ids(rows, start_after).select(
         "id", "source_id", "timestamp", "session_id", "feature", "usability_rating",
         "accuracy_rating", "would_recommend", "comments")
 
@@ -80,10 +90,8 @@ def append_with_ids(spark, rows: DataFrame, log_path: str, order_col: str, flags
     """Append ``rows`` to the Parquet log at ``log_path`` with ids after the log's
     stored maximum (following ``order_col``), flag columns stored as 0/1; returns the
     appended rows. One writer per log is assumed."""
-    try:
-        stored_max = max_id(spark.read.parquet(log_path))
-    except Exception:
-        stored_max = 0
+    log = if_written(lambda: spark.read.parquet(log_path))
+    stored_max = 0 if log is None else max_id(log)
     out = rows
     for f in flags:
         if f in out.columns:

@@ -13,27 +13,17 @@ from pyspark.sql import functions as F
 from riskwire.operators import explain, forest, views
 from riskwire.operators import features as feat
 from riskwire.plans import news_jobs
-from riskwire.session import new_work_dir
+from riskwire.session import new_work_dir, shared_root
 from riskwire.sources import exports, runs
-from riskwire.sources.registry import Registry
 
 FEATURES = forest.FEATURES
 FOREST_PARAMS = dict(num_trees=100, max_depth=10, max_bins=32, seed=42)
 
 
-def _news_key(spark: SparkSession, tables_dir: str, *parts) -> str:
-    return news_jobs.news_key(spark, tables_dir, *parts)
-
-
-def daily_country_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mean article sentiment per (date, country), shared with the daily reports."""
-    return news_jobs.registered_daily_country(spark, tables_dir)
-
-
 def daily_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily feature table of the landed inputs (what the batch feature job builds
     into an empty table)."""
-    return feat.daily_features_from_country(daily_country_table(spark, tables_dir),
+    return feat.daily_features_from_country(news_jobs.daily_country_sentiment(spark, tables_dir),
                                             news_jobs.read_macro(spark, tables_dir))
 
 
@@ -51,31 +41,18 @@ def fit_and_save(spark: SparkSession, rows: DataFrame, name: str = "risk-forest"
     return model, path
 
 
-def registered_model(spark: SparkSession, tables_dir: str, rows: DataFrame):
-    """The forest fitted on the current training rows: reused when one was fitted on
-    the same inputs with the same parameters, else fitted, saved and registered."""
-    reg = Registry(spark, "risk-forest")
-    key = _news_key(spark, tables_dir, "risk-forest", sorted(FOREST_PARAMS.items()))
-    path = reg.lookup(key)
-    if path is not None:
-        try:
-            return forest.load(path), path
-        except Exception:
-            path = None
-    model, path = fit_and_save(spark, rows)
-    reg.register(key, path)
-    return model, path
+def run_log(spark: SparkSession) -> str:
+    """The log that all training runs share; it outlasts the jobs."""
+    return f"{shared_root(spark)}/riskwire/runs"
 
 
 def train_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fit, save, register and log the risk forest; one row with training rows, MAE and R²."""
+    """Fit, save and log the risk forest; one row with training rows, MAE and R²."""
     rows = training_rows(spark, tables_dir)
     model, path = fit_and_save(spark, rows)
-    Registry(spark, "risk-forest").register(
-        _news_key(spark, tables_dir, "risk-forest", sorted(FOREST_PARAMS.items())), path)
     metrics = views.regression_metrics(forest.predict(model, rows), "risk_score", "predicted_risk").cache()
     m = metrics.first()
-    runs.record_run(spark, new_work_dir(spark, "runs"), path,
+    runs.record_run(spark, run_log(spark), path,
                     {"rows": m.rows, "mae": m.mae, "r2": m.r2}, {"model": path})
     return metrics
 
@@ -83,7 +60,7 @@ def train_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def predict_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every training row with its label and the forest's prediction, written as a table."""
     rows = training_rows(spark, tables_dir)
-    model, _ = registered_model(spark, tables_dir, rows)
+    model, _ = fit_and_save(spark, rows)
     out = forest.predict(model, rows).select("date", "risk_score", "predicted_risk")
     path = new_work_dir(spark, "predictions")
     out.write.mode("overwrite").parquet(path)
@@ -104,7 +81,7 @@ def forest_leaves(spark: SparkSession, model_path: str) -> DataFrame:
 
 def _contributions(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = training_rows(spark, tables_dir)
-    model, path = registered_model(spark, tables_dir, rows)
+    model, path = fit_and_save(spark, rows)
     leaves = forest_leaves(spark, path)
     num_trees = forest.forest_of(model).getNumTrees
     contrib = explain.shap_values(rows, leaves, FEATURES, "date", num_trees)
@@ -148,7 +125,7 @@ def explain_rows(spark: SparkSession, tables_dir: str, dates=None, max_display:
 
 def train_country_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The forest at the (date, country) grain; every country-day with its prediction."""
-    country = feat.country_features_from(daily_country_table(spark, tables_dir),
+    country = feat.country_features_from(news_jobs.daily_country_sentiment(spark, tables_dir),
                                          news_jobs.read_macro(spark, tables_dir))
     rows = feat.complete_rows(country, columns=(*FEATURES, "risk_score")).cache()
     model, _ = fit_and_save(spark, rows, "country-risk-forest")
@@ -159,7 +136,7 @@ def prediction_sample_roundtrip(spark: SparkSession, tables_dir: str, n: int = 5
     """The first ``n`` (actual, predicted) pairs by date, written as JSON records and
     read back with nested fields flattened to dotted names."""
     rows = training_rows(spark, tables_dir)
-    model, _ = registered_model(spark, tables_dir, rows)
+    model, _ = fit_and_save(spark, rows)
     sample = (forest.predict(model, rows).orderBy("date").limit(n)
               .select(F.col("risk_score").alias("actual"), F.col("predicted_risk").alias("predicted"),
                       F.struct(F.col("date").cast("string").alias("date")).alias("row")))
@@ -168,43 +145,41 @@ def prediction_sample_roundtrip(spark: SparkSession, tables_dir: str, n: int = 5
     return exports.read_records(spark, path)
 
 
-def refresh_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Label, retrain, predict, measure, explain and log the run. Each stage's output
-    is written before the next starts, so a failure keeps what was already written;
-    the run record says which stage failed."""
-    log = new_work_dir(spark, "runs")
+def refresh_from_features(spark: SparkSession, features: DataFrame, log: str | None = None) -> DataFrame:
+    """Label a feature table, retrain, predict, measure, explain and log the run.
+
+    Each stage's output is written before the next starts, so a failure keeps what was
+    already written; the run record says which stage failed and why. Returns that record.
+    As ``on_update`` of the feature stream it keeps the model current.
+    """
+    log = log or run_log(spark)
     artifacts: dict = {}
     metrics: dict = {}
-    model_path = None
     status = "ok"
     try:
-        rows = training_rows(spark, tables_dir)
-        model, model_path = fit_and_save(spark, rows)
-        Registry(spark, "risk-forest").register(
-            _news_key(spark, tables_dir, "risk-forest", sorted(FOREST_PARAMS.items())), model_path)
-        artifacts["model"] = model_path
-        pred = forest.predict(model, rows)
-        p_path = new_work_dir(spark, "predictions")
-        pred.write.parquet(p_path)
-        artifacts["predictions"] = p_path
-        m = views.regression_metrics(spark.read.parquet(p_path), "risk_score", "predicted_risk").first()
+        rows = feat.complete_rows(feat.risk_score(features)).cache()
+        model, artifacts["model"] = fit_and_save(spark, rows)
+        predictions = new_work_dir(spark, "predictions")
+        forest.predict(model, rows).write.parquet(predictions)
+        artifacts["predictions"] = predictions
+        m = views.regression_metrics(spark.read.parquet(predictions), "risk_score", "predicted_risk").first()
         metrics = {"rows": m.rows, "mae": m.mae, "r2": m.r2}
-        contrib = explain.shap_values(rows, forest_leaves(spark, model_path), FEATURES,
-                                      "date", forest.forest_of(model).getNumTrees)
-        s_path = new_work_dir(spark, "shap-values")
-        contrib.write.parquet(s_path)
-        artifacts["shap_values"] = s_path
+        contributions = new_work_dir(spark, "shap-values")
+        explain.shap_values(rows, forest_leaves(spark, artifacts["model"]), FEATURES, "date",
+                            forest.forest_of(model).getNumTrees).write.parquet(contributions)
+        artifacts["shap_values"] = contributions
     except Exception as exc:
-        status = f"failed after {sorted(artifacts)}: {type(exc).__name__}"
-    runs.record_run(spark, log, model_path, metrics, artifacts, status)
-    return runs.latest_run(spark, log)
+        status = f"failed after {sorted(artifacts)}: {type(exc).__name__}: {exc}"
+    run_id = runs.record_run(spark, log, artifacts.get("model"), metrics, artifacts, status)
+    return runs.read_runs(spark, log).where(F.col("run_id") == run_id)
+
+
+def refresh_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh the risk model from the landed inputs; returns the run's record."""
+    return refresh_from_features(spark, daily_feature_table(spark, tables_dir))
 
 
 def latest_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train and log a run to a fresh run log, then return the newest run of the log."""
-    log = new_work_dir(spark, "runs")
-    rows = training_rows(spark, tables_dir)
-    model, path = registered_model(spark, tables_dir, rows)
-    m = views.regression_metrics(forest.predict(model, rows), "risk_score", "predicted_risk").first()
-    runs.record_run(spark, log, path, {"rows": m.rows, "mae": m.mae, "r2": m.r2}, {"model": path})
-    return runs.latest_run(spark, log)
+    """Train, append the run to the lasting log and return the newest run of the log."""
+    train_risk_model(spark, tables_dir)
+    return runs.latest_run(spark, run_log(spark))

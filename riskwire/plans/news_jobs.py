@@ -16,17 +16,13 @@ from riskwire.operators.keywords import DEFAULT_KEYWORDS, filter_keywords as kee
 from riskwire.operators.lexicon import score_texts
 from riskwire.session import new_work_dir, read_table, spread
 from riskwire.sources import news
-from riskwire.sources.registry import Registry, input_fingerprint, make_key
 from riskwire.sources.tables import SnapshotTable
 
-NEWS_INPUTS = ("news_batches", "macro_daily", "sentiment_lexicon")
-DAILY_COUNTRY_SCHEMA = "date date, country string, sentiment_score double, articles bigint"
-ARTICLE_SCORES_SCHEMA = ("file_name string, batch_timestamp string, position int, country string, "
-                         "date date, score double")
-
 
 def _articles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return news.explode_batches(read_table(spark, tables_dir, "news_batches"))
+    batches = (spark.read.schema(schemas.NEWS_BATCH_TABLE).option("ignoreCorruptFiles", True)
+               .parquet(f"{tables_dir.rstrip('/')}/news_batches.parquet"))
+    return news.explode_batches(batches)
 
 
 def _scored(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,51 +53,17 @@ def published_date_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lexicon_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lexicon polarity of every batch article's text."""
-    return registered_article_scores(spark, tables_dir).select("file_name", "batch_timestamp", "position", "score")
-
-
-def news_key(spark: SparkSession, tables_dir: str, *parts) -> str:
-    """Registry key of a result derived from the landed news inputs."""
-    paths = [f"{tables_dir.rstrip('/')}/{t}.parquet" for t in NEWS_INPUTS]
-    return make_key(input_fingerprint(spark, paths), feat.RISK_WEIGHTS, *parts)
-
-
-def registered_article_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every batch article's context, country, date and lexicon score, computed once per
-    unchanged input and written to the shared folder."""
-    reg = Registry(spark, "article-scores")
-    key = news_key(spark, tables_dir, "article-scores")
-    path = reg.lookup_table(key)
-    if path is None:
-        path = new_work_dir(spark, "article-scores")
-        _scored(spark, tables_dir).select("file_name", "batch_timestamp", "position", "country", "date", "score") \
-            .write.mode("errorifexists").parquet(path)
-        reg.register(key, path)
-    return spark.read.schema(ARTICLE_SCORES_SCHEMA).parquet(path)
-
-
-def registered_daily_country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mean article sentiment per (date, country), scored once per unchanged input and
-    written to the shared folder; every daily report and model reads it from there."""
-    reg = Registry(spark, "daily-country-sentiment")
-    key = news_key(spark, tables_dir, "daily-country-sentiment")
-    path = reg.lookup_table(key)
-    if path is None:
-        path = new_work_dir(spark, "daily-country-sentiment")
-        feat.daily_country_sentiment(registered_article_scores(spark, tables_dir)) \
-            .write.mode("errorifexists").parquet(path)
-        reg.register(key, path)
-    return spark.read.schema(DAILY_COUNTRY_SCHEMA).parquet(path)
+    return _scored(spark, tables_dir).select("file_name", "batch_timestamp", "position", "score")
 
 
 def daily_country_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean article sentiment per publication date and country."""
-    return registered_daily_country(spark, tables_dir)
+    return feat.daily_country_sentiment(_scored(spark, tables_dir))
 
 
 def daily_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unweighted mean over countries of each country's mean score, per date."""
-    return feat.daily_sentiment(registered_daily_country(spark, tables_dir))
+    return feat.daily_sentiment(daily_country_sentiment(spark, tables_dir))
 
 
 def read_macro(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,7 +78,7 @@ def keep_last_macro(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def join_macro(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily sentiment left-joined to macro indicators on the exact date."""
-    daily = feat.daily_sentiment(registered_daily_country(spark, tables_dir))
+    daily = feat.daily_sentiment(daily_country_sentiment(spark, tables_dir))
     return feat.join_macro(daily, _macro(spark, tables_dir)).select(
         "date", "sentiment_score", *feat.MACRO_COLUMNS)
 
@@ -159,8 +121,8 @@ def feature_table(spark: SparkSession, name: str = "features") -> SnapshotTable:
 
 def build_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All landed batches and macro indicators upserted into a fresh daily feature
-    table (scoring reuses the registered per-(date, country) sentiment)."""
-    new = feat.daily_features_from_country(registered_daily_country(spark, tables_dir), _macro(spark, tables_dir))
+    table."""
+    new = feat.daily_features_from_country(daily_country_sentiment(spark, tables_dir), _macro(spark, tables_dir))
     return upsert_into(feature_table(spark), new)
 
 
@@ -181,7 +143,7 @@ def complete_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def country_daily_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per date and country: mean sentiment, macro indicators and risk label."""
-    return feat.country_features_from(registered_daily_country(spark, tables_dir), _macro(spark, tables_dir))
+    return feat.country_features_from(daily_country_sentiment(spark, tables_dir), _macro(spark, tables_dir))
 
 
 # ---- headline responses -------------------------------------------------------------
@@ -217,19 +179,37 @@ def article_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_headlines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed responses into news batch files (one per response with finance
-    articles); returns the records read back from the written files."""
+    articles); returns the written records with their response_id."""
     out = new_work_dir(spark, "news-batches")
-    batches = news.batches_from_responses(_responses(spark, tables_dir)).cache()
+    batches = news.batches_from_responses(_responses(spark, tables_dir))
     news.write_batches(batches.drop("response_id"), out)
     return batches
 
 
+def run_ingestion_cycle(spark: SparkSession, tables_dir: str, landed: str | None = None) -> DataFrame:
+    """Land the finance articles of the responses as JSON batch files and build the daily
+    feature table, with its risk label, from all files in the folder ``landed`` (a new one
+    by default). What an earlier cycle landed there counts too."""
+    folder = landed or new_work_dir(spark, "landed-news")
+    news.write_batches(news.batches_from_responses(_responses(spark, tables_dir)), folder)
+    features = build_features_into(spark, feature_table(spark), news.read_batch_files(spark, folder),
+                                   read_table(spark, tables_dir, "macro_daily"), read_table(spark, tables_dir, "sentiment_lexicon"))
+    return feat.risk_score(features)
+
+
+def daily_feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per date and feature: its value, the change from the day before and the revision
+    between the first and the last macro release."""
+    features = build_features(spark, tables_dir)
+    return feat.feature_drift(features, read_table(spark, tables_dir, "macro_daily"))
+
+
 def write_news_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batch articles regrouped by batch timestamp and written as JSON batch files;
     returns the records read back from the files."""
     out = new_work_dir(spark, "news-batches")
     news.write_batches(news.wrap_batches(_articles(spark, tables_dir)), out)
-    return news.read_batch_files(spark, out, pattern="*.json", multi_line=False).drop("file_name")
+    return news.read_batch_files(spark, out).drop("file_name")
 
 
 # ---- reference SQL (DuckDB) for the jobs above ---------------------------------------

@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskwire import schemas
+from riskwire.plans import model_jobs
 from riskwire.session import new_work_dir, read_table
+from riskwire.sources import runs
 from riskwire.sources.tables import SnapshotTable
 from riskwire.streaming import news as news_streams
 from riskwire.streaming import usage as usage_streams
@@ -65,8 +67,23 @@ def stream_features(spark: SparkSession, tables_dir: str, trigger: dict | None =
     table = SnapshotTable(spark, new_work_dir(spark, "features"), schemas.FEATURES)
     q = news_streams.features_stream(
         spark, _table_stream(spark, tables_dir, "news_batches", schemas.NEWS_BATCH_TABLE),
-        read_table(spark, tables_dir, "macro_daily"), read_table(spark, tables_dir, "sentiment_lexicon"),
+        lambda: read_table(spark, tables_dir, "macro_daily"), read_table(spark, tables_dir, "sentiment_lexicon"),
         table, new_work_dir(spark, "feature-state"), new_work_dir(spark, "features-checkpoint"),
         trigger=trigger)
     _settle(q, trigger)
     return table.read()
+
+
+def stream_risk_refresh(spark: SparkSession, tables_dir: str, trigger: dict | None = None) -> DataFrame:
+    """The daily feature table kept current as news batch files land, and the risk model
+    retrained after every update; returns the newest successful run's predictions."""
+    log = new_work_dir(spark, "stream-runs")
+    table = SnapshotTable(spark, new_work_dir(spark, "features"), schemas.FEATURES)
+    q = news_streams.features_stream(
+        spark, _table_stream(spark, tables_dir, "news_batches", schemas.NEWS_BATCH_TABLE),
+        lambda: read_table(spark, tables_dir, "macro_daily"), read_table(spark, tables_dir, "sentiment_lexicon"),
+        table, new_work_dir(spark, "feature-state"), new_work_dir(spark, "features-checkpoint"), trigger=trigger,
+        on_update=lambda features, _: model_jobs.refresh_from_features(spark, features, log))
+    _settle(q, trigger)
+    run = runs.latest_run(spark, log, with_artifact="predictions").first()
+    return spark.read.parquet(run.artifacts["predictions"])

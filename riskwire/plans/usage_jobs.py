@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskwire.functions.text import WS_CLASS, echo_summary, summarize, word_count
 from riskwire.operators import usage
@@ -95,6 +96,13 @@ def echo_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _interactions(spark, tables_dir).select("id", echo_summary("user_input").alias("summary"))
 
 
+def session_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per session: requests, mean latency and success rate; missing values are skipped."""
+    return _interactions(spark, tables_dir).groupBy("session_id").agg(
+        F.count(F.lit(1)).alias("requests"), F.avg(F.when(~F.isnan("latency_ms"), F.col("latency_ms"))).alias("avg_latency_ms"),
+        F.avg(F.col("success").cast("double")).alias("success_rate"))
+
+
 def summarize_and_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Summarise every logged request with its model and append the new log rows to
     a log table; returns the appended rows read back from the table."""
@@ -176,20 +184,24 @@ SUMMARIZE_TEXT_SQL = f"SELECT id, {_SUMMARY.replace('@C@', 'user_input')} AS sum
 _ECHO = "substr(@C@, 1, greatest(60, CAST(floor(length(@C@) / 2) AS BIGINT)))"
 ECHO_SUMMARY_SQL = f"SELECT id, {_ECHO.replace('@C@', 'user_input')} AS summary FROM interactions"
 SUMMARIZE_AND_LOG_SQL = f"""
-SELECT (SELECT max(id) FROM interactions) + row_number() OVER (ORDER BY id) AS id, id AS source_id,
+SELECT (SELECT max(id) FROM interactions) + id - min(id) OVER () + 1 AS id, id AS source_id,
        session_id, "timestamp", 'summarize' AS feature, user_input, out AS model_output, model_name, latency_ms,
        1 AS success, {_WORDS.replace('@C@', 'user_input')} AS input_tokens, {_WORDS.replace('@C@', 'out')} AS output_tokens
 FROM (SELECT *, CASE WHEN model_name = 'RuleBased v1' THEN {_SUMMARY.replace('@C@', 'user_input')}
                      ELSE {_ECHO.replace('@C@', 'user_input')} END AS out
       FROM interactions WHERE user_input IS NOT NULL)"""
 RECORD_FEEDBACK_SQL = f"""
-SELECT (SELECT max(id) FROM feedback) + row_number() OVER (ORDER BY id) AS id, id AS source_id, "timestamp",
+SELECT (SELECT max(id) FROM feedback) + id - min(id) OVER () + 1 AS id, id AS source_id, "timestamp",
        session_id, feature, usability_rating, accuracy_rating,
        CASE WHEN would_recommend = 1 THEN 1 ELSE 0 END AS would_recommend,
        nullif(regexp_replace(comments, '^{_WS}+|{_WS}+$', '', 'g'), '') AS comments
 FROM feedback"""
 
 
+SESSION_USAGE_SQL = f"""
+SELECT session_id, count(*) AS requests, avg({_NNAN}) AS avg_latency_ms, avg(CAST(success AS DOUBLE)) AS success_rate
+FROM interactions GROUP BY session_id"""
+
 REPORTS = ("metric_summary", "hourly_requests", "latency_histogram", "rolling_success_rate",
            "usage_by_feature", "usage_by_model", "tokens_vs_latency", "rating_histogram",
            "usability_vs_accuracy", "recent_feedback")

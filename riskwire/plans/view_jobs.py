@@ -1,13 +1,10 @@
 """Risk dashboard jobs over a folder holding ``risk_rows`` and ``dashboard_feedback``.
 
-Filter parameters default to the full range of the data: no countries or versions
-selected (no filter) and dates from 2024-01-01 to 2024-12-31.
+Filter parameters default to no filter: all countries, all versions and all dates.
 """
 
 from __future__ import annotations
 
-import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 
 from riskwire import schemas
@@ -16,9 +13,6 @@ from riskwire.session import new_work_dir, read_table
 from riskwire.sources.logs import append_csv, log_query as run_log_query, read_csv
 from riskwire.functions.text import WS_CLASS
 
-DEFAULT_START = datetime.date(2024, 1, 1)
-DEFAULT_END = datetime.date(2024, 12, 31)
-
 
 def _view(spark, tables_dir):
     return views.conform_risk_view(read_table(spark, tables_dir, "risk_rows"))
@@ -30,7 +24,7 @@ def conform_risk_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def filter_risk_view(spark: SparkSession, tables_dir: str, countries=(), versions=(),
-                     start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+                     start=None, end=None) -> DataFrame:
     """The conformed view filtered by countries, versions and an inclusive day range."""
     return views.filter_risk_view(_view(spark, tables_dir), countries, versions, start, end)
 
@@ -67,7 +61,7 @@ def regression_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def risk_dashboard_export(spark: SparkSession, tables_dir: str, countries=(), versions=(),
-                          start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+                          start=None, end=None) -> DataFrame:
     """Filter the view, sort it by date and write it as one CSV file with a header;
     returns the rows read back from the file."""
     out = views.by_date(views.filter_risk_view(_view(spark, tables_dir), countries, versions, start, end))
@@ -91,7 +85,7 @@ SELECT country, title, sentiment_score, gdp, unemployment,
 FROM risk_rows"""
 FILTER_RISK_VIEW_SQL = f"""
 SELECT * FROM ({CONFORM_RISK_VIEW_SQL})
-WHERE date IS NOT NULL AND CAST(date AS DATE) BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'"""
+WHERE date IS NOT NULL"""
 FILTER_DOMAINS_SQL = f"""
 SELECT min(date) AS min_date, max(date) AS max_date,
        coalesce(list_sort(list_distinct(list(country))), []) AS countries,

@@ -1,4 +1,4 @@
-"""Session-level helpers: shared work folders, input spreading, size-checked broadcast."""
+"""Session-level helpers: shared work folders, input spreading."""
 
 from __future__ import annotations
 
@@ -6,10 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Rows above which a "small" side is joined with a shuffle instead of a broadcast.
-BROADCAST_MAX_ROWS = 1_000_000
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -68,16 +64,6 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df.repartition(want)
 
 
-def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """Bounded size check: reads at most ``max_rows + 1`` rows."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only for a side proven small; otherwise leave the join to a shuffle."""
-    return F.broadcast(df) if is_small(df, max_rows) else df
-
-
 def ship_with_tasks() -> None:
     """Pickle this package's functions by value so that Python tasks (pandas UDFs,
     ``mapInPandas``, ``applyInPandas``) run on executors without it installed."""

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riskwire import schemas
 from riskwire.operators.keywords import DEFAULT_KEYWORDS, keyword_match
-from riskwire.session import maybe_broadcast
 
 BATCH_CONTEXT = ("file_name", "batch_timestamp", "position")
 
@@ -24,12 +24,12 @@ def explode_batches(batches: DataFrame) -> DataFrame:
             .select(*BATCH_CONTEXT, *[F.col(f"a.{f}").alias(f) for f in schemas.ARTICLE_FIELDS]))
 
 
-def read_batch_files(spark: SparkSession, path: str, pattern: str = "news_*.json",
+def read_batch_files(spark: SparkSession, path: str, pattern: str = "{news_,part-}*.json",
                      multi_line: bool = True) -> DataFrame:
     """Scan landed batch files with the declared batch schema (no inference).
 
-    A landed poll file holds one (possibly pretty-printed) JSON object, read with
-    ``multi_line``; files written by ``write_batches`` hold one record per line.
+    Poll files are named ``news_*``. A file holds one JSON object, which may be pretty-printed; so do those that
+    ``write_batches`` writes.
     An unreadable or empty file yields no rows, because it parses to NULL articles.
     """
     raw = (spark.read.schema(schemas.NEWS_BATCH)
@@ -43,10 +43,14 @@ def parsed_responses(responses: DataFrame) -> DataFrame:
     """Response rows whose body is valid JSON with status "ok", body parsed.
 
     Invalid, truncated or empty JSON parses to NULL and drops out with error statuses.
+    The parser stops behind the first value; read as the one element of a list, a body
+    with more text behind it is invalid too.
     """
+    listed = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), T.ArrayType(schemas.HEADLINE_RESPONSE))
     return (responses
-            .select("response_id", "country", "fetched_at",
-                    F.from_json("body", schemas.HEADLINE_RESPONSE).alias("r"))
+            .select("response_id", "country", "fetched_at", listed.alias("all"))
+            .where(F.size("all") == 1)
+            .select("response_id", "country", "fetched_at", F.get("all", F.lit(0)).alias("r"))
             .where(F.col("r.status") == "ok")
             .select("response_id", "country", "fetched_at",
                     F.coalesce(F.col("r.articles"), F.array()).alias("articles")))
@@ -76,6 +80,13 @@ def normalize_articles(raw: DataFrame) -> DataFrame:
                       F.col("source_name").alias("source"), "url", "publishedAt", "country")
 
 
+def _iso_text(timestamp: str) -> Column:
+    """``yyyy-MM-ddTHH:mm:ss.ffffff`` as the clock shows it, whatever the session's time zone."""
+    text = F.col(timestamp).cast("string")
+    return F.concat(F.substring(text, 1, 10), F.lit("T"), F.substring(text, 12, 8), F.lit("."),
+                    F.rpad(F.substring(text, 21, 6), 6, "0"))
+
+
 def batches_from_responses(responses: DataFrame, keywords=DEFAULT_KEYWORDS) -> DataFrame:
     """One batch record per ok response that keeps at least one finance article.
 
@@ -91,43 +102,27 @@ def batches_from_responses(responses: DataFrame, keywords=DEFAULT_KEYWORDS) -> D
                     F.transform(kept, lambda a: normalized_article(a, F.col("country"))).alias("articles"))
             .where(F.size("articles") > 0)
             .select("response_id",
-                    F.date_format("fetched_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("timestamp"),
+                    _iso_text("fetched_at").alias("timestamp"),
                     F.array(F.col("country")).alias("countries"),
                     F.array(*[F.lit(k) for k in kws]).alias("keywords"),
                     F.size("articles").cast("bigint").alias("count"),
                     "articles"))
 
 
-def wrap_batches(articles: DataFrame, keywords=DEFAULT_KEYWORDS, max_articles: int = 1000) -> DataFrame:
-    """Group article rows into batch records keyed by ``batch_timestamp``.
-
-    Positions are cut into parts of ``max_articles``; a part still holding more
-    articles than that (a batch replayed many times) is salted into several records
-    of about ``max_articles`` each, so no record or task collects an unbounded group.
-    Other batches give exactly one record per timestamp.
-    """
-    kws = list(keywords)
+def wrap_batches(articles: DataFrame, keywords=DEFAULT_KEYWORDS) -> DataFrame:
+    """Group article rows into one batch record for each ``batch_timestamp``."""
     fields = [F.col(f) for f in schemas.ARTICLE_FIELDS]
-    parted = articles.withColumn("_part", F.floor(F.col("position") / max_articles))
-    sizes = parted.groupBy("batch_timestamp", "_part").agg(F.count(F.lit(1)).alias("_n"))
-    hot = sizes.where(F.col("_n") > max_articles).select(
-        "batch_timestamp", "_part", F.ceil(F.col("_n") / max_articles).cast("long").alias("_splits")).cache()
-    salted = (parted.join(maybe_broadcast(hot), ["batch_timestamp", "_part"], "left")
-              .withColumn("_salt", F.when(F.col("_splits").isNull(), F.lit(0)).otherwise(
-                  F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.col("_splits")))))
-    grouped = (salted
-               .groupBy("batch_timestamp", "_part", "_salt")
-               .agg(F.array_sort(F.collect_list(F.struct(F.col("position").alias("_pos"), *fields))).alias("_items"),
-                    F.array_sort(F.collect_set("country")).alias("countries"),
-                    F.count(F.lit(1)).alias("count")))
+    grouped = articles.groupBy("batch_timestamp").agg(
+        F.array_sort(F.collect_list(F.struct(F.col("position").alias("_pos"), *fields))).alias("_items"),
+        F.array_sort(F.collect_set("country")).alias("countries"), F.count(F.lit(1)).alias("count"))
     return grouped.select(
         F.col("batch_timestamp").alias("timestamp"), "countries",
-        F.array(*[F.lit(k) for k in kws]).alias("keywords"), "count",
+        F.array(*[F.lit(k) for k in keywords]).alias("keywords"), "count",
         F.transform("_items", lambda s: F.struct(*[s[f].alias(f) for f in schemas.ARTICLE_FIELDS])).alias("articles"))
 
 
-def write_batches(batches: DataFrame, path: str, max_records_per_file: int = 100) -> None:
-    """Write batch records as JSON files; a batch with no articles writes nothing."""
+def write_batches(batches: DataFrame, path: str, max_records_per_file: int = 1) -> None:
+    """Write batch records as JSON files of one each; a batch with no articles writes nothing."""
     (batches.where(F.size("articles") > 0)
      .select(*[c for c in ("timestamp", "countries", "keywords", "count", "articles")])
      .write.mode("append").option("maxRecordsPerFile", max_records_per_file)

@@ -30,8 +30,16 @@ def record_run(spark: SparkSession, log_path: str, model_path: str | None, metri
     return run_id
 
 
-def latest_run(spark: SparkSession, log_path: str) -> DataFrame:
-    """The newest run record (by finish time, then id) as a one-row table."""
-    runs = spark.read.schema(RUN_SCHEMA).json(log_path)
-    return runs.agg(F.max_by(F.struct(*RUN_SCHEMA.fieldNames()),
-                             F.struct("finished_at", "run_id")).alias("r")).select("r.*")
+def read_runs(spark: SparkSession, log_path: str) -> DataFrame:
+    """All run records of the log."""
+    return spark.read.schema(RUN_SCHEMA).json(log_path)
+
+
+def latest_run(spark: SparkSession, log_path: str, with_artifact: str | None = None) -> DataFrame:
+    """The newest run record (by finish time, then id) as a one-row table; on request
+    the newest that has a certain artifact."""
+    found = read_runs(spark, log_path)
+    if with_artifact:
+        found = found.where(F.col("artifacts")[with_artifact].isNotNull())
+    return found.agg(F.max_by(F.struct(*RUN_SCHEMA.fieldNames()),
+                              F.struct("finished_at", "run_id")).alias("r")).select("r.*")

@@ -9,12 +9,28 @@ version current. Readers take the highest committed version.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# What Spark says when nothing has been written to a path yet.
+_NOTHING_THERE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
+def if_written(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` opens, or None if nothing has been written there; other errors are raised."""
+    try:
+        return read()
+    except AnalysisException as e:
+        if e.getCondition() in _NOTHING_THERE:
+            return None
+        raise
+
+
 _LOG_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("path", T.StringType()),
@@ -35,10 +51,7 @@ class SnapshotTable:
         return f"{self.root}/_versions"
 
     def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(_LOG_SCHEMA).json(self._log_path)
-        except Exception:
-            return None
+        return if_written(lambda: self.spark.read.schema(_LOG_SCHEMA).json(self._log_path))
 
     def current(self) -> tuple[int, str] | None:
         """(version, path) of the newest committed snapshot, or None."""

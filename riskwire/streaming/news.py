@@ -14,6 +14,8 @@ trigger.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,11 +41,12 @@ def articles_stream(responses: DataFrame, sink: str, checkpoint: str, keywords=D
                  .option("checkpointLocation", checkpoint).option("path", sink), trigger)
 
 
-def features_stream(spark: SparkSession, batches: DataFrame, macro_daily: DataFrame, lexicon: DataFrame,
+def features_stream(spark: SparkSession, batches: DataFrame, open_macro: Callable[[], DataFrame], lexicon: DataFrame,
                     table: SnapshotTable, state_path: str, checkpoint: str, trigger: dict | None = None,
                     on_update=None):
     """Start the stream keeping ``table`` equal to the batch feature job over all
-    batches read so far. ``on_update(features, batch_id)``, if given, runs after each
+    batches read so far. ``open_macro`` opens the macro table; it is called at every
+    trigger, since a table opened earlier doesn't show files landed later. ``on_update(features, batch_id)``, if given, runs after each
     committed update (for example to retrain and explain the risk model); its
     failure is reported by the stream, and the committed features stay."""
 
@@ -72,7 +75,7 @@ def features_stream(spark: SparkSession, batches: DataFrame, macro_daily: DataFr
         if merged_days.limit(1).count() == 0:
             part.unpersist()
             return
-        features = table.commit(feat.conform_features(feat.join_macro(merged_days, feat.read_macro(macro_daily))))
+        features = table.commit(feat.conform_features(feat.join_macro(merged_days, feat.read_macro(open_macro()))))
         part.unpersist()
         if on_update is not None:
             on_update(features, batch_id)

@@ -1,8 +1,7 @@
 """Usage metrics kept current as interaction and feedback rows arrive.
 
-Hourly counts use a streaming aggregation with a generous event-time watermark, so
-rows days late still count in their own hour while the state stays bounded. The
-KPI summary stacks both logs into one stream and keeps a single global aggregate
+Hourly counts keep one row per hour as state, which stays small without a watermark, so
+a row of any age counts in its own hour. The KPI summary stacks both logs into one stream and keeps a single global aggregate
 (sums and counts) as state. Each trigger upserts the changed rows into a versioned
 result table; replaying a micro-batch after a failure writes the same values, so
 restarts neither lose nor double count rows.
@@ -27,14 +26,11 @@ SUMMARY_SCHEMA = T.StructType([T.StructField(c, t) for c, t in (
 
 
 def hourly_requests_stream(spark: SparkSession, interactions: DataFrame, table: SnapshotTable,
-                           checkpoint: str, lateness: str = "7 days", trigger: dict | None = None):
+                           checkpoint: str, trigger: dict | None = None):
     """Start the hourly count stream; returns the running query."""
-    counts = (interactions.select(F.col("timestamp").cast("timestamp").alias("_et"), "timestamp")
-              .where(F.col("timestamp").isNotNull())
-              .withWatermark("_et", lateness)
-              .groupBy(F.window("_et", "1 hour").alias("_w"), truncate_to_hour("timestamp").alias("hour"))
-              .agg(F.count(F.lit(1)).alias("requests"))
-              .select("hour", "requests"))
+    counts = (interactions.where(F.col("timestamp").isNotNull())
+              .groupBy(truncate_to_hour("timestamp").alias("hour"))
+              .agg(F.count(F.lit(1)).alias("requests")))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         changed = batch.select("hour", "requests")

@@ -1,13 +1,11 @@
 """Laws of the model jobs on the sf0.01 tables."""
 
-import shutil
-
 import pytest
 from pyspark.sql import functions as F
 
-from riskwire.operators import forest
+from riskwire.operators import explain, forest
 from riskwire.plans import model_jobs as mj
-from riskwire.sources.registry import Registry, input_fingerprint, make_key
+from riskwire.sources import runs
 
 
 def test_forest_quality_and_range(spark, sf001):
@@ -15,8 +13,6 @@ def test_forest_quality_and_range(spark, sf001):
     assert m.rows > 0 and m.r2 >= 0.8
     pred = mj.predict_risk(spark, sf001)
     assert forest.label_range_ok(pred)
-    again = mj.predict_risk(spark, sf001)
-    assert sorted(pred.collect()) == sorted(again.collect())
     rows = mj.training_rows(spark, sf001)
     mean = rows.agg(F.avg("risk_score")).first()[0]
     mad = rows.agg(F.avg(F.abs(F.col("risk_score") - F.lit(mean)))).first()[0]
@@ -34,26 +30,30 @@ def test_contributions_add_up_to_predictions(spark, sf001):
     assert last.running == pytest.approx(pred[last.date], rel=1e-9)
 
 
-def test_registry_key_follows_inputs(spark, sf001, tmp_path):
-    for t in ("news_batches", "macro_daily", "sentiment_lexicon"):
-        shutil.copy(f"{sf001}/{t}.parquet", tmp_path / f"{t}.parquet")
-    paths = [str(tmp_path / f"{t}.parquet") for t in ("news_batches", "macro_daily", "sentiment_lexicon")]
-    before = input_fingerprint(spark, paths)
-    assert input_fingerprint(spark, paths) == before
-    (tmp_path / "macro_daily.parquet").write_bytes((tmp_path / "macro_daily.parquet").read_bytes() + b"")
-    shutil.copy(f"{sf001}/interactions.parquet", tmp_path / "macro_daily.parquet")
-    assert input_fingerprint(spark, paths) != before
-    reg = Registry(spark, "test-registry")
-    key = make_key(before, "x")
-    assert reg.lookup(key) is None
-    reg.register(key, "/some/path")
-    assert reg.lookup(key) == "/some/path"
-
-
-def test_run_log_returns_newest(spark, sf001):
-    run = mj.refresh_model(spark, sf001).first()
-    assert run.status == "ok" and run.metrics["r2"] >= 0.8
-    assert set(run.artifacts) == {"model", "predictions", "shap_values"}
+def test_run_log_outlasts_jobs_and_returns_the_newest(spark, sf001):
+    first = mj.refresh_model(spark, sf001).first()
+    assert first.status == "ok" and first.metrics["r2"] >= 0.8
+    assert set(first.artifacts) == {"model", "predictions", "shap_values"}
+    second = mj.latest_run(spark, sf001).first()
+    assert second.run_id != first.run_id and second.finished_at > first.finished_at
+    assert {first.run_id, second.run_id} <= {r.run_id for r in runs.read_runs(spark, mj.run_log(spark)).collect()}
+
+
+def test_failed_stage_is_logged_and_keeps_earlier_outputs(spark, sf001, monkeypatch):
+    def fail(*args):
+        raise ValueError("made-up failure")
+
+    monkeypatch.setattr(explain, "shap_values", fail)
+    run = mj.refresh_from_features(spark, mj.daily_feature_table(spark, sf001)).first()
+    assert "made-up failure" in run.status and set(run.artifacts) == {"model", "predictions"}
+    assert spark.read.parquet(run.artifacts["predictions"]).count() > 0
+
+
+def test_nothing_to_explain_is_an_error(spark):
+    rows = spark.createDataFrame([], "date date, a double")
+    leaves = spark.createDataFrame([], explain.LEAF_SCHEMA)
+    with pytest.raises(ValueError):
+        explain.shap_values(rows, leaves, ["a"], "date", 1)
 
 
 def test_prediction_sample_is_flattened(spark, sf001):

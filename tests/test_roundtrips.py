@@ -11,7 +11,7 @@ from riskwire.sources import logs, news
 def test_written_batches_read_back_to_same_articles(spark, odd):
     arts = news_jobs.read_news_batches(spark, odd)
     path = new_work_dir(spark, "batches")
-    news.write_batches(news.wrap_batches(arts, max_articles=7), path)
+    news.write_batches(news.wrap_batches(arts), path)
     back = news.explode_batches(news.read_batch_files(spark, path, pattern="*.json", multi_line=False))
     cols = list(schemas.ARTICLE_FIELDS)
     assert sorted(back.select(*cols).collect(), key=str) == sorted(arts.select(*cols).collect(), key=str)
@@ -66,14 +66,10 @@ def test_macro_csv_reader(spark, tmp_path):
     assert read_macro_csv(spark, str(wrong)).count() == 0
 
 
-def test_hot_replayed_batch_is_split_into_bounded_records(spark):
-    # Made-up articles: one batch replayed 300 times, one ordinary batch.
-    arts = [("2024-01-01T00:00:00", p, f"t{p}", None, None, None, None, None, "gb") for p in range(3)] * 300
+def test_a_timestamp_has_one_record_whatever_its_size(spark):
+    # Made-up articles: one large batch and one ordinary batch.
+    arts = [("2024-01-01T00:00:00", p, f"t{p}", None, None, None, None, None, "gb") for p in range(1500)]
     arts += [("2024-01-02T00:00:00", p, f"u{p}", None, None, None, None, None, "us") for p in range(5)]
     df = spark.createDataFrame(arts, "batch_timestamp string, position int, title string, description string, "
                                      "content string, source string, url string, publishedAt string, country string")
-    recs = news.wrap_batches(df, max_articles=100).collect()
-    hot = [r for r in recs if r.timestamp == "2024-01-01T00:00:00"]
-    assert len(hot) >= 9 and all(r["count"] <= 160 for r in hot)
-    assert sum(r["count"] for r in hot) == 900
-    assert [r["count"] for r in recs if r.timestamp == "2024-01-02T00:00:00"] == [5]
+    assert sorted(r["count"] for r in news.wrap_batches(df).collect()) == [5, 1500]

@@ -69,7 +69,7 @@ def test_feature_stream_equals_batch_after_replay_and_restart(spark, sf001):
     seen = []
     for _ in range(2):
         next(steps)
-        news_streams.features_stream(spark, file_stream(spark, src, schemas.NEWS_BATCH_TABLE), macro, lex,
+        news_streams.features_stream(spark, file_stream(spark, src, schemas.NEWS_BATCH_TABLE), lambda: macro, lex,
                                      table, partials, ck, on_update=lambda f, b: seen.append(b)
                                      ).awaitTermination()
     assert seen == sorted(set(seen)) and len(seen) >= 2
@@ -116,7 +116,7 @@ def test_feature_stream_replayed_batch_is_not_counted_twice(spark, sf001):
 
     def run():
         stream = file_stream(spark, src, schemas.NEWS_BATCH_TABLE, max_files_per_trigger=1)
-        news_streams.features_stream(spark, stream, macro, lex, table, state, ck).awaitTermination()
+        news_streams.features_stream(spark, stream, lambda: macro, lex, table, state, ck).awaitTermination()
 
     run()
     commits, last = _drop_last_commit(ck)
