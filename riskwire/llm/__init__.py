@@ -2,3 +2,7 @@
 
 Nothing outside this subpackage imports it.
 """
+
+from riskwire.session import ship_with_tasks
+
+ship_with_tasks()

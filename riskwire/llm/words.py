@@ -8,7 +8,6 @@ joined with newlines, which no word class holds, and is worked on as one array.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -72,7 +71,6 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-@lru_cache(4)
 def _powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, base, dtype=np.uint64)
     out[:1] = 1
@@ -86,10 +84,9 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     while i < len(starts):
         j = max(i + 1, int(np.searchsorted(starts, starts[i] + SEGMENT)))
         low, n = starts[i], int(ends[j - 1] - starts[i])
-        size = max(2 * SEGMENT, n)
-        up, down = _powers(_BASE, size), _powers(_INVERSE, size)
+        up, down = _powers(_BASE, n), _powers(_INVERSE, n)
         total = np.zeros(n + 1, dtype=np.uint64)
-        np.cumsum((data[low:low + n].astype(np.uint64) + np.uint64(1)) * up[:n], out=total[1:])
+        np.cumsum((data[low:low + n].astype(np.uint64) + np.uint64(1)) * up, out=total[1:])
         out[i:j] = (total[ends[i:j] - low] - total[starts[i:j] - low]) * down[starts[i:j] - low]
         i = j
     return mix(out)
