@@ -7,11 +7,12 @@ negator among the three preceding words, and weighted around the first "but". Th
 sum s is normalised as s / sqrt(s^2 + 15) and rounded half-even to four places.
 
 Plan: words are stripped and lower-cased per text in one projection (one regex per
-word), exploded with their negation context, and joined to the lexicon (broadcast
-when the lexicon is proven small, shuffled otherwise); the capitals rule is only
-evaluated for hits. Values are summed back per text; partial aggregation collapses the words of a
-text inside the task that produced them, so the shuffle carries one row per text
-and partition.
+word), exploded with their negation context, and joined to the lexicon (Spark broadcasts
+it below its own size threshold). Words without a valence drop out in the join. Each text
+also has a marker, which a lexicon row without a valence matches, so that texts without
+any hit keep a row. Values are summed back per text; partial aggregation collapses the
+words of a text inside the task that produced them, so the shuffle carries one row per
+text and partition.
 """
 
 from __future__ import annotations
@@ -24,8 +25,8 @@ from riskwire.functions.text import (AFTER_CONTRAST_WEIGHT, BEFORE_CONTRAST_WEIG
                                      split_words, strip_punct)
 
 _ID = "_text_id"
-
-
+# Stands for the text itself; no word holds white space.
+_MARKER = " "
 
 
 def score_texts(df: DataFrame, lexicon: DataFrame, text_col: str = "text",
@@ -35,11 +36,12 @@ def score_texts(df: DataFrame, lexicon: DataFrame, text_col: str = "text",
     Rows keep their multiplicity: two equal rows are scored separately.
     """
     keep = list(keep)
-    base = df.select(F.monotonically_increasing_id().alias(_ID), *keep, F.col(text_col).alias("_t"))
+    base = df.select(F.monotonically_increasing_id().alias(_ID), *keep, F.coalesce(text_col, F.lit("")).alias("_t"))
     # One regex per word: strip punctuation once, lower-case the stripped words.
     staged = (base
               .select(_ID, *keep, F.transform(split_words(F.col("_t")), strip_punct).alias("_s"),
                       (F.col("_t") != F.upper(F.col("_t"))).alias("_has_lower"))
+              .withColumn("_s", F.array_append("_s", _MARKER))
               .withColumn("_n", F.transform("_s", F.lower))
               .withColumn("_but", F.array_position("_n", CONTRAST_WORD)))
     negs = list(NEGATORS)
@@ -51,12 +53,11 @@ def score_texts(df: DataFrame, lexicon: DataFrame, text_col: str = "text",
         return F.struct(t.alias("tok"), (i + 1).alias("pos"), neg.alias("neg"),
                         F.element_at("_s", i + 1).alias("word"))
 
-    tokens = (staged.select(_ID, *keep, "_has_lower", "_but", F.explode_outer(F.transform("_n", item)).alias("it"))
+    tokens = (staged.select(_ID, *keep, "_has_lower", "_but", F.explode(F.transform("_n", item)).alias("it"))
               .select(_ID, *keep, "_has_lower", "_but", "it.*"))
-    lex = lexicon.select(F.col("token").alias("tok"), F.col("valence").cast("double").alias("v"))
-    # A text keeps all its rows (and a text without words one row) so that texts
-    # without a hit still score 0.0; the flags below are evaluated for hits only.
-    hits = tokens.join(lex, "tok", "left")
+    lex = lexicon.select(F.col("token").alias("tok"), F.col("valence").cast("double").alias("v")).where(F.col("tok") != _MARKER)
+    marker = df.sparkSession.createDataFrame([(_MARKER, None)], lex.schema)
+    hits = tokens.join(lex.union(marker), "tok")
     v = F.col("v")
     w = F.col("word")
     caps = (w == F.upper(w)) & (w != F.lower(w)) & F.col("_has_lower")

@@ -15,15 +15,15 @@ from pyspark.sql import functions as F
 from riskwire.session import shared_root
 
 _LOW_BITS = (1 << 33) - 1
+# Rows that one group of a rolling window holds, however long the table is.
+BLOCK_ROWS = 100_000
 
 
 def dense_row_numbers(df: DataFrame, order_col: str, out: str = "_rn",
                       partitions: int | None = None) -> DataFrame:
     """``df`` with ``out`` = 0-based position in ``order_col`` order (ties by arrival)."""
-    spark = df.sparkSession
-    shared_root(spark)
-    parts = partitions or max(spark.sparkContext.defaultParallelism, 1)
-    ranged = (df.repartitionByRange(parts, order_col)
+    shared_root(df.sparkSession)
+    ranged = (df.repartitionByRange(*([partitions] if partitions else []), order_col)
               .sortWithinPartitions(order_col)
               .withColumn("_m", F.monotonically_increasing_id())
               .withColumn("_p", F.shiftright("_m", 33))
@@ -38,7 +38,7 @@ def dense_row_numbers(df: DataFrame, order_col: str, out: str = "_rn",
 
 
 def rolling_mean(df: DataFrame, order_col: str, value_col: str, frame: int = 20,
-                 out: str = "rolling", block_rows: int | None = None) -> DataFrame:
+                 out: str = "rolling", block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Mean of ``value_col`` over each row and the ``frame - 1`` rows before it in
     ``order_col`` order. NULLs take a slot but no share of the mean.
 
@@ -47,10 +47,6 @@ def rolling_mean(df: DataFrame, order_col: str, value_col: str, frame: int = 20,
     inside one block, and the window runs per block in parallel.
     """
     numbered = dense_row_numbers(df, order_col)
-    spark = df.sparkSession
-    if block_rows is None:
-        total = numbered.count()
-        block_rows = max(10_000, -(-total // max(spark.sparkContext.defaultParallelism, 1)))
     block_rows = max(block_rows, frame)
     blk = F.floor(F.col("_rn") / block_rows)
     carry = (F.col("_rn") % block_rows) >= block_rows - (frame - 1)

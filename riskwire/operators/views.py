@@ -117,21 +117,21 @@ def risk_series(view: DataFrame) -> DataFrame:
     return by_date(view.select("country", "date", "risk_score"))
 
 
-def regression_metrics(df: DataFrame, actual: str, predicted: str) -> DataFrame:
-    """rows, MAE and R-squared in one aggregate.
+def regression_metrics(df: DataFrame, actual: str, predicted: str, by: tuple[str, ...] = ()) -> DataFrame:
+    """rows, MAE and R-squared in one aggregate, for each group of ``by`` if given.
 
     R-squared uses the population variance of the actual values; for a constant
     actual it is 1.0 when every prediction is exact and 0.0 otherwise. No rows:
     NULL metrics.
     """
     e = F.col(actual) - F.col(predicted)
-    agg = df.agg(F.count(F.lit(1)).alias("rows"), F.avg(F.abs(e)).alias("mae"),
+    agg = df.groupBy(*by).agg(F.count(F.lit(1)).alias("rows"), F.avg(F.abs(e)).alias("mae"),
                  F.avg(e * e).alias("_mse"), F.var_pop(actual).alias("_var"),
                  F.max(F.abs(e)).alias("_maxerr"))
     r2 = (F.when(F.col("rows") == 0, F.lit(None).cast("double"))
           .when(F.col("_var") == 0, F.when(F.col("_maxerr") == 0, 1.0).otherwise(0.0))
           .otherwise(1 - F.col("_mse") / F.col("_var")))
-    return agg.select(F.col("rows").cast("bigint").alias("rows"),
+    return agg.select(*by, F.col("rows").cast("bigint").alias("rows"),
                       F.col("mae").alias("mae"), r2.alias("r2"))
 
 

@@ -7,6 +7,9 @@ depth is 10 (MLlib caps depth at 30; the daily grain has a few hundred rows).
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +18,7 @@ from riskwire.operators import features as feat
 from riskwire.plans import news_jobs
 from riskwire.session import new_work_dir, shared_root
 from riskwire.sources import exports, runs
+from riskwire.sources.tables import if_written
 
 FEATURES = forest.FEATURES
 FOREST_PARAMS = dict(num_trees=100, max_depth=10, max_bins=32, seed=42)
@@ -70,10 +74,9 @@ def predict_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
 def forest_leaves(spark: SparkSession, model_path: str) -> DataFrame:
     """The leaf table of a saved pipeline's forest, written beside the model once."""
     path = f"{model_path}/leaves"
-    try:
-        return spark.read.schema(explain.LEAF_SCHEMA).parquet(path).select(*explain.LEAF_SCHEMA.fieldNames())
-    except Exception:
-        pass
+    known = if_written(lambda: spark.read.schema(explain.LEAF_SCHEMA).parquet(path))
+    if known is not None:
+        return known
     stage = [p for p in _stage_paths(spark, model_path) if "RandomForest" in p][0]
     explain.leaf_table(spark, stage, len(FEATURES)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -123,15 +126,70 @@ def explain_rows(spark: SparkSession, tables_dir: str, dates=None, max_display:
     return explain.explain_rows(_contributions(spark, tables_dir), "date", dates, max_display)
 
 
-def train_country_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The forest at the (date, country) grain; every country-day with its prediction."""
+def country_training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete rows of the labelled features per date and country."""
     country = feat.country_features_from(news_jobs.daily_country_sentiment(spark, tables_dir),
                                          news_jobs.read_macro(spark, tables_dir))
-    rows = feat.complete_rows(country, columns=(*FEATURES, "risk_score")).cache()
+    return feat.complete_rows(country, columns=(*FEATURES, "risk_score"))
+
+
+def train_country_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The forest at the (date, country) grain; every country-day with its prediction."""
+    rows = country_training_rows(spark, tables_dir).cache()
     model, _ = fit_and_save(spark, rows, "country-risk-forest")
     return forest.predict(model, rows).select("date", "country", "risk_score", "predicted_risk")
 
 
+BACKTEST_SCHEMA = "date date, country string, risk_score double, baseline_risk double, predicted_risk double"
+
+
+def backtest(rows: DataFrame, parallelism: int = 4) -> DataFrame:
+    """Predictions for each month of ``rows`` by a forest that has seen only earlier months.
+
+    ``rows`` are labelled training rows per date and country. baseline_risk is the mean
+    label of the earlier months. The first month has nothing to learn from and is left out.
+    Up to ``parallelism`` forests are fitted at a time.
+    """
+    spark = rows.sparkSession
+    path, out = new_work_dir(spark, "backtest-rows"), new_work_dir(spark, "backtest")
+    rows.write.parquet(path)
+    rows = spark.read.schema(rows.schema).parquet(path)
+    month = F.trunc("date", "month")
+    months = [r[0] for r in rows.select(month).distinct().sort(month).collect()][1:]
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def predict(start: date) -> None:
+        # The same rows in the same tasks and order, whatever later months hold: so sampling gives the same forest.
+        past = rows.where(F.col("date") < F.lit(start)).repartition(tasks, "date", "country").sortWithinPartitions("date", "country")
+        mean = past.agg(F.avg("risk_score")).first()[0]
+        model = forest.train(past, **FOREST_PARAMS)
+        (forest.predict(model, rows.where(month == F.lit(start)))
+         .select("date", "country", "risk_score", F.lit(mean).alias("baseline_risk"), "predicted_risk")
+         .write.parquet(f"{out}/month={start:%Y-%m}"))
+
+    with ThreadPoolExecutor(parallelism) as pool:
+        list(pool.map(predict, months))
+    if not months:
+        return spark.createDataFrame([], BACKTEST_SCHEMA)
+    return spark.read.schema(BACKTEST_SCHEMA).parquet(*(f"{out}/month={m:%Y-%m}" for m in months))
+
+
+def backtest_errors(tested: DataFrame) -> DataFrame:
+    """Per month: rows, and MAE and R² of the model and of the baseline."""
+    monthly = tested.withColumn("month", F.trunc("date", "month"))
+    base = views.regression_metrics(monthly, "risk_score", "baseline_risk", by=("month",))
+    return views.regression_metrics(monthly, "risk_score", "predicted_risk", by=("month",)).join(
+        base.select("month", F.col("mae").alias("baseline_mae"), F.col("r2").alias("baseline_r2")), "month")
+
+
+def backtest_risk_model(spark: SparkSession, tables_dir: str, report: str | None = None) -> DataFrame:
+    """The country-level model tested on months it hasn't seen; writes the errors per
+    month to ``report`` (a new folder by default)."""
+    tested = backtest(country_training_rows(spark, tables_dir))
+    backtest_errors(tested).write.parquet(report or new_work_dir(spark, "backtest-errors"))
+    return tested
+
+
 def prediction_sample_roundtrip(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """The first ``n`` (actual, predicted) pairs by date, written as JSON records and
     read back with nested fields flattened to dotted names."""

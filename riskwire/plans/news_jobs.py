@@ -197,6 +197,16 @@ def run_ingestion_cycle(spark: SparkSession, tables_dir: str, landed: str | None
     return feat.risk_score(features)
 
 
+def article_archive(spark: SparkSession, tables_dir: str, archive: str | None = None) -> DataFrame:
+    """Every distinct article of all polls once, written to ``archive`` (a new folder by
+    default) with a folder for each publication date."""
+    path = archive or new_work_dir(spark, "article-archive")
+    articles = news.distinct_articles(_articles(spark, tables_dir))
+    # Rebalancing gives a date few files, and a very common date more than one task.
+    articles.hint("rebalance", "date").write.partitionBy("date").parquet(path)
+    return spark.read.schema(articles.schema).parquet(path).select(*articles.columns)
+
+
 def daily_feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per date and feature: its value, the change from the day before and the revision
     between the first and the last macro release."""
@@ -284,6 +294,10 @@ macro AS (
                            AND try_cast(date AS DATE) IS NOT NULL)
   WHERE rn = 1)"""
 
+ARTICLE_ARCHIVE_SQL = f"""WITH {BATCH_ARTICLES_CTE}
+SELECT title, description, content, source, url, publishedAt, country, {PUBLISHED_DATE_EXPR} AS date,
+       count(DISTINCT batch_timestamp) AS polls, min(batch_timestamp) AS first_seen, max(batch_timestamp) AS last_seen
+FROM batch_articles GROUP BY ALL"""
 READ_NEWS_BATCHES_SQL = f"WITH {BATCH_ARTICLES_CTE} SELECT * FROM batch_articles"
 ARTICLE_TEXT_SQL = (f"WITH {BATCH_ARTICLES_CTE} SELECT file_name, batch_timestamp, position, "
                     f"{ARTICLE_TEXT_EXPR} AS text FROM batch_articles")

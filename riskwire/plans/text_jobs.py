@@ -54,15 +54,13 @@ def classifier_sentiment(responses: DataFrame, model_factory: Callable[[], Calla
     score takes the ``secondary`` result (keys plus ``sentiment``), else the neutral
     default; so does an article whose cleaned text is blank.
     """
-    cleaned = cleaned_texts(responses).cache()
-    blank = strip_ws(F.col("cleaned")) == ""
-    pieces = chunking.chunk_text(cleaned.where(~blank), "cleaned", KEYS, tokenizer=tokenizer)
+    cleaned = cleaned_texts(responses).withColumn("blank", strip_ws(F.col("cleaned")) == "")
+    keys = [*KEYS, "blank"]
+    pieces = chunking.chunk_text(cleaned, "cleaned", keys, tokenizer=tokenizer)
     classified = clf.classify_chunks(pieces, model_factory, model_key)
-    labelled = clf.label_sentiment(clf.pool_chunk_scores(classified, KEYS), KEYS)
-    primary = clf.sentiment_struct(labelled, KEYS)
-    scored = clf.with_fallback(primary, secondary, KEYS)
-    blanks = cleaned.where(blank).select(*KEYS, clf.neutral_default().alias("sentiment"))
-    return scored.unionByName(blanks)
+    labelled = clf.label_sentiment(clf.pool_chunk_scores(classified, keys), keys)
+    scored = clf.with_fallback(clf.sentiment_struct(labelled, keys), secondary, KEYS)
+    return scored.select(*KEYS, F.when(F.col("blank"), clf.neutral_default()).otherwise(F.col("sentiment")).alias("sentiment"))
 
 
 # ---- reference SQL (DuckDB); view: headline_responses --------------------------------

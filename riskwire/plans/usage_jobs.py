@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskwire.functions.text import WS_CLASS, echo_summary, summarize, word_count
-from riskwire.operators import usage
+from riskwire.operators import attribution, usage
 from riskwire.operators.logs import max_id, normalize_feedback, summarize_requests
 from riskwire.session import new_work_dir, read_table
 from riskwire.sources.logs import append_parquet
@@ -103,6 +103,16 @@ def session_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.avg(F.col("success").cast("double")).alias("success_rate"))
 
 
+def attribute_feedback(spark: SparkSession, tables_dir: str, report: str | None = None) -> DataFrame:
+    """Each rating with the request it judges; writes a comparison of the models to
+    ``report`` (a new folder by default)."""
+    out = new_work_dir(spark, "attributed-feedback")
+    attribution.attribute_feedback(_feedback(spark, tables_dir), _interactions(spark, tables_dir)).write.parquet(out)
+    attributed = spark.read.parquet(out)
+    attribution.ratings_by_model(attributed).write.parquet(report or new_work_dir(spark, "ratings-by-model"))
+    return attributed
+
+
 def summarize_and_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Summarise every logged request with its model and append the new log rows to
     a log table; returns the appended rows read back from the table."""
@@ -241,3 +251,11 @@ def usage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     inter.unpersist()
     fb.unpersist()
     return spark.createDataFrame(manifest, "report string, path string, rows bigint")
+ATTRIBUTE_FEEDBACK_SQL = """
+WITH rated AS (SELECT row_number() OVER () AS n, * FROM feedback),
+judged AS (
+  SELECT r.n, i.id AS request_id, i.model_name, i.latency_ms,
+         row_number() OVER (PARTITION BY r.n ORDER BY i."timestamp" DESC, i.id DESC) AS place
+  FROM rated r JOIN interactions i ON i.session_id = r.session_id AND i.feature = r.feature AND i."timestamp" <= r."timestamp")
+SELECT r.id, j.request_id, j.model_name, j.latency_ms, r.usability_rating, r.accuracy_rating, r.would_recommend
+FROM rated r LEFT JOIN judged j ON j.n = r.n AND j.place = 1"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskwire import schemas
+from riskwire.functions.dates import published_date
 from riskwire.operators.keywords import DEFAULT_KEYWORDS, keyword_match
 
 BATCH_CONTEXT = ("file_name", "batch_timestamp", "position")
@@ -24,6 +25,20 @@ def explode_batches(batches: DataFrame) -> DataFrame:
             .select(*BATCH_CONTEXT, *[F.col(f"a.{f}").alias(f) for f in schemas.ARTICLE_FIELDS]))
 
 
+def distinct_articles(articles: DataFrame) -> DataFrame:
+    """Each distinct article once, with its date, the number of polls it occurs in and the first and last of them.
+
+    Articles are the same when all fields are. They are grouped by a digest of the fields,
+    so that long texts are neither sorted nor compared.
+    """
+    article = F.struct(*schemas.ARTICLE_FIELDS)
+    return (articles.select(F.sha2(F.to_json(article), 256).alias("digest"), article.alias("article"), "batch_timestamp")
+            .groupBy("digest").agg(
+                F.any_value("article").alias("article"), F.count_distinct("batch_timestamp").alias("polls"),
+                F.min("batch_timestamp").alias("first_seen"), F.max("batch_timestamp").alias("last_seen"))
+            .select("article.*", published_date("article.publishedAt").alias("date"), "polls", "first_seen", "last_seen"))
+
+
 def read_batch_files(spark: SparkSession, path: str, pattern: str = "{news_,part-}*.json",
                      multi_line: bool = True) -> DataFrame:
     """Scan landed batch files with the declared batch schema (no inference).

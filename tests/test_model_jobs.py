@@ -1,5 +1,8 @@
 """Laws of the model jobs on the sf0.01 tables."""
 
+import datetime
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -70,9 +73,29 @@ def test_country_model_laws(spark, sf001):
     assert regression_metrics(out, "risk_score", "predicted_risk").first().r2 >= 0.8
 
 
+def test_backtest_learns_from_earlier_months_only(spark):
+    rnd = random.Random(6)
+    days = [datetime.date(2024, m, d) for m in (1, 2, 4) for d in range(1, 29)]
+    rows = [(d, c, *(rnd.gauss(0, 1) for _ in range(4)), rnd.gauss(0, 1)) for d in days for c in ("us", "gb")]
+    table = spark.createDataFrame(rows, "date date, country string, sentiment_score double, gdp double, unemployment double, cpi double, risk_score double")
+
+    def tested(df):
+        return {(r.date, r.country): r for r in mj.backtest(df).collect()}
+
+    got = tested(table)
+    assert sorted(got) == sorted((d, c) for d in days for c in ("us", "gb") if d.month > 1)
+    for (day, _), r in got.items():
+        past = [x[-1] for x in rows if x[0] < day.replace(day=1)]
+        assert r.baseline_risk == pytest.approx(sum(past) / len(past)) and min(past) <= r.predicted_risk <= max(past)
+    # April's rows say nothing about February's predictions.
+    without = tested(table.where("date < '2024-04-01'"))
+    assert without == {k: r for k, r in got.items() if k[0].month == 2}
+    errors = mj.backtest_errors(mj.backtest(table)).collect()
+    assert [e.rows for e in errors] == [56, 56] and all(e.mae > 0 and e.baseline_mae > 0 for e in errors)
+    assert mj.backtest(table.limit(0)).count() == 0
+
+
 def test_shap_summary_exact_parts(spark):
-    import random
-    from riskwire.operators import explain
     rnd = random.Random(5)
     rows = [(i, f, None if i % 17 == 0 else rnd.gauss(0, 1), rnd.gauss(0, 1)) for i in range(500) for f in ("a", "b")]
     df = spark.createDataFrame(rows, "date int, feature string, value double, phi double")

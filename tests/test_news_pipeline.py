@@ -24,6 +24,7 @@ CASES = [
     (nj.filter_keywords, nj.FILTER_KEYWORDS_SQL),
     (nj.normalize_articles, nj.NORMALIZE_ARTICLES_SQL),
     (nj.article_sentiment, nj.ARTICLE_SENTIMENT_SQL),
+    (nj.article_archive, nj.ARTICLE_ARCHIVE_SQL),
     (nj.ingest_headlines, nj.INGEST_HEADLINES_SQL),
     (nj.write_news_batches, nj.WRITE_NEWS_BATCHES_SQL),
 ]
@@ -34,3 +35,10 @@ CASES = [
 def test_matches_reference_sql(spark, data_root, folder, job, sql):
     d = f"{data_root}/{folder}"
     assert_same(job(spark, d), duck(d), sql)
+
+
+def test_one_date_of_the_archive_is_read_alone(spark, sf001, tmp_path):
+    archive = nj.article_archive(spark, sf001, str(tmp_path / "archive"))
+    day = archive.where("date is not null").first().date
+    alone = spark.read.parquet(str(tmp_path / "archive" / f"date={day}"))
+    assert alone.count() == archive.where(archive.date == day).count() > 0
