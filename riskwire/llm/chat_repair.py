@@ -4,7 +4,9 @@ A legal conversation may begin with a system turn; then user and assistant take
 the assistant has the last word. Each given turn can join the one before it, change its
 role, or have an empty turn put before it. Dynamic programming over the automaton of
 legal turns finds the cheapest repair. A block of turns is summed up by the costs from
-each state to each other, so a conversation of any length is worked on by many tasks.
+each state to each other, and so is a long stretch of blocks. The states between stretches
+are chosen first, then those between their blocks, then the turns within each block, so a
+conversation of any length is worked on by many tasks.
 """
 
 from __future__ import annotations
@@ -23,7 +25,10 @@ ROLES = ["system", "user", "assistant"]
 STATES = ["start", *ROLES]
 NEXT = {"start": ["system", "user"], "system": ["user"], "user": ["assistant"], "assistant": ["user"]}
 MERGE, INSERT, RELABEL, NAME = 1.0, 2.0, 3.0, 0.5  # NAME: giving a role to a turn without a known one
+# Turns of a block, and blocks of a stretch: no task holds more of one conversation than these,
+# or than the costs of its stretches, a million turns each.
 BLOCK = 256
+STRETCH = 4096
 TURN = "array<struct<at: long, role: string, text: string>>"
 
 
@@ -69,14 +74,22 @@ def block_costs(roles: list[str | None]) -> np.ndarray:
     return total
 
 
-def boundaries(blocks: list[np.ndarray]) -> list[int]:
-    """The states between blocks on the cheapest way from the start to a legal end."""
-    best, came = np.where(np.arange(len(STATES)) == 0, 0.0, np.inf), []
+def joined_costs(blocks: list[np.ndarray]) -> np.ndarray:
+    """Least cost from each state before the blocks to each state after them."""
+    total = blocks[0]
+    for costs in blocks[1:]:
+        total = (total[:, :, None] + costs[None]).min(1)
+    return total
+
+
+def boundaries(blocks: list[np.ndarray], start: int = 0, end: int | None = None) -> list[int]:
+    """The states between blocks on the cheapest way from ``start`` to ``end``, by default to a legal end."""
+    best, came = np.where(np.arange(len(STATES)) == start, 0.0, np.inf), []
     for costs in blocks:
         ways = best[:, None] + costs
         came.append(ways.argmin(0))
         best = ways.min(0)
-    states = [int((best + END).argmin())]
+    states = [int((best + END).argmin()) if end is None else end]
     for step in reversed(came):
         states.append(int(step[states[-1]]))
     return states[::-1]
@@ -123,13 +136,18 @@ def render(turns: list[tuple[str, str, str]], first: bool, closing: bool) -> str
     return "".join(out) + "<|im_end|>\n" * closing
 
 
+def matrix(costs: list[float]) -> np.ndarray:
+    """Costs from each state to each, as they are stored in a list."""
+    return np.array(costs).reshape(len(STATES), -1)
+
+
 def format_chats(turns: DataFrame) -> DataFrame:
     """Repaired and rendered conversations of a table (conv_id, turn, role, text).
 
     Turns are taken by their number, equal ones by role and text; repeated rows are turns of
     their own. Returns conv_id, part, n_turns, n_inserted, n_merged, n_relabelled, cost and
     rendered. Nearly all conversations have one part. A very long one has several, whose
-    texts in the order of part make up the whole. Unknown and null roles get the role that
+    texts in the order of part make up the whole; the numbers may have gaps. Unknown and null roles get the role that
     fits, null texts are empty, and turns with a null conv_id form one conversation.
     """
     key = ["conv_id", "turn"]
@@ -143,16 +161,29 @@ def format_chats(turns: DataFrame) -> DataFrame:
 
     blocks = written(blocks.select("conv_id", F.col("turns")[0]["at"].alias("first"), "turns", costs(F.col("turns.role")).alias("costs")), "chat-blocks")
 
-    @F.arrow_udf("array<struct<first: long, part: int, start: int, end: int, closing: boolean>>")
-    def solve(lists: pa.Array) -> pa.Array:
-        out = []
-        for own in lists.to_pylist():
-            states = boundaries([np.array(b["costs"]).reshape(len(STATES), -1) for b in own])
-            out.append([{"first": b["first"], "part": i, "start": states[i], "end": states[i + 1], "closing": i == len(own) - 1} for i, b in enumerate(own)])
-        return pa.array(out, pa.list_(pa.struct([("first", pa.int64()), ("part", pa.int32()), ("start", pa.int32()), ("end", pa.int32()), ("closing", pa.bool_())])))
+    @F.arrow_udf("array<double>")
+    def join_up(lists: pa.Array) -> pa.Array:
+        return pa.array([joined_costs(list(map(matrix, own))).ravel() for own in lists.to_pylist()], pa.list_(pa.float64()))
 
-    ways = (blocks.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("first", "costs"))).alias("own"))
-            .select(F.explode(solve("own")).alias("way")).select("way.*"))
+    @F.arrow_udf("array<struct<start: int, end: int>>")
+    def ways(lists: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+        out = []
+        for own, start, end in zip(lists.to_pylist(), starts.to_pylist(), ends.to_pylist(), strict=True):
+            states = boundaries(list(map(matrix, own)), start, end)
+            out.append([{"start": a, "end": b} for a, b in zip(states, states[1:], strict=False)])
+        return pa.array(out, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))
+
+    # A row's first turn names it in all tables, since turns are numbered across conversations.
+    stretches = (blocks.groupBy("conv_id", F.expr(f"first div {BLOCK * STRETCH}").alias("stretch"))
+                 .agg(F.sort_array(F.collect_list(F.struct("first", "costs"))).alias("own"))
+                 .select("conv_id", F.col("own")[0]["first"].alias("first"), "own", join_up("own.costs").alias("costs")))
+    outer = (stretches.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("first", "costs"))).alias("all"))
+             .select("all", ways("all.costs", F.lit(0), F.lit(None).cast("int")).alias("ways"))
+             .select(F.size("all").alias("stretches"), F.posexplode(F.arrays_zip(F.col("all.first").alias("first"), "ways")).alias("at", "way"))
+             .select(F.col("way.first").alias("first"), "way.ways.*", (F.col("at") == F.col("stretches") - 1).alias("last"), (F.col("at") * STRETCH).alias("before")))
+    inner = (stretches.select("first", "own").join(outer, "first")
+             .select("last", "before", F.size("own").alias("n"), F.posexplode(F.arrays_zip(F.col("own.first").alias("first"), ways("own.costs", "start", "end").alias("ways"))).alias("at", "way"))
+             .select(F.col("way.first").alias("first"), "way.ways.*", (F.col("before") + F.col("at")).alias("part"), (F.col("last") & (F.col("at") == F.col("n") - 1)).alias("closing")))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -165,5 +196,5 @@ def format_chats(turns: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pylist(rows, pa.schema([
                 ("conv_id", pa.int64()), ("part", pa.int32()), *((c, pa.int64()) for c in ("n_turns", "n_inserted", "n_merged", "n_relabelled")), ("cost", pa.float64()), ("rendered", pa.string())]))
 
-    return blocks.select("conv_id", "first", "turns").join(ways, "first").mapInArrow(
+    return blocks.select("conv_id", "first", "turns").join(inner, "first").mapInArrow(
         write, "conv_id long, part int, n_turns long, n_inserted long, n_merged long, n_relabelled long, cost double, rendered string")

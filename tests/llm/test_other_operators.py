@@ -43,6 +43,8 @@ def test_long_conversations_are_repaired_in_parts(spark, monkeypatch):
     at_once = whole()
     monkeypatch.setattr(chat_repair, "BLOCK", 4)
     assert whole() == at_once
+    monkeypatch.setattr(chat_repair, "STRETCH", 3)
+    assert whole() == at_once
     for text, _ in at_once.values():
         assert legal(re.findall(r"<\|im_start\|>(\w+)", text)) and text.count("<|im_start|>") == text.count("<|im_end|>")
     assert chat_repair.format_chats(table.limit(0)).count() == 0
