@@ -1,7 +1,9 @@
 """Toxicity of documents: logistic regression on hashed word n-grams, trained by FTRL-proximal.
 
 Features are words, pairs of neighbouring words and pairs with one word between them,
-hashed into a fixed number of buckets. FTRL-proximal gives each bucket its own learning
+hashed into a fixed number of buckets. The beginnings of long words count as well: compounds
+and inflected forms share them, so a form that no label shows is still known by its stem.
+FTRL-proximal gives each bucket its own learning
 rate and leaves most weights at exactly zero, so the model is a short list of buckets
 that is sent to every task.
 """
@@ -21,6 +23,8 @@ from riskwire.llm.words import ALPHANUMERIC, grams, hash_spans, joined, lower_as
 BUCKETS = 1 << 22
 # Labelled documents that the model is fitted on at most, chosen by a hash of their ids.
 MAX_LABELLED = 20_000
+# Lengths in bytes of the word beginnings.
+BEGINNINGS = (4, 5, 6, 7, 8)
 
 
 class Model(NamedTuple):
@@ -32,7 +36,7 @@ class Model(NamedTuple):
 
 
 def features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets of all n-grams and skip-grams, and the text each belongs to."""
+    """Buckets of all n-grams, skip-grams and word beginnings, and the text each belongs to."""
     data, offsets = joined(texts)
     data = lower_ascii(data)
     starts, ends = runs(ALPHANUMERIC[data])
@@ -44,10 +48,14 @@ def features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         whole = owner[:len(pairs)] == owner[len(owner) - len(pairs):]
         found.append(pairs[whole])
         owners.append(owner[:len(pairs)][whole])
+    for size in BEGINNINGS:
+        longer = ends - starts > size
+        found.append(hash_spans(data, starts[longer], starts[longer] + size) + np.uint64(size))
+        owners.append(owner[longer])
     return (np.concatenate(found) % np.uint64(BUCKETS)).astype(np.int64), np.concatenate(owners)
 
 
-def fit(examples: list[tuple[np.ndarray, int]], alpha: float = 2.0, beta: float = 1.0, l1: float = 12.0, l2: float = 1.0, passes: int = 3) -> Model:
+def fit(examples: list[tuple[np.ndarray, int]], alpha: float = 2.0, beta: float = 1.0, l1: float = 8.0, l2: float = 1.0, passes: int = 3) -> Model:
     """FTRL-proximal over (distinct buckets of a text, label 0 or 1), in the given order."""
     z, n = np.zeros(BUCKETS + 1), np.zeros(BUCKETS + 1)
     share = np.mean([y for _, y in examples]) if examples else 0.0

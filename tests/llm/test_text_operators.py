@@ -71,6 +71,17 @@ def test_toxic_words_are_learned_and_clean_texts_left_alone(spark):
     assert [round(r[0], 6) for r in table.limit(2).select(toxicity.scorer(nothing)(F.col("text").cast("binary"))).collect()] == [0.5, 0.5]
 
 
+def test_unseen_forms_of_a_toxic_word_are_known_by_their_stem(spark):
+    rnd = np.random.default_rng(2)
+    vocabulary = [f"w{i}" for i in range(300)]
+    # Made-up compounds: no form occurs twice, all toxic ones begin alike.
+    rows = [(i, " ".join([*rnd.choice(vocabulary, 40), f"{'grumbl' if i % 4 == 0 else f'{i * 7919:07d}'}x{i}"]), int(i % 4 == 0)) for i in range(800)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train_on_labels(table.drop("toxic"), table.drop("text"))
+    scored = table.where(toxicity.held_out(F.col("doc_id"))).select("toxic", toxicity.scorer(model)(F.col("text").cast("binary")).alias("s")).collect()
+    assert len(scored) > 100 and all((r.s >= 0.5) == bool(r.toxic) for r in scored)
+
+
 def test_rates_meet_the_targets_and_keep_every_document(spark):
     # Made-up languages: each has its own words, one document mixes both.
     rows = [(i, " ".join(f"{'ab'[i % 10 == 0]}{(i + k) % 50}" for k in range(40)), "ab"[i % 10 == 0]) for i in range(400)] + [(900, "a1 b1 " * 20, None), (901, None, None)]
