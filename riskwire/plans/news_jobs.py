@@ -98,11 +98,6 @@ def build_features_into(spark: SparkSession, table: SnapshotTable, batches: Data
     return upsert_into(table, feat.daily_features(scored, feat.read_macro(macro_daily)))
 
 
-def build_features_from_scores(table: SnapshotTable, scored: DataFrame, macro_daily: DataFrame) -> DataFrame:
-    """Upsert the daily features of already scored articles into ``table``."""
-    return upsert_into(table, feat.daily_features(scored, feat.read_macro(macro_daily)))
-
-
 def upsert_into(table: SnapshotTable, new: DataFrame) -> DataFrame:
     """Upsert ``new`` daily rows into ``table`` as a new snapshot; no rows: unchanged."""
     new = new.cache()
