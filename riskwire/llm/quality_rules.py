@@ -90,14 +90,19 @@ def text_counts(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.StructArray.from_arrays([pa.array(np.ascontiguousarray(c)) for c in table.T], NAMES)
 
 
-def rules(counts: Column) -> dict[str, Column]:
-    """Whether a document with these counts fails each rule."""
+def base_rules(counts: Column) -> dict[str, Column]:
+    """Whether a document with these counts fails each of the rules behind ``base_failed``."""
     return {
         "too_short": counts.n_words < 10,
         "repetitive": 100 * counts.n_repeat_words > 20 * counts.n_words,
     }
 
 
+def rules(counts: Column) -> dict[str, Column]:
+    """Whether a document with these counts fails each rule that it and its host are judged by."""
+    return base_rules(counts) | {"symbols": 10 * counts.n_symbols > counts.n_words}
+
+
 def host_verdicts(judged: DataFrame, max_rate: float) -> DataFrame:
     """(host, n_docs, n_failed, failure_rate, rejected) of a table (host, failed).
 
@@ -124,26 +129,26 @@ def judge(docs: DataFrame, host: str = "source", max_rate: float = 0.5) -> DataF
     """The documents with the columns counts, base_failed, host_rejected and kept.
 
     ``host`` names the column with a document's host or domain; documents without one
-    (null) are judged together. A document is kept if it passes its own rules and its
-    host isn't rejected. Texts are counted twice, for the hosts and for the documents,
+    (null) are judged together. A document is kept if it passes all rules and its host
+    isn't rejected; ``base_failed`` tells of the base rules alone. Texts are counted twice, for the hosts and for the documents,
     which costs less than moving them. Columns of ``docs`` keep their names, also those
     that clash with the new ones, which then take their place.
     """
     counts = text_counts(F.col("text").cast("binary"))
 
-    def failed(c: Column) -> Column:
+    def failed(found: dict[str, Column]) -> Column:
         out = F.lit(False)
-        for rule in rules(c).values():
+        for rule in found.values():
             out = out | rule
         return out
 
     first = docs.select(F.col(host).cast("string").alias("host"), counts.alias("counts"))
-    verdicts = host_verdicts(first.select("host", failed(F.col("counts")).alias("failed")), max_rate)
+    verdicts = host_verdicts(first.select("host", failed(rules(F.col("counts"))).alias("failed")), max_rate)
     bad = checkpointed(verdicts.where("rejected").select("host", "rejected"))
     if bad.count() <= MAX_BROADCAST:  # else the documents are shuffled by host
         bad = F.broadcast(bad)
-    out = docs.withColumn("counts", counts).withColumn("base_failed", failed(F.col("counts")))
+    out = docs.withColumn("counts", counts).withColumn("base_failed", failed(base_rules(F.col("counts"))))
     rejected = F.coalesce(bad["rejected"], F.lit(False))
     own = [out[c] for c in out.columns if c not in ("host_rejected", "kept")]
     return out.join(bad, out[host].cast("string").eqNullSafe(bad["host"]), "left").select(
-        *own, rejected.alias("host_rejected"), (~out["base_failed"] & ~rejected).alias("kept"))
+        *own, rejected.alias("host_rejected"), (~failed(rules(out["counts"])) & ~rejected).alias("kept"))

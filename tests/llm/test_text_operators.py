@@ -40,6 +40,17 @@ def test_a_poor_host_is_rejected_with_its_good_documents(spark, docs):
     assert quality_rules.judge(table.limit(0)).count() == 0
 
 
+def test_texts_full_of_symbols_go_and_count_against_their_host(spark):
+    # Made-up junk: a symbol after every word.
+    good = " ".join(f"word{i}" for i in range(30))
+    junk = [good.replace(" ", f" {s} ") for s in ("$$$", "###", "|")]
+    rows = [("good", good + " #1 & more")] * 60 + [("good", j) for j in junk] + [("junk", j) for j in junk * 20] + [("junk", good)]
+    judged = quality_rules.judge(spark.createDataFrame(rows, "source string, text string"))
+    found = {(r.source, r.text in junk): r for r in judged.groupBy("source", "text").agg(F.max("kept").alias("kept"), F.max("base_failed").alias("base")).collect()}
+    assert {k: r.kept for k, r in found.items()} == {("good", False): True, ("good", True): False, ("junk", True): False, ("junk", False): False}
+    assert not any(r.base for r in found.values())
+
+
 def test_phrases_stand_where_a_plain_search_finds_them(docs):
     found = {r.doc_id: r for r in license_scan.scan(docs(TEXTS)).collect()}
     for i, text in enumerate(TEXTS):
