@@ -63,7 +63,7 @@ def host_edges(pages: DataFrame) -> DataFrame:
 def spread(edges: DataFrame, seeds: DataFrame, rounds: int, damping: float = 0.85) -> DataFrame:
     """Personalised PageRank from ``seeds`` (kind, host, seed) along ``edges`` (kind, source, target, weight).
 
-    Each kind has a graph and seeds of its own, whose sum is one. Returns (kind, host, mass).
+    Each kind has a graph and seeds of its own. Returns (kind, host, mass).
     """
     out = edges.groupBy("kind", "source").agg(F.sum("weight").alias("total"))
     steps = checkpointed(edges.join(out, ["kind", "source"]).select("kind", F.col("source").alias("host"), "target", (F.col("weight") / F.col("total")).alias("share")))
@@ -80,8 +80,9 @@ def spread(edges: DataFrame, seeds: DataFrame, rounds: int, damping: float = 0.8
 def judge(pages: DataFrame, rules: DataFrame | None = None, rounds: int = 8, tolerance: float = 1.0) -> DataFrame:
     """Judge every page's url: page_id, host, path, rule (null without one), verdict, trust and distrust.
 
-    The seeds are the hosts' pages that the rules allow or block, as shares of all such
-    pages. A page without a rule is blocked if its host's distrust is more than
+    The seeds are the hosts' pages that the rules allow or block, both as shares of all
+    pages with a rule: a page weighs the same on either side, however many there are of
+    its kind elsewhere. A page without a rule is blocked if its host's distrust is more than
     ``tolerance`` times its trust. Urls that are null or without ``://`` have an empty host
     and path, fit no rule and are allowed, as nothing speaks against them.
     """
@@ -90,12 +91,12 @@ def judge(pages: DataFrame, rules: DataFrame | None = None, rounds: int = 8, tol
         pages.select(F.monotonically_increasing_id().alias("row"), "page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path")), rules))
     edges = checkpointed(host_edges(pages.select(host_of(F.col("url")).alias("host"), "html")))
     seeds = (urls.where("rule is not null and host != ''").groupBy("rule_verdict", "host").agg(F.count("*").alias("n")))
-    totals = seeds.groupBy("rule_verdict").agg(F.sum("n").alias("total"))
-    seeds = seeds.join(totals, "rule_verdict").select(F.when(F.col("rule_verdict") == "allow", "trust").otherwise("distrust").alias("kind"), "host", (F.col("n") / F.col("total")).alias("seed"))
+    seeds = seeds.crossJoin(F.broadcast(seeds.agg(F.sum("n").alias("total")))).select(F.when(F.col("rule_verdict") == "allow", "trust").otherwise("distrust").alias("kind"), "host", (F.col("n") / F.col("total")).alias("seed"))
     ways = edges.select(F.lit("trust").alias("kind"), "source", "target", "weight").union(
         edges.select(F.lit("distrust"), "target", "source", "weight"))
     marks = spread(ways, checkpointed(seeds), rounds).groupBy("host").agg(
         *(F.sum(F.when(F.col("kind") == k, F.col("mass")).otherwise(0.0)).alias(k) for k in ("trust", "distrust")))
     judged = urls.join(marks, "host", "left").fillna(0.0, ["trust", "distrust"])
-    own = F.when(F.col("distrust") > tolerance * F.col("trust"), "block").otherwise("allow")
+    # Hosts with as many allowed as blocked pages are common; rounding must not decide on them.
+    own = F.when(F.col("distrust") > tolerance * F.col("trust") * (1 + 1e-9), "block").otherwise("allow")
     return judged.select("page_id", "host", "path", "rule", F.coalesce("rule_verdict", own).alias("verdict"), "trust", "distrust")

@@ -87,6 +87,15 @@ def test_urls_follow_the_longest_rule_and_then_their_host(spark):
     assert url_trust.judge(pages.limit(0)).count() == 0
 
 
+def test_unrelated_hosts_leave_a_verdict_alone(spark):
+    urls = ["http://shop.com/fr/1", "http://shop.com/fr/2", "http://shop.com/de/1", "http://shop.com/en/1",
+            "http://poor.com/fr/1", "http://poor.com/de/1", "http://poor.com/de/2", "http://poor.com/en/1"]
+    for others in ([f"http://h{i}.org/" for i in range(200)], [f"http://h{i}.com/de/" for i in range(200)]):
+        pages = spark.createDataFrame([(i, u, None) for i, u in enumerate(urls + others)], "page_id long, url string, html string")
+        found = {r.page_id: r.verdict for r in url_trust.judge(pages).where("page_id < 8").collect()}
+        assert (found[3], found[7]) == ("allow", "block")
+
+
 def test_token_files_are_counted_across_blocks(spark, tmp_path):
     rnd = np.random.default_rng(4)
     want = {}
