@@ -1,7 +1,8 @@
 """From raw documents to a tokenised training corpus: filter, deduplicate, mix and encode.
 
 Each stage takes (spark, docs, tables_dir) and returns a DataFrame; ``run`` writes each
-result to the shared folder and hands it to the next stage.
+result to the shared folder and hands it to the next stage. The first stage gives each row
+a key, as a doc_id may be null or repeated; it goes when documents are copied.
 """
 
 from __future__ import annotations
@@ -13,11 +14,18 @@ from riskwire.llm import byte_bpe, mixing, quality_rules, queries, simhash, toxi
 from riskwire.llm.stores import written
 from riskwire.session import read_table
 
+KEY = "row_key"
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """The documents with a stored key for each row; those that have one stay as they are."""
+    return docs if KEY in docs.columns else written(docs.withColumn(KEY, F.monotonically_increasing_id()), "keyed")
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the toxicity model rejects go."""
+    """Documents that the toxicity model rejects go; the others get their row's key."""
     model = toxicity.train_on_labels(docs, read_table(spark, tables_dir, "labels"))
-    return docs.where(toxicity.scorer(model)(F.col("text").cast("binary")) < 0.5)
+    return docs.where(toxicity.scorer(model)(F.col("text").cast("binary")) < 0.5).withColumn(KEY, F.monotonically_increasing_id())
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -26,18 +34,22 @@ def drop_poor(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of each group of near-duplicates, the document with the smallest doc_id stays."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=2)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Of each group of near-duplicates one row stays, that with the smallest doc_id; null counts as the largest."""
+    rows = keyed(docs)
+    groups = simhash.near_duplicates(rows.select(F.col(KEY).alias("doc_id"), "text"), shingle_words=3, max_bits=2)
+    named = groups.select(F.col("doc_id").alias(KEY), "component_id").join(rows.select(KEY, "doc_id"), KEY)
+    first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", KEY))
+    kept = named.groupBy("component_id").agg(first.alias("first")).select(F.col(f"first.{KEY}").alias(KEY))
+    return rows.join(kept, KEY, "left_semi").select(*rows.columns)
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents enter as often as the target weights ask for; every document enters once at least."""
-    labelled = queries.labelled_languages(docs, read_table(spark, tables_dir, "labels"))
-    rates = mixing.mix(docs, labelled, queries.LANGUAGE_WEIGHTS, floor=1.0)
-    more = rates.where("copies > 1").select(F.col("doc_id").alias("again"), F.explode(F.sequence(F.lit(2), F.col("copies"))).alias("copy"))
-    return docs.union(docs.join(more, docs["doc_id"] == more["again"]).select(*(docs[c] for c in docs.columns)))
+    rows = keyed(docs)
+    labelled = queries.labelled_languages(rows, read_table(spark, tables_dir, "labels"), KEY)
+    rates = mixing.mix(rows, labelled, queries.LANGUAGE_WEIGHTS, floor=1.0, key=KEY)
+    more = rates.where("copies > 1").select(F.col(KEY).alias("again"), F.explode(F.sequence(F.lit(2), F.col("copies"))).alias("copy"))
+    return rows.union(rows.join(more, rows[KEY] == more["again"]).select(*(rows[c] for c in rows.columns))).drop(KEY)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -39,24 +39,24 @@ def learn(labelled: DataFrame, domains: list[str]) -> DataFrame:
     return counts.select("bucket", F.array(*(F.log(F.col(f"n{i}") / float(totals[i] or 1) + 1e-5) for i in range(len(domains)))).alias("weights"))
 
 
-def memberships(docs: DataFrame, weights: DataFrame, domains: list[str], sharpness: float = 20.0) -> DataFrame:
-    """(row, doc_id, n_tokens, p): each document's words and its probabilities of the domains.
+def memberships(docs: DataFrame, weights: DataFrame, domains: list[str], sharpness: float = 20.0, key: str = "doc_id") -> DataFrame:
+    """(row, doc_id, key, n_tokens, p): each document's words and its probabilities of the domains.
 
     The evidence of all words is averaged and counts as that of ``sharpness`` words, so a
     long document can belong to several domains. Documents without words are spread evenly.
     """
     k = len(domains)
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").alias("doc_id"), F.col(key).alias("key"), F.coalesce("text", F.lit("")).alias("text"))
     # An empty word stands for the document itself, which so keeps its row.
-    words = rows.select("row", "doc_id", F.explode(F.split(F.concat(F.lit(" "), F.lower("text")), SPACE)).alias("word"))
-    words = words.select("row", "doc_id", F.when(F.col("word") != "", F.pmod(F.hash("word"), F.lit(BUCKETS))).alias("bucket"))
+    words = rows.select("row", "doc_id", "key", F.explode(F.split(F.concat(F.lit(" "), F.lower("text")), SPACE)).alias("word"))
+    words = words.select("row", "doc_id", "key", F.when(F.col("word") != "", F.pmod(F.hash("word"), F.lit(BUCKETS))).alias("bucket"))
     table = F.broadcast(weights.select(F.col("bucket").alias("b"), *(F.col("weights")[i].alias(f"w{i}") for i in range(k))))
-    sums = words.join(table, F.col("bucket") == F.col("b"), "left").groupBy("row", "doc_id").agg(
+    sums = words.join(table, F.col("bucket") == F.col("b"), "left").groupBy("row", "doc_id", "key").agg(
         F.count("bucket").alias("n_tokens"), *(F.coalesce(F.avg(f"w{i}"), F.lit(0.0)).alias(f"s{i}") for i in range(k)))
     best = F.greatest(*(F.col(f"s{i}") for i in range(k))) if k > 1 else F.col("s0")
     odds = [F.exp(sharpness * (F.col(f"s{i}") - best)) for i in range(k)]
     total = sum(odds[1:], odds[0])
-    return sums.select("row", "doc_id", "n_tokens", F.array(*(o / total for o in odds)).alias("p"))
+    return sums.select("row", "doc_id", "key", "n_tokens", F.array(*(o / total for o in odds)).alias("p"))
 
 
 def _dot(row: Column, factors: list[float]) -> Column:
@@ -119,22 +119,24 @@ def fit_rates(members: DataFrame, targets: list[float], floor: float, rounds: in
     return rate, miss
 
 
-def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], floor: float = 1.0) -> DataFrame:
+def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], floor: float = 1.0, key: str = "doc_id") -> DataFrame:
     """Rates at which documents enter a corpus with the target weights of domains.
 
-    ``labelled`` (doc_id, domain) names domains of some documents. Returns one row for each
-    row of ``docs``: doc_id, n_tokens, memberships (a map by domain), rate and copies, the
+    ``labelled`` (doc_id, domain) names domains of some documents. ``key`` is the column by
+    which rows are told apart where a doc_id may be null or repeated; ``labelled`` and the
+    result then have it too. Returns one row for each row of ``docs``: doc_id, n_tokens, memberships (a map by domain), rate and copies, the
     rate rounded up or down by a hash of the doc_id so that the mean is kept. With a floor
     of 1 no document is lost and scarce domains are repeated; with 0 common ones are thinned.
     """
     domains = sorted(targets)
     weight = [targets[d] / sum(targets.values()) for d in domains]
-    sample = (labelled.where(F.col("domain").isin(domains)).select(F.col("doc_id").alias("key"), "domain")
-              .orderBy(F.xxhash64("key"), "key").limit(MAX_LABELLED))
-    texts = docs.select(F.col("doc_id").alias("id"), "text").join(F.broadcast(sample), F.col("id") == F.col("key"))
+    sample = (labelled.where(F.col("domain").isin(domains)).select("doc_id", F.col(key).alias("key"), "domain")
+              .orderBy(F.xxhash64("doc_id"), "doc_id", "key").limit(MAX_LABELLED).select("key", "domain"))
+    texts = docs.select(F.col(key).alias("id"), "text").join(F.broadcast(sample), F.col("id") == F.col("key"))
     weights = written(learn(texts.select("text", "domain"), domains), "domain-weights")
-    members = written(memberships(docs, weights, domains), "memberships")
+    members = written(memberships(docs, weights, domains, key=key), "memberships")
     rate, _ = fit_rates(members, weight, floor)
     uniform = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    return (members.select("doc_id", "n_tokens", F.map_from_arrays(F.array(*map(F.lit, domains)), "p").alias("memberships"), rate.alias("rate"))
+    names = ["doc_id"] if key == "doc_id" else ["doc_id", F.col("key").alias(key)]
+    return (members.select(*names, "n_tokens", F.map_from_arrays(F.array(*map(F.lit, domains)), "p").alias("memberships"), rate.alias("rate"))
             .withColumn("copies", F.floor(F.col("rate") + uniform).cast("int")))

@@ -61,10 +61,10 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return url_trust.judge(read_table(spark, tables_dir, "pages"))
 
 
-def labelled_languages(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(doc_id, domain): the language of the documents that the labels mark as good and harmless."""
+def labelled_languages(docs: DataFrame, labels: DataFrame, *keys: str) -> DataFrame:
+    """(doc_id, keys, domain): the language of the documents that the labels mark as good and harmless."""
     good = labels.where("quality = 1 and toxic = 0").select(F.col("doc_id").alias("good_id"))
-    return docs.select("doc_id", "lang").join(good, F.col("doc_id") == F.col("good_id")).select("doc_id", F.col("lang").alias("domain"))
+    return docs.select("doc_id", *keys, "lang").join(good, F.col("doc_id") == F.col("good_id")).select("doc_id", *keys, F.col("lang").alias("domain"))
 
 
 def language_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
