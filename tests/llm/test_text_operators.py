@@ -69,6 +69,25 @@ def test_a_notice_is_found_with_a_word_more(docs):
     assert license_scan.scan(docs(["before " + text + " behind"])).first().labels == "bsd"
 
 
+def test_license_headers_are_found_and_told_apart(docs):
+    gnu = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by "
+           "the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    creative = 'This work is licensed under the Creative Commons {} International License. To view a copy of this license, visit http://creativecommons.org/licenses/{}/4.0/'
+    mozilla = "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."
+    want = {
+        gnu.format("General Public License", 3): "gpl-3", gnu.format("General Public License", 2): "gpl-2",
+        gnu.format("General Public License", 3).replace("This program", "Our tool").replace("any later", "a later"): "gpl-3",
+        gnu.format("Lesser General Public License", "2.1"): "lgpl", gnu.format("Lesser General Public License", 3): "lgpl",
+        gnu.format("Affero General Public License", 3): "",
+        "GNU General Public License as published by the Free Software Foundation, either version 3": "gpl-3",
+        mozilla: "mpl-2", mozilla.replace("Source Code Form", "file").replace("v. 2.0", "version 2.0"): "mpl-2", "Mozilla Public License, v. 2.0": "mpl-2",
+        creative.format("Attribution-ShareAlike 4.0", "by-sa"): "cc-by-sa", creative.format("Attribution 4.0", "by"): "",
+        "This work is licensed under a Creative Commons Attribution 4.0 License": "",
+    }
+    found = {r.doc_id: r.labels for r in license_scan.scan(docs(list(want))).collect()}
+    assert {text: found[i] for i, text in enumerate(want)} == want
+
+
 def test_toxic_words_are_learned_and_clean_texts_left_alone(spark):
     rnd = np.random.default_rng(1)
     vocabulary = [f"w{i}" for i in range(300)]
