@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskwire.llm import byte_bpe, chat_repair, lattice_dedup, license_scan, mixing, quality_rules, simhash, toxicity, url_trust
+from riskwire.llm import (
+    byte_bpe, chat_repair, exact_search, filter_audit, lattice_dedup, license_scan, mixing, quality_rules, simhash, source_audit, toxicity, url_trust,
+)
 from riskwire.session import read_table
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -81,3 +83,18 @@ def vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def formatted_chats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All conversations, repaired to legal turns and rendered."""
     return chat_repair.format_chats(read_table(spark, tables_dir, "conversations"))
+
+
+def best_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth embedding among all others."""
+    return exact_search.top_k(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def filter_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five filters remove from the documents of each source, in every order."""
+    return filter_audit.audit(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"), part="source")
+
+
+def source_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the sources of each language differ in their words, over all documents."""
+    return source_audit.divergence(read_table(spark, tables_dir, "documents"), least=30, top=50)
