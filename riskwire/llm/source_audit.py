@@ -71,8 +71,8 @@ def sort_pointers(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) ->
     return order, begins
 
 
-def count_slice(texts: pa.Array, groups: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-    """(term, group, occurrences, documents) of texts that are sorted by their group."""
+def count_slice(texts: pa.Array, groups: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(term, whether it is new, group, occurrences, documents) of texts that are sorted by their group."""
     texts = texts.cast(pa.large_binary())
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = lower_ascii(np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)[offsets[0]:offsets[-1]])
@@ -81,9 +81,10 @@ def count_slice(texts: pa.Array, groups: np.ndarray) -> tuple[pa.Array, np.ndarr
     order, begins = sort_pointers(data, starts, lengths)
     text = np.searchsorted(offsets, starts, side="right")[order] - 1
     group = groups[text]
-    begins[1:] |= group[1:] != group[:-1]
-    first = np.flatnonzero(begins)
-    new_text = begins.copy()
+    new_group = begins.copy()
+    new_group[1:] |= group[1:] != group[:-1]
+    first = np.flatnonzero(new_group)
+    new_text = new_group.copy()
     new_text[1:] |= text[1:] != text[:-1]
     n = np.diff(np.append(first, len(order)))
     documents = np.add.reduceat(new_text, first, dtype=np.int64) if len(first) else n
@@ -91,30 +92,41 @@ def count_slice(texts: pa.Array, groups: np.ndarray) -> tuple[pa.Array, np.ndarr
     ends = np.concatenate(([0], np.cumsum(lengths)))
     letters = data[np.repeat(starts - ends[:-1], lengths) + np.arange(ends[-1])]
     terms = pa.LargeStringArray.from_buffers(len(first), pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(letters))
-    return terms, group[first], n, documents
+    return terms, begins[first], group[first], n, documents
 
 
 def count_terms(docs: DataFrame) -> DataFrame:
-    """(lang, source, term, n, documents) of slices of a table (lang, source, text) without nulls; the slices aren't added up yet."""
+    """(lang, term, documents, held) of a table (lang, source, text) without nulls; held has the occurrences by source.
+
+    Each slice of the texts has rows of its own, which aren't added up yet.
+    """
 
     def counted(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(parts)
         lang, source = (table.column(i).combine_chunks().dictionary_encode() for i in (0, 1))
-        group = lang.indices.to_numpy().astype(np.int64) * len(source.dictionary) + source.indices.to_numpy()
+        sources = max(1, len(source.dictionary))
+        group = lang.indices.to_numpy().astype(np.int64) * sources + source.indices.to_numpy()
         order = np.argsort(group, kind="stable")
-        terms, group, n, documents = count_slice(table.column(2).cast(pa.large_binary()).combine_chunks().take(pa.array(order)), group[order])
-        lang, source = (x.dictionary.take(pa.array(i)) for x, i in ((lang, group // max(1, len(source.dictionary))), (source, group % max(1, len(source.dictionary)))))
-        return pa.RecordBatch.from_arrays([lang, source, terms.cast(pa.string()), pa.array(n), pa.array(documents)], ["lang", "source", "term", "n", "documents"])
+        terms, begins, group, n, documents = count_slice(table.column(2).combine_chunks().take(pa.array(order)), group[order])
+        # Runs of one term lie together, sorted by language and source.
+        begins[1:] |= group[1:] // sources != group[:-1] // sources
+        first = np.flatnonzero(begins)
+        held = pa.StructArray.from_arrays([source.dictionary.take(pa.array(group % sources)), pa.array(n)], ["source", "n"])
+        return pa.RecordBatch.from_arrays(
+            [lang.dictionary.take(pa.array(group[first] // sources)), terms.take(pa.array(first)).cast(pa.string()),
+             pa.array(np.add.reduceat(documents, first) if len(first) else documents), pa.ListArray.from_arrays(pa.array(np.append(first, len(group)), pa.int32()), held)],
+            ["lang", "term", "documents", "held"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, size = [], 0
         for batch in batches:
-            sizes = np.cumsum(pc.binary_length(batch.column(2)).to_numpy(zero_copy_only=False).astype(np.int64))
+            ends = np.cumsum(pc.binary_length(batch.column(2)).to_numpy(zero_copy_only=False).astype(np.int64))
             a = 0
             while a < len(batch):
-                b = max(a + 1, int(np.searchsorted(sizes, (sizes[a - 1] if a else 0) + SLICE - size)))
+                before = int(ends[a - 1]) if a else 0
+                b = max(a + 1, int(np.searchsorted(ends, before + SLICE - size)))
                 parts.append(batch.slice(a, b - a))
-                size += int(sizes[b - 1] - (sizes[a - 1] if a else 0))
+                size += int(ends[b - 1]) - before
                 if size >= SLICE or b < len(batch):
                     yield counted(parts)
                     parts, size = [], 0
@@ -122,7 +134,7 @@ def count_terms(docs: DataFrame) -> DataFrame:
         if parts:
             yield counted(parts)
 
-    return docs.select("lang", "source", F.col("text").cast("binary")).mapInArrow(count, "lang string, source string, term string, n long, documents long")
+    return docs.select("lang", "source", F.col("text").cast("binary")).mapInArrow(count, "lang string, term string, documents long, held array<struct<source: string, n: long>>")
 
 
 def share(n: str, total: str, terms: str) -> Column:
@@ -196,9 +208,11 @@ def divergence(docs: DataFrame, least: int = 30, top: int = 50) -> DataFrame:
     has no pairs; an empty table gives no rows.
     """
     docs = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")))
-    counts = count_terms(docs).groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
-    terms = counts.groupBy("lang", "term").agg(F.sum("n").alias("of_lang"), F.sum("documents").alias("documents")).where(F.col("documents") >= least)
-    held = written(counts.select("lang", "source", "term", "n").join(terms.select("lang", "term", "of_lang"), ["lang", "term"]), "kept-terms")
+    # One shuffle: the most frequent term has a row for each slice of the texts, and no more.
+    own = Window.partitionBy("term", "lang")
+    counts = count_terms(docs).repartition("term", "lang").withColumn("documents", F.sum("documents").over(own)).where(F.col("documents") >= least)
+    counts = counts.select("term", "lang", F.explode("held").alias("one")).groupBy("term", "lang", "one.source").agg(F.sum("one.n").alias("n"))
+    held = written(counts.withColumn("of_lang", F.sum("n").over(own)), "kept-terms")
 
     per_lang = held.groupBy("lang", "term").agg(F.max("of_lang").alias("n")).groupBy("lang").agg(F.count("*").alias("terms"), F.sum("n").alias("lang_total"))
     groups = docs.select("lang", "source").distinct()
