@@ -11,6 +11,7 @@ conversation of any length is worked on by many tasks.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,18 +19,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskwire.llm.stores import written
+from riskwire.llm.stores import checkpointed, written
 
 ROLES = ["system", "user", "assistant"]
 # A state is the role of the last turn, or the start.
 STATES = ["start", *ROLES]
 NEXT = {"start": ["system", "user"], "system": ["user"], "user": ["assistant"], "assistant": ["user"]}
 MERGE, INSERT, RELABEL, NAME = 1.0, 2.0, 3.0, 0.5  # NAME: giving a role to a turn without a known one
+MARKER = re.compile(r"<\|(im_(?:start|end)\|>)", re.IGNORECASE)
 # Turns of a block, and blocks of a stretch: no task holds more of one conversation than these,
 # or than the costs of its stretches, a million turns each.
 BLOCK = 256
 STRETCH = 4096
-TURN = "array<struct<at: long, role: string, text: string>>"
+# Long conversations whose ids are sent to all tasks at most.
+MAX_BROADCAST = 100_000
 
 
 def moves(role: str | None) -> list[list[tuple[float, str, str | None]]]:
@@ -125,9 +128,13 @@ def repair(turns: list[tuple[str | None, str | None]], start: int, end: int, clo
 
 
 def render(turns: list[tuple[str, str, str]], first: bool, closing: bool) -> str:
-    """Repaired turns in chat markup; a turn is closed by the next one, so blocks can be joined as they are."""
+    """Repaired turns in chat markup; a turn is closed by the next one, so blocks can be joined as they are.
+
+    A marker within a text gets a backslash, so that no text can end its turn or open one.
+    """
     out = []
     for role, text, action in turns:
+        text = MARKER.sub(r"<\\|\1", text)
         if action == "merge":
             out.append("\n" + text)
         else:
@@ -146,14 +153,20 @@ def format_chats(turns: DataFrame) -> DataFrame:
 
     Turns are taken by their number, equal ones by role and text; repeated rows are turns of
     their own. Returns conv_id, part, n_turns, n_inserted, n_merged, n_relabelled, cost and
-    rendered. Nearly all conversations have one part. A very long one has several, whose
-    texts in the order of part make up the whole; the numbers may have gaps. Unknown and null roles get the role that
+    rendered. Conversations of up to ``BLOCK`` turns have one part. A longer one has several,
+    whose texts in the order of part make up the whole; the numbers may have gaps. Unknown and null roles get the role that
     fits, null texts are empty, and turns with a null conv_id form one conversation.
     """
     key = ["conv_id", "turn"]
-    ordered = (turns.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), F.col("role").cast("string"), F.col("text").cast("string"))
-               .repartitionByRange(*key).sortWithinPartitions(*key, "role", "text").withColumn("at", F.monotonically_increasing_id()))
-    blocks = ordered.groupBy("conv_id", F.expr(f"at div {BLOCK}").alias("block")).agg(F.sort_array(F.collect_list(F.struct("at", "role", "text"))).alias("turns"))
+    turns = turns.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), F.col("role").cast("string"), F.col("text").cast("string"))
+    # Only conversations of more turns than a block may be cut; one in BLOCK turns begins one at most.
+    long = checkpointed(turns.groupBy(F.col("conv_id").alias("long_id")).agg(F.count("*").alias("n")).where(F.col("n") > BLOCK).select("long_id", F.lit(True).alias("long")))
+    if long.count() <= MAX_BROADCAST:  # else the turns are shuffled by conversation first
+        long = F.broadcast(long)
+    turns = turns.join(long, F.col("conv_id").eqNullSafe(F.col("long_id")), "left").drop("long_id")
+    ordered = turns.repartitionByRange(*key).sortWithinPartitions(*key, "role", "text").withColumn("at", F.monotonically_increasing_id())
+    block = F.when(F.col("long"), F.expr(f"at div {BLOCK}")).otherwise(-1)
+    blocks = ordered.groupBy("conv_id", block.alias("block")).agg(F.sort_array(F.collect_list(F.struct("at", "role", "text"))).alias("turns"))
 
     @F.arrow_udf("array<double>")
     def costs(lists: pa.Array) -> pa.Array:
