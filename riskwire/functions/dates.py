@@ -21,6 +21,12 @@ def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def strict_date(c: Column | str) -> Column:
+    """``yyyy-MM-dd`` as a date; anything else, a line break at the end included, gives NULL."""
+    s = _c(c).cast("string")
+    return F.when(s.rlike(r"^\d{4}-\d{2}-\d{2}\z"), s.try_cast("date"))
+
+
 def published_date(c: Column | str) -> Column:
     """The calendar date written at the start of an ISO-8601 string; the offset is
     not applied, and anything not wholly ISO-8601 (or not a real date) gives NULL."""

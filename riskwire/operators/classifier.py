@@ -24,6 +24,7 @@ ship_with_tasks()
 
 CLASSES = ("positive", "negative", "neutral")
 FOUR_CLASSES = ("positive", "negative", "neutral", "mixed")
+_DIGEST = "_digest"
 
 
 def _worker_cache() -> dict:
@@ -38,7 +39,11 @@ def _worker_cache() -> dict:
 def classify_chunks(chunks: DataFrame, model_factory: Callable[[], Callable], model_key: str,
                     text_col: str = "text", out: str = "scores") -> DataFrame:
     """``chunks`` with ``out``: the model's (label, score) list per chunk, or NULL when
-    the model raised on that chunk."""
+    the model raised on that chunk.
+
+    News repeat from poll to poll, so the model sees each distinct text once, texts of similar
+    length together; its scores are joined back by the text's digest.
+    """
 
     @F.pandas_udf(CHUNK_SCORES)
     def infer(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -61,7 +66,11 @@ def classify_chunks(chunks: DataFrame, model_factory: Callable[[], Callable], mo
                                                       "score": float(d.get("score", 0.0))} for d in r]
                              for r in res])
 
-    return chunks.withColumn(out, infer(F.col(text_col)))
+    text = F.coalesce(text_col, F.lit(""))
+    keyed = chunks.withColumn(_DIGEST, F.sha2(text, 256))
+    distinct = keyed.select(_DIGEST, text.alias("text")).distinct().sortWithinPartitions(F.length("text"))
+    scored = distinct.select(_DIGEST, infer("text").alias("_scores"))
+    return keyed.join(scored, _DIGEST).select(*[c for c in chunks.columns if c != out], F.col("_scores").alias(out))
 
 
 def class_probability(scores: Column, label: str) -> Column:

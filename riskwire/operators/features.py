@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskwire.functions.dates import published_date
+from riskwire.functions.dates import published_date, strict_date
 from riskwire.functions.numeric import nan_to_null
 from riskwire.functions.text import article_text
 from riskwire.operators.lexicon import score_texts
@@ -68,8 +68,7 @@ def read_macro(macro_daily: DataFrame) -> DataFrame:
     """Macro indicators keyed by a parsed DATE: bad dates dropped, latest release per
     date wins whole, NaN as NULL. Missing days stay missing."""
     parsed = (macro_daily
-              .select(F.when(F.col("date").rlike(r"^\d{4}-\d{2}-\d{2}$"),
-                             F.col("date").try_cast("date")).alias("date"),
+              .select(strict_date("date").alias("date"),
                       *[F.col(c).cast("double").alias(c) for c in MACRO_COLUMNS], "released_at")
               .where(F.col("date").isNotNull()))
     last = keep_last_release(parsed)
@@ -149,7 +148,7 @@ def feature_drift(features: DataFrame, macro_daily: DataFrame) -> DataFrame:
     """
     measures = ["sentiment_score", *MACRO_COLUMNS]
     before = features.select(F.date_add("date", 1).alias("date"), *[F.col(m).alias(f"before_{m}") for m in measures])
-    releases = macro_daily.select(F.col("date").cast("string").try_cast("date").alias("date"), "released_at",
+    releases = macro_daily.select(strict_date("date").alias("date"), "released_at",
                                   *[F.when(~F.isnan(m), F.col(m)).alias(m) for m in MACRO_COLUMNS])
     revised = releases.where(F.col("date").isNotNull()).groupBy("date").agg(*[
         (F.max_by(F.struct(m), "released_at")[m] - F.min_by(F.struct(m), "released_at")[m]).alias(f"revision_{m}") for m in MACRO_COLUMNS])

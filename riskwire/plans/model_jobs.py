@@ -18,7 +18,7 @@ from riskwire.operators import features as feat
 from riskwire.plans import news_jobs
 from riskwire.session import new_work_dir, shared_root
 from riskwire.sources import exports, runs
-from riskwire.sources.tables import if_written
+from riskwire.sources.tables import if_written, stored
 
 FEATURES = forest.FEATURES
 FOREST_PARAMS = dict(num_trees=100, max_depth=10, max_bins=32, seed=42)
@@ -32,8 +32,8 @@ def daily_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Complete rows of the labelled daily features, materialised once for reuse."""
-    return feat.complete_rows(feat.risk_score(daily_feature_table(spark, tables_dir))).cache()
+    """Complete rows of the labelled daily features, stored once for reuse."""
+    return stored(feat.complete_rows(feat.risk_score(daily_feature_table(spark, tables_dir))), "training-rows")
 
 
 def fit_and_save(spark: SparkSession, rows: DataFrame, name: str = "risk-forest", **kwargs):
@@ -54,7 +54,7 @@ def train_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit, save and log the risk forest; one row with training rows, MAE and R²."""
     rows = training_rows(spark, tables_dir)
     model, path = fit_and_save(spark, rows)
-    metrics = views.regression_metrics(forest.predict(model, rows), "risk_score", "predicted_risk").cache()
+    metrics = stored(views.regression_metrics(forest.predict(model, rows), "risk_score", "predicted_risk"), "metrics")
     m = metrics.first()
     runs.record_run(spark, run_log(spark), path,
                     {"rows": m.rows, "mae": m.mae, "r2": m.r2}, {"model": path})
@@ -135,7 +135,7 @@ def country_training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def train_country_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The forest at the (date, country) grain; every country-day with its prediction."""
-    rows = country_training_rows(spark, tables_dir).cache()
+    rows = stored(country_training_rows(spark, tables_dir), "country-training-rows")
     model, _ = fit_and_save(spark, rows, "country-risk-forest")
     return forest.predict(model, rows).select("date", "country", "risk_score", "predicted_risk")
 
@@ -203,19 +203,22 @@ def prediction_sample_roundtrip(spark: SparkSession, tables_dir: str, n: int = 5
     return exports.read_records(spark, path)
 
 
-def refresh_from_features(spark: SparkSession, features: DataFrame, log: str | None = None) -> DataFrame:
+def refresh_from_features(spark: SparkSession, features: DataFrame, log: str | None = None, run_id: str | None = None) -> DataFrame:
     """Label a feature table, retrain, predict, measure, explain and log the run.
 
     Each stage's output is written before the next starts, so a failure keeps what was
     already written; the run record says which stage failed and why. Returns that record.
-    As ``on_update`` of the feature stream it keeps the model current.
+    As ``on_update`` of the feature stream it keeps the model current. A run that the log
+    already has under ``run_id`` isn't done again.
     """
     log = log or run_log(spark)
+    if run_id and (known := runs.find_run(spark, log, run_id)) is not None:
+        return known
     artifacts: dict = {}
     metrics: dict = {}
     status = "ok"
     try:
-        rows = feat.complete_rows(feat.risk_score(features)).cache()
+        rows = stored(feat.complete_rows(feat.risk_score(features)), "training-rows")
         model, artifacts["model"] = fit_and_save(spark, rows)
         predictions = new_work_dir(spark, "predictions")
         forest.predict(model, rows).write.parquet(predictions)
@@ -228,8 +231,8 @@ def refresh_from_features(spark: SparkSession, features: DataFrame, log: str | N
         artifacts["shap_values"] = contributions
     except Exception as exc:
         status = f"failed after {sorted(artifacts)}: {type(exc).__name__}: {exc}"
-    run_id = runs.record_run(spark, log, artifacts.get("model"), metrics, artifacts, status)
-    return runs.read_runs(spark, log).where(F.col("run_id") == run_id)
+    run_id = runs.record_run(spark, log, artifacts.get("model"), metrics, artifacts, status, run_id)
+    return runs.find_run(spark, log, run_id)
 
 
 def refresh_model(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -181,15 +181,17 @@ def ingest_headlines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return batches
 
 
-def run_ingestion_cycle(spark: SparkSession, tables_dir: str, landed: str | None = None) -> DataFrame:
+def run_ingestion_cycle(spark: SparkSession, tables_dir: str, landed: str | None = None, labelled: str | None = None) -> DataFrame:
     """Land the finance articles of the responses as JSON batch files and build the daily
-    feature table, with its risk label, from all files in the folder ``landed`` (a new one
-    by default). What an earlier cycle landed there counts too."""
+    feature table from all files in the folder ``landed`` (a new one by default). What an
+    earlier cycle landed there counts too. The table is stored with its risk label as the
+    newest version of the table in ``labelled``, by default a new one."""
     folder = landed or new_work_dir(spark, "landed-news")
     news.write_batches(news.batches_from_responses(_responses(spark, tables_dir)), folder)
     features = build_features_into(spark, feature_table(spark), news.read_batch_files(spark, folder),
                                    read_table(spark, tables_dir, "macro_daily"), read_table(spark, tables_dir, "sentiment_lexicon"))
-    return feat.risk_score(features)
+    table = SnapshotTable(spark, labelled or new_work_dir(spark, "labelled-features"), schemas.LABELLED_FEATURES)
+    return table.commit(feat.risk_score(features))
 
 
 def article_archive(spark: SparkSession, tables_dir: str, archive: str | None = None) -> DataFrame:

@@ -56,6 +56,7 @@ FEATURES = T.StructType([
     T.StructField("unemployment", T.DoubleType()),
     T.StructField("cpi", T.DoubleType()),
 ])
+LABELLED_FEATURES = T.StructType([*FEATURES.fields, T.StructField("risk_score", T.DoubleType())])
 
 FEATURE_COLUMNS = ("sentiment_score", "gdp", "unemployment", "cpi")
 

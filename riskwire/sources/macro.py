@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskwire.functions.dates import strict_date
 from riskwire.schemas import MACRO
 
 COLUMNS = ("date", "gdp", "unemployment", "cpi")
@@ -21,5 +22,4 @@ def read_macro_csv(spark: SparkSession, path: str) -> DataFrame:
         return empty
     if not set(COLUMNS) <= set(raw.columns):
         return empty
-    date = F.when(F.col("date").rlike(r"^\d{4}-\d{2}-\d{2}$"), F.col("date").try_cast("date"))
-    return raw.select(date.alias("date"), *[F.col(c).try_cast("double").alias(c) for c in COLUMNS[1:]])
+    return raw.select(strict_date("date").alias("date"), *[F.col(c).try_cast("double").alias(c) for c in COLUMNS[1:]])

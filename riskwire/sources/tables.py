@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskwire.session import new_work_dir
+
 # What Spark says when nothing has been written to a path yet.
 _NOTHING_THERE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
@@ -31,6 +33,17 @@ def if_written(read: Callable[[], DataFrame]) -> DataFrame | None:
         raise
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as a table under the shared folder and read back.
+
+    For rows that a job reads several times: nothing stays in the executors' memory, and a
+    lost executor doesn't make the job compute them again.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _LOG_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("path", T.StringType()),

@@ -18,6 +18,12 @@ def file_stream(spark: SparkSession, folder: str, schema: T.StructType, fmt: str
     return reader.load(folder)
 
 
+def table_stream(spark: SparkSession, tables_dir: str, name: str, schema: T.StructType) -> DataFrame:
+    """One Parquet table of the input folder as a stream: a single file, or a folder in which files land."""
+    # A pattern that fits this one path: a stream takes a single file only through a pattern.
+    return file_stream(spark, f"{tables_dir.rstrip('/')}/{name}.parque[t]", schema)
+
+
 def start(writer, trigger: dict | None):
     """Start a stream writer with ``trigger`` (default: drain what is there, then stop)."""
     return writer.trigger(**(trigger or {"availableNow": True})).start()

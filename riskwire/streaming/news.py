@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from riskwire.operators import features as feat
 from riskwire.operators.keywords import DEFAULT_KEYWORDS, filter_keywords
 from riskwire.sources import news
-from riskwire.sources.tables import SnapshotTable
+from riskwire.sources.tables import SnapshotTable, stored
 from riskwire.streaming.common import start
 
 STATE_SCHEMA = T.StructType([
@@ -54,9 +54,9 @@ def features_stream(spark: SparkSession, batches: DataFrame, open_macro: Callabl
 
     def update(batch: DataFrame, batch_id: int) -> None:
         scored = feat.scored_articles(news.explode_batches(batch), lexicon, keep=())
-        part = (scored.where(F.col("date").isNotNull() & F.col("country").isNotNull())
-                .groupBy("date", "country")
-                .agg(F.sum("score").alias("score_sum"), F.count(F.lit(1)).alias("articles"))).cache()
+        part = stored(scored.where(F.col("date").isNotNull() & F.col("country").isNotNull())
+                      .groupBy("date", "country")
+                      .agg(F.sum("score").alias("score_sum"), F.count(F.lit(1)).alias("articles")), "micro-batch")
         state = state_table.read()
         last = state.agg(F.max("batch_id")).first()[0]
         if last is None or batch_id > last:
@@ -69,14 +69,12 @@ def features_stream(spark: SparkSession, batches: DataFrame, open_macro: Callabl
         per_country = (state.join(touched, "date", "left_semi")
                        .select("date", "country", (F.col("score_sum") / F.col("articles")).alias("sentiment_score")))
         daily = per_country.groupBy("date").agg(F.avg("sentiment_score").alias("sentiment_score"))
-        stored = table.read()
-        merged_days = stored.select("date", "sentiment_score").join(daily.select("date"), "date", "left_anti") \
+        known = table.read()
+        merged_days = known.select("date", "sentiment_score").join(daily.select("date"), "date", "left_anti") \
             .unionByName(daily)
-        if merged_days.limit(1).count() == 0:
-            part.unpersist()
+        if merged_days.isEmpty():
             return
         features = table.commit(feat.conform_features(feat.join_macro(merged_days, feat.read_macro(open_macro()))))
-        part.unpersist()
         if on_update is not None:
             on_update(features, batch_id)
 

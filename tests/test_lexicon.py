@@ -4,7 +4,9 @@ import math
 import random
 import unicodedata
 
-from riskwire.operators.lexicon import score_texts
+import pytest
+
+from riskwire.operators.lexicon import score_by_join, score_texts
 
 LEXICON = {"good": 1.9, "bad": -2.5, "great": 3.1, "crisis": -2.8, "gain": 2.0, "naïve": -1.6, "📈": 2.0,
            "flat": -0.0}
@@ -52,20 +54,36 @@ CASES = [
 ]
 
 
-def test_hand_cases_match_rules(spark):
+@pytest.fixture(params=[score_texts, score_by_join], ids=["looked up", "joined"])
+def score(request):
+    return request.param
+
+
+def test_hand_cases_match_rules(spark, score):
     lex = spark.createDataFrame(list(LEXICON.items()), "token string, valence double")
     df = spark.createDataFrame([(i, t) for i, t in enumerate(CASES)], "id int, text string")
-    got = {r.id: r.score for r in score_texts(df, lex, "text", keep=["id"]).collect()}
+    got = {r.id: r.score for r in score(df, lex, "text", keep=["id"]).collect()}
     assert got == {i: brute(t) for i, t in enumerate(CASES)}
 
 
-def test_random_texts_and_repeats(spark):
+def test_random_texts_and_repeats(spark, score):
     rnd = random.Random(7)
     vocab = list(LEXICON) + ["but", "not", "no", "the", "market", "GOOD", "Bad!", "BUT", "x", "never,"]
     texts = [" ".join(rnd.choice(vocab) for _ in range(rnd.randint(0, 25))) for _ in range(150)]
     texts += texts[:10]
     lex = spark.createDataFrame(list(LEXICON.items()), "token string, valence double")
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, text string").repartition(5)
-    got = {r.id: r.score for r in score_texts(df, lex, "text", keep=["id"]).collect()}
+    got = {r.id: r.score for r in score(df, lex, "text", keep=["id"]).collect()}
     assert len(got) == len(texts)
     assert got == {i: brute(t) for i, t in enumerate(texts)}
+
+
+def test_texts_are_scored_where_they_are_read(spark, capsys):
+    lex = spark.createDataFrame(list(LEXICON.items()), "token string, valence double")
+    df = spark.createDataFrame([(1, "good", "clash"), (2, None, None)], "id int, text string, score string")
+    scored = score_texts(df, lex, "text", keep=["id"])
+    scored.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    # A lexicon that has a word twice counts it twice, as a join does.
+    twice = score_texts(df, lex.union(lex), "text", keep=["id"]).collect()
+    assert {r.id: r.score for r in twice} == {1: round(3.8 / math.sqrt(3.8 ** 2 + 15), 4), 2: 0.0}

@@ -2,10 +2,16 @@
 a restart from the checkpoint in between (no loss, no double counting)."""
 
 
+import pytest
+from pyspark.sql import functions as F
+
 from riskwire import schemas
 from riskwire.operators import usage
-from riskwire.plans import news_jobs
+from riskwire.operators import features as feat
+from riskwire.operators import forest
+from riskwire.plans import model_jobs, news_jobs, stream_jobs
 from riskwire.session import new_work_dir, read_table
+from riskwire.sources import runs
 from riskwire.sources.tables import SnapshotTable
 from riskwire.streaming import news as news_streams
 from riskwire.streaming import usage as usage_streams
@@ -93,7 +99,6 @@ def test_article_stream_restart_adds_no_duplicates(spark, sf001):
 
 
 def test_timed_trigger_returns_after_catching_up(spark, sf001):
-    from riskwire.plans import stream_jobs
     out = stream_jobs.stream_hourly_requests(spark, sf001, trigger={"processingTime": "1 second"})
     try:
         _same(out, usage.hourly_requests(read_table(spark, sf001, "interactions")))
@@ -142,3 +147,52 @@ def test_hourly_stream_replayed_batch_keeps_counts(spark, sf001):
     _drop_last_commit(ck)
     run()
     _same(hourly.read(), usage.hourly_requests(inter))
+
+
+def test_refresh_goes_on_where_it_stopped(spark, sf001, monkeypatch):
+    tables, log = new_work_dir(spark, "landed-refresh"), new_work_dir(spark, "refresh-runs")
+    home = f"{new_work_dir(spark, 'homes')}/news-risk"
+    read_table(spark, sf001, "sentiment_lexicon").write.parquet(f"{tables}/sentiment_lexicon.parquet")
+    macro = read_table(spark, sf001, "macro_daily")
+    macro.write.parquet(f"{tables}/macro_daily.parquet")
+    steps = _land(read_table(spark, sf001, "news_batches"), f"{tables}/news_batches.parquet", 3, "timestamp")
+
+    def refresh():
+        return stream_jobs.stream_risk_refresh(spark, tables, home=home, log=log)
+
+    def ids():
+        return sorted(r.run_id for r in runs.read_runs(spark, log).collect())
+
+    def expected():
+        return [tuple(r) for r in model_jobs.training_rows(spark, tables).sort("date").collect()]
+
+    def check(found):
+        rows = found.sort("date").collect()
+        assert len(rows) == len(expected()) and all(_close(tuple(r)[:-1], w) for r, w in zip(rows, expected()))
+        assert forest.label_range_ok(found)
+
+    next(steps)
+    check(refresh())
+    # News and revised macro values land before the second call.
+    next(steps)
+    (macro.withColumn("released_at", F.expr("released_at + interval 1 year")).withColumn("gdp", F.col("gdp") + 1)
+     .write.mode("append").parquet(f"{tables}/macro_daily.parquet"))
+    second = refresh()
+    check(second)
+    assert ids() == ["news-risk-000000", "news-risk-000001"]
+    # A call without news, and a micro-batch that is replayed after a crash, train nothing.
+    _drop_last_commit(f"{home}/checkpoint")
+    check(refresh())
+    assert len(ids()) == 2
+
+    def fail(*args, **kwargs):
+        raise ValueError("made-up failure")
+
+    monkeypatch.setattr(forest, "train", fail)
+    next(steps)
+    _same(refresh(), second)
+    features = SnapshotTable(spark, f"{home}/features", schemas.FEATURES).read()
+    _same(feat.complete_rows(feat.risk_score(features)), model_jobs.training_rows(spark, tables))
+    assert "made-up failure" in runs.find_run(spark, log, "news-risk-000002").first().status
+    with pytest.raises(ValueError, match="predictions"):
+        stream_jobs.stream_risk_refresh(spark, tables, home=f"{home}-new", log=log)
