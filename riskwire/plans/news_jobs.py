@@ -16,7 +16,7 @@ from riskwire.operators.keywords import DEFAULT_KEYWORDS, filter_keywords as kee
 from riskwire.operators.lexicon import score_texts
 from riskwire.session import new_work_dir, read_table, spread
 from riskwire.sources import news
-from riskwire.sources.tables import SnapshotTable
+from riskwire.sources.tables import SnapshotTable, stored
 
 
 def _articles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,7 +176,7 @@ def ingest_headlines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed responses into news batch files (one per response with finance
     articles); returns the written records with their response_id."""
     out = new_work_dir(spark, "news-batches")
-    batches = news.batches_from_responses(_responses(spark, tables_dir))
+    batches = stored(news.batches_from_responses(_responses(spark, tables_dir)), "batch-records")  # parsed once
     news.write_batches(batches.drop("response_id"), out)
     return batches
 
@@ -194,6 +194,18 @@ def run_ingestion_cycle(spark: SparkSession, tables_dir: str, landed: str | None
     return table.commit(feat.risk_score(features))
 
 
+def quarantine_responses(spark: SparkSession, tables_dir: str, store: str | None = None, landed: str | None = None) -> DataFrame:
+    """Every response that had to be rejected, written as a table to ``store`` (a new folder by
+    default) with the reason and the country's next success. With ``landed``, the batch files
+    of that folder that can't be used are written too, to ``store`` + ``-files``."""
+    path = store or new_work_dir(spark, "quarantine")
+    rejected = news.rejected_responses(_responses(spark, tables_dir))
+    rejected.write.parquet(path)
+    if landed:
+        news.rejected_files(spark, landed).write.parquet(f"{path}-files")
+    return spark.read.schema(rejected.schema).parquet(path)
+
+
 def article_archive(spark: SparkSession, tables_dir: str, archive: str | None = None) -> DataFrame:
     """Every distinct article of all polls once, written to ``archive`` (a new folder by
     default) with a folder for each publication date."""
@@ -372,3 +384,11 @@ SELECT batch_timestamp AS "timestamp",
        list({{'title': title, 'description': description, 'content': content, 'source': source, 'url': url,
              'publishedAt': publishedAt, 'country': country}} ORDER BY position) AS articles
 FROM batch_articles GROUP BY batch_timestamp"""
+
+QUARANTINE_RESPONSES_SQL = """
+WITH r AS (SELECT *, CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN body END AS readable FROM headline_responses),
+u AS (SELECT *, coalesce(readable ->> '$.status' = 'ok', false) AS usable FROM r)
+SELECT response_id, country, fetched_at, CASE WHEN readable IS NULL THEN 'unreadable' ELSE 'status' END AS reason,
+       readable ->> '$.code' AS code, readable ->> '$.message' AS message,
+       (SELECT min(o.fetched_at) FROM u o WHERE o.usable AND o.country = u.country AND o.fetched_at > u.fetched_at) AS recovered_at, body
+FROM u WHERE NOT usable"""

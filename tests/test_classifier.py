@@ -1,6 +1,7 @@
 """Chunking, pooling, labels and fallback with a keyword model defined here."""
 
 import sys
+import uuid
 
 import pytest
 from pyspark import cloudpickle
@@ -82,3 +83,20 @@ def test_pool_and_fallback_per_row(spark):
     out = {r.id: r.sentiment for r in clf.with_fallback(primary, second, ["id"]).collect()}
     assert out[2].label == "positive" and out[2].score == pytest.approx(0.7)
     assert out[3].label == "neutral" and out[1].label == "positive"
+
+
+def test_each_distinct_chunk_is_inferred_once(spark, tmp_path):
+    def counting_model():
+        base = keyword_model()
+
+        def model(texts):
+            with open(tmp_path / uuid.uuid4().hex, "w") as f:
+                f.write("\n".join(texts))
+            return base(texts)
+        return model
+
+    texts = ["good day", "bad day", "plain", None, ""]
+    df = spark.createDataFrame([(i, texts[i % 5]) for i in range(200)], "id int, text string").repartition(7)
+    out = {r.id: r.scores for r in clf.classify_chunks(df, counting_model, str(tmp_path)).collect()}
+    assert sorted("\n".join(f.read_text() for f in tmp_path.iterdir()).split("\n")) == ["", "bad day", "good day", "plain"]
+    assert len(out) == 200 and all(out[i][0].score == (0.8, 0.1, 0.2, 0.2, 0.2)[i % 5] for i in out)

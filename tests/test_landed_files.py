@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.errors import AnalysisException
 
-from riskwire.functions.dates import published_date
+from riskwire.functions.dates import published_date, strict_date
 from riskwire.operators import classifier
 from riskwire.operators.logs import append_with_ids
 from riskwire.plans import news_jobs as nj
@@ -30,6 +30,7 @@ def test_landed_headlines_feed_the_feature_job(spark, sf001, tmp_path):
     assert landed.count() == news.explode_batches(batches).count() > 0
     direct = nj.build_features_into(spark, nj.feature_table(spark), batches, read("macro_daily"), read("sentiment_lexicon"))
     cycle = nj.run_ingestion_cycle(spark, sf001, str(tmp_path / "cycle"))
+    assert cycle.columns[-1] == "risk_score" and "risk_score" in spark.read.parquet(cycle.inputFiles()[0]).columns
     as_rows = lambda df: {r.date: round(r.sentiment_score, 9) for r in df.collect()}
     assert as_rows(cycle) == as_rows(direct)
 
@@ -51,7 +52,8 @@ def test_batch_times_do_not_depend_on_the_session_zone(spark):
 
 def test_a_date_with_a_newline_is_no_date(spark):
     df = spark.createDataFrame([("2024-03-05",), ("2024-03-05\n",)], "d string")
-    assert [r[0] for r in df.select(published_date("d")).collect()] == [dt.date(2024, 3, 5), None]
+    for parse in (published_date, strict_date):
+        assert [r[0] for r in df.select(parse("d")).collect()] == [dt.date(2024, 3, 5), None]
 
 
 def test_all_years_pass_the_default_filter(spark, tmp_path, sf001):
@@ -90,7 +92,8 @@ def test_drift_of_features(spark):
     features = spark.createDataFrame([(day(1), 0.1, 100.0, 5.0, 3.0), (day(2), 0.4, 103.0, None, 3.0), (day(4), 0.0, 1.0, 1.0, 1.0)],
                                      "date date, sentiment_score double, gdp double, unemployment double, cpi double")
     at = lambda n: dt.datetime(2024, 5, n)
-    macro = spark.createDataFrame([("2024-05-02", 101.0, None, 3.0, at(3)), ("2024-05-02", 103.0, 5.0, 3.0, at(9)), ("2024-05-01", 100.0, 5.0, 3.0, at(2))],
+    macro = spark.createDataFrame([("2024-05-02", 101.0, None, 3.0, at(3)), ("2024-05-02", 103.0, 5.0, 3.0, at(9)), ("2024-05-01", 100.0, 5.0, 3.0, at(2)),
+                                   ("2024-05", 104.0, 5.0, 3.0, at(9))],
                                   "date string, gdp double, unemployment double, cpi double, released_at timestamp_ntz")
     found = {(r.date.day, r.feature): (r.value, r.change, r.revision) for r in nj.feat.feature_drift(features, macro).collect()}
     assert len(found) == 12 and found[2, "gdp"] == (103.0, 3.0, 2.0)

@@ -27,6 +27,7 @@ CASES = [
     (nj.article_archive, nj.ARTICLE_ARCHIVE_SQL),
     (nj.ingest_headlines, nj.INGEST_HEADLINES_SQL),
     (nj.write_news_batches, nj.WRITE_NEWS_BATCHES_SQL),
+    (nj.quarantine_responses, nj.QUARANTINE_RESPONSES_SQL),
 ]
 
 

@@ -2,6 +2,8 @@
 
 import datetime
 
+from pyspark.sql import functions as F
+
 from riskwire import schemas
 from riskwire.plans import news_jobs
 from riskwire.session import new_work_dir
@@ -12,7 +14,7 @@ def test_written_batches_read_back_to_same_articles(spark, odd):
     arts = news_jobs.read_news_batches(spark, odd)
     path = new_work_dir(spark, "batches")
     news.write_batches(news.wrap_batches(arts), path)
-    back = news.explode_batches(news.read_batch_files(spark, path, pattern="*.json", multi_line=False))
+    back = news.explode_batches(news.read_batch_files(spark, path))
     cols = list(schemas.ARTICLE_FIELDS)
     assert sorted(back.select(*cols).collect(), key=str) == sorted(arts.select(*cols).collect(), key=str)
 
@@ -45,7 +47,7 @@ def test_ingested_batch_files_hold_exactly_the_kept_articles(spark, sf001):
     path = new_work_dir(spark, "ingested")
     batches = news.batches_from_responses(resp)
     news.write_batches(batches.drop("response_id"), path, max_records_per_file=3)
-    back = news.explode_batches(news.read_batch_files(spark, path, pattern="*.json", multi_line=False))
+    back = news.explode_batches(news.read_batch_files(spark, path))
     kept = news_jobs.normalize_articles(spark, sf001).join(
         news_jobs.filter_keywords(spark, sf001).select("response_id", "position"), ["response_id", "position"])
     cols = list(schemas.ARTICLE_FIELDS)
@@ -73,3 +75,38 @@ def test_a_timestamp_has_one_record_whatever_its_size(spark):
     df = spark.createDataFrame(arts, "batch_timestamp string, position int, title string, description string, "
                                      "content string, source string, url string, publishedAt string, country string")
     assert sorted(r["count"] for r in news.wrap_batches(df).collect()) == [5, 1500]
+
+
+def test_many_records_share_a_file(spark, tmp_path):
+    # Made-up batches of one article each.
+    article = F.struct(*[F.concat(F.lit(f"{f} "), F.col("id")).alias(f) for f in schemas.ARTICLE_FIELDS])
+    batches = spark.range(10_000, numPartitions=4).select(
+        F.col("id").cast("string").alias("timestamp"), F.array(F.lit("gb")).alias("countries"), F.array(F.lit("bank")).alias("keywords"),
+        F.lit(1).cast("long").alias("count"), F.array(article).alias("articles"))
+    news.write_batches(batches, str(tmp_path / "landed"))
+    assert len(list((tmp_path / "landed").glob("part-*.json"))) == 4
+    back = news.read_batch_files(spark, str(tmp_path / "landed")).drop("file_name")
+    assert back.exceptAll(batches).isEmpty() and back.count() == 10_000
+
+
+def test_rejected_files_and_lines_are_listed(spark, tmp_path):
+    # Made-up files, most of them broken.
+    good = '{"timestamp": "t", "articles": []}'
+    for name, text in {"news_1.json": good, "news_2.json": good[:20], "news_3.json": "", "news_4.json": '{\n"timestamp": "t"\n}', "part-0.json": f"{good}\n{good[:9]}\n{good}\n"}.items():
+        (tmp_path / name).write_text(text)
+    found = sorted((r.file_name, r.reason) for r in news.rejected_files(spark, str(tmp_path)).collect())
+    assert found == [("news_2.json", "unreadable"), ("news_3.json", "empty"), ("news_4.json", "no articles"), ("part-0.json", "unreadable")]
+
+
+def test_rejected_responses_and_their_recovery(spark):
+    at = lambda d, h: datetime.datetime(2024, 1, d, h)
+    ok, rows = '{"status": "ok"}', []
+    # Made-up bodies: country, time, body, and what is expected.
+    for case in [("gb", at(1, 1), "", ("unreadable", at(1, 3))), ("gb", at(1, 2), '{"status": "error", "code": "x"}', ("status", at(1, 3))), ("gb", at(1, 3), ok, None),
+                 ("gb", at(1, 3), ok + ok, ("unreadable", at(4, 1))), ("gb", at(2, 1), "null", ("unreadable", at(4, 1))), ("gb", at(4, 1), ok, None), ("gb", at(4, 1), "{}", ("status", None)),
+                 ("us", at(1, 1), '{"status": "OK"}', ("status", None)), ("US", at(1, 2), ok, None)]:
+        rows.append((len(rows), *case))
+    df = spark.createDataFrame([r[:4] for r in rows], "response_id long, country string, fetched_at timestamp_ntz, body string")
+    found = {r.response_id: (r.reason, r.recovered_at) for r in news.rejected_responses(df).collect()}
+    assert found == {r[0]: r[4] for r in rows if r[4]}
+    assert {r.response_id for r in news.parsed_responses(df).collect()} == {r[0] for r in rows if not r[4]}
