@@ -2,8 +2,8 @@
 
 With one token per word (the default tokenizer) greedy packing reduces to runs of
 ``budget`` consecutive words, computed in the JVM. A supplied subword tokenizer
-makes packing sequential within a text, so that path runs as a pandas UDF over
-Arrow batches of texts; if the tokenizer fails, the text is cut into character
+makes each chunk depend on the one before, so that path runs as a pandas UDF over
+Arrow batches of texts, which tokenizes each distinct word of a batch once; if the tokenizer fails, the text is cut into character
 slices instead.
 """
 
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from typing import Callable
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,17 +42,17 @@ def char_chunks(text: Column, budget: int = CHAR_BUDGET) -> Column:
 
 
 def greedy_pack(token_lengths: list[int], budget: int) -> list[int]:
-    """Chunk index of every word: a new chunk starts when the next word would push
-    the current one past ``budget`` and the current one is not empty."""
-    ids, cur, used, chunk = [], 0, 0, 0
-    for n in token_lengths:
-        if used + n > budget and cur > 0:
-            chunk += 1
-            cur, used = 0, 0
-        ids.append(chunk)
-        cur += 1
-        used += n
-    return ids
+    """Where the chunks of a text begin and the last one ends, as places of words.
+
+    A chunk takes words until the next would push it past ``budget``, one word at least. The
+    running sum of tokens gives each end by one binary search.
+    """
+    total = np.cumsum(token_lengths, dtype=np.int64)
+    edges = [0]
+    while edges[-1] < len(total):
+        before = int(total[edges[-1] - 1]) if edges[-1] else 0
+        edges.append(max(edges[-1] + 1, int(np.searchsorted(total, before + budget, side="right"))))
+    return edges
 
 
 def _tokenized_chunks(tokenizer: Callable[[str], int], budget: int, char_budget: int):
@@ -60,18 +61,16 @@ def _tokenized_chunks(tokenizer: Callable[[str], int], budget: int, char_budget:
 
     @F.pandas_udf(out_type)
     def pack(texts: pd.Series) -> pd.Series:
-        res = []
+        res, known = [], {}
         for t in texts:
             words = (t or "").split()
             try:
-                lens = [int(tokenizer(w)) for w in words]
-                ids = greedy_pack(lens, budget)
-                chunks: dict[int, list] = {}
-                for w, n, i in zip(words, lens, ids):
-                    c = chunks.setdefault(i, [[], 0])
-                    c[0].append(w)
-                    c[1] += n
-                res.append([{"text": " ".join(ws), "tokens": n} for ws, n in chunks.values()]
+                for w in words:
+                    if w not in known:
+                        known[w] = int(tokenizer(w))
+                lengths = [known[w] for w in words]
+                edges = greedy_pack(lengths, budget)
+                res.append([{"text": " ".join(words[a:b]), "tokens": sum(lengths[a:b])} for a, b in zip(edges, edges[1:])]
                            or [{"text": "", "tokens": 0}])
             except Exception:
                 s = t or ""

@@ -9,56 +9,89 @@ partition sizes and the rows come from the same materialisation.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import groupby
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from riskwire.session import shared_root, ship_with_tasks
 
-from riskwire.session import shared_root
+ship_with_tasks()
 
 _LOW_BITS = (1 << 33) - 1
-# Rows that one group of a rolling window holds, however long the table is.
-BLOCK_ROWS = 100_000
+
+
+def sorted_ranges(df: DataFrame, order_col: str, partitions: int | None = None) -> DataFrame:
+    """``df`` in partitions that are ranges of ``order_col`` and sorted by it, checkpointed,
+    with the number of the partition (_p) and of the row within it (_local)."""
+    shared_root(df.sparkSession)
+    return (df.repartitionByRange(*([partitions] if partitions else []), order_col)
+            .sortWithinPartitions(order_col)
+            .withColumn("_m", F.monotonically_increasing_id())
+            .withColumn("_p", F.shiftright("_m", 33))
+            .withColumn("_local", F.col("_m").bitwiseAND(F.lit(_LOW_BITS)))
+            .drop("_m").checkpoint(eager=True))
 
 
 def dense_row_numbers(df: DataFrame, order_col: str, out: str = "_rn",
                       partitions: int | None = None) -> DataFrame:
     """``df`` with ``out`` = 0-based position in ``order_col`` order (ties by arrival)."""
-    shared_root(df.sparkSession)
-    ranged = (df.repartitionByRange(*([partitions] if partitions else []), order_col)
-              .sortWithinPartitions(order_col)
-              .withColumn("_m", F.monotonically_increasing_id())
-              .withColumn("_p", F.shiftright("_m", 33))
-              .withColumn("_local", F.col("_m").bitwiseAND(F.lit(_LOW_BITS)))
-              .checkpoint(eager=True))
+    ranged = sorted_ranges(df, order_col, partitions)
     sizes = ranged.groupBy("_p").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select("_p", F.coalesce(F.sum("_n").over(
         Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
     return (ranged.join(F.broadcast(offsets), "_p")
             .withColumn(out, F.col("_off") + F.col("_local"))
-            .drop("_m", "_p", "_local", "_off"))
+            .drop("_p", "_local", "_off"))
 
 
 def rolling_mean(df: DataFrame, order_col: str, value_col: str, frame: int = 20,
-                 out: str = "rolling", block_rows: int = BLOCK_ROWS) -> DataFrame:
+                 out: str = "rolling", partitions: int | None = None) -> DataFrame:
     """Mean of ``value_col`` over each row and the ``frame - 1`` rows before it in
     ``order_col`` order. NULLs take a slot but no share of the mean.
 
-    Rows are cut into blocks of consecutive positions; the last ``frame - 1`` rows
-    of each block are copied into the next block so that every frame is complete
-    inside one block, and the window runs per block in parallel.
+    The rows are shuffled once, into sorted ranges. Of each range only the last
+    ``frame - 1`` values go to the ranges behind it, so what comes to the driver are as
+    many numbers for each partition; the means are then taken within the ranges.
     """
-    numbered = dense_row_numbers(df, order_col)
-    block_rows = max(block_rows, frame)
-    blk = F.floor(F.col("_rn") / block_rows)
-    carry = (F.col("_rn") % block_rows) >= block_rows - (frame - 1)
-    tagged = numbered.withColumn("_copies", F.when(
-        carry & F.lit(frame > 1),
-        F.array(F.struct(blk.alias("b"), F.lit(False).alias("carry")),
-                F.struct((blk + 1).alias("b"), F.lit(True).alias("carry"))))
-        .otherwise(F.array(F.struct(blk.alias("b"), F.lit(False).alias("carry")))))
-    exploded = tagged.select("*", F.explode("_copies").alias("_c")).drop("_copies")
-    w = Window.partitionBy("_c.b").orderBy("_rn").rowsBetween(-(frame - 1), 0)
-    return (exploded.withColumn(out, F.avg(value_col).over(w))
-            .where(~F.col("_c.carry")).drop("_c", "_rn"))
+    ranged = sorted_ranges(df.withColumn("_v", F.col(value_col).cast("double")), order_col, partitions)
+
+    def ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = []
+        for batch in batches:
+            rows = [*rows, *batch.slice(max(0, len(batch) - frame + 1)).to_pylist()][1 - frame:]
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows, batch.schema)
+
+    before, last = {}, []
+    found = ranged.select("_p", "_local", "_v").mapInArrow(ends, "_p long, _local long, _v double").collect() if frame > 1 else []
+    for p, own in groupby(sorted(found, key=lambda r: r[:2]), key=lambda r: r[0]):
+        before[p] = last
+        last = (last + [r[2] for r in own])[1 - frame:]
+    columns = df.columns
+
+    def roll(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values = known = None
+        for batch in batches:
+            if not len(batch):
+                continue
+            new, p = batch.column(len(columns)), batch.column(len(columns) + 1)[0].as_py()
+            if values is None:  # the frame of a range's first row begins in the ranges before it
+                start = [None] * (frame - 1) + before.get(p, [])
+                start = start[len(start) - frame + 1:]
+                values, known = np.array([v or 0.0 for v in start], dtype=np.float64), np.array([v is not None for v in start], dtype=bool)
+            values = np.concatenate([values, new.fill_null(0.0).to_numpy(zero_copy_only=False)])
+            known = np.concatenate([known, new.is_valid().to_numpy(zero_copy_only=False)])
+            n, total = (np.lib.stride_tricks.sliding_window_view(x, frame).sum(1) for x in (known, values))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:len(columns)], pa.array(total / np.maximum(n, 1), mask=n == 0)], [*columns, out])
+            values, known = values[len(values) - frame + 1:], known[len(known) - frame + 1:]
+
+    schema = T.StructType([*df.schema.fields, T.StructField(out, T.DoubleType())])
+    return ranged.select(*columns, "_v", "_p").mapInArrow(roll, schema)
 
 
 def ids_after(df: DataFrame, order_col: str, start_after: int, out: str = "id") -> DataFrame:

@@ -1,5 +1,6 @@
 """Chunking, pooling, labels and fallback with a keyword model defined here."""
 
+import random
 import sys
 import uuid
 
@@ -26,9 +27,20 @@ def keyword_model():
 
 
 def test_greedy_pack_budget_five():
-    ids = chunks.greedy_pack([2, 2, 1, 9, 1, 4, 1], 5)
-    starts = [i for i, c in enumerate(ids) if i == 0 or c != ids[i - 1]]
-    assert starts == [0, 3, 4, 6]
+    assert chunks.greedy_pack([2, 2, 1, 9, 1, 4, 1], 5) == [0, 3, 4, 6, 7]
+
+
+def test_greedy_pack_equals_a_step_for_each_word():
+    rnd = random.Random(3)
+    for _ in range(300):
+        lengths = [rnd.choice([0, 1, 1, 2, 3, 12]) for _ in range(rnd.randint(0, 40))]
+        edges, used = [0], 0
+        for i, n in enumerate(lengths):
+            if used + n > 10 and i > edges[-1]:
+                edges.append(i)
+                used = 0
+            used += n
+        assert chunks.greedy_pack(lengths, 10) == edges + [len(lengths)] * bool(lengths)
 
 
 def test_word_chunks_rejoin_to_words(spark):

@@ -3,6 +3,7 @@
 import datetime
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -24,14 +25,17 @@ def test_rolling_frame_counts_null_slots(spark):
     assert got == [1.0, 1.0, 0.0, 0.5]
 
 
-def test_blocked_rolling_equals_global_window(spark):
+def test_rolling_over_ranges_equals_global_window(spark):
     rnd = random.Random(3)
     ids = sorted(rnd.sample(range(1, 100_000), 3000))
     rows = [(i, None if rnd.random() < 0.05 else float(rnd.random() < 0.9)) for i in ids]
     df = spark.createDataFrame(rows, "id long, s double").repartition(7)
-    blocked = rolling_mean(df, "id", "s", frame=20, out="r", block_rows=97)
-    want = df.withColumn("r", F.avg("s").over(Window.orderBy("id").rowsBetween(-19, 0)))
-    assert sorted(blocked.collect()) == sorted(want.collect())
+    # Also with ranges that are shorter than a frame.
+    for table, partitions in ((df, None), (df.where("id < 5000"), 40)):
+        found = rolling_mean(table, "id", "s", frame=20, out="r", partitions=partitions)
+        want = table.withColumn("r", F.avg("s").over(Window.orderBy("id").rowsBetween(-19, 0)))
+        assert {r.id: r.r for r in found.collect()} == {r.id: None if r.r is None else pytest.approx(r.r) for r in want.collect()}
+    assert rolling_mean(df.limit(0), "id", "s").count() == 0
 
 
 def test_ids_after_follow_order_and_stay_above_max(spark):
