@@ -18,6 +18,8 @@ RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org"
 
 # Rounds between two looks at how much is still on its way.
 ROUNDS = 8
+# Links between hosts that one task follows in a round.
+LINKS = 1_000_000
 
 
 def host_of(url: Column) -> Column:
@@ -61,14 +63,16 @@ def spread(edges: DataFrame, seeds: DataFrame, settle: float, damping: float = 0
     bounds all that is to come; the rounds end when that is less than ``settle``. Mass that
     reaches a host without links ends there. Returns (kind, host, mass).
     """
+    # Rounds are many and hosts few: each task takes as many links as it is worth starting for.
+    tasks = edges.count() // LINKS + 1
     out = edges.groupBy("kind", "source").agg(F.sum("weight").alias("total"))
-    steps = checkpointed(edges.join(out, ["kind", "source"]).select("kind", F.col("source").alias("host"), "target", (damping * F.col("weight") / F.col("total")).alias("share")))
-    start = checkpointed(seeds.select("kind", "host", (F.col("seed") * (1 - damping)).alias("mass")))
+    steps = checkpointed(edges.join(out, ["kind", "source"]).select("kind", F.col("source").alias("host"), "target", (damping * F.col("weight") / F.col("total")).alias("share")).coalesce(tasks))
+    start = checkpointed(seeds.select("kind", "host", (F.col("seed") * (1 - damping)).alias("mass")).coalesce(tasks))
     mass, total, before = start, 0.0, -1.0
     while (total - before) * damping ** ROUNDS / (1 - damping ** ROUNDS) > settle:
         for _ in range(ROUNDS):
             moved = mass.join(steps, ["kind", "host"]).select("kind", F.col("target").alias("host"), (F.col("mass") * F.col("share")).alias("mass"))
-            mass = moved.union(start).groupBy("kind", "host").agg(F.sum("mass").alias("mass"))
+            mass = moved.union(start).groupBy("kind", "host").agg(F.sum("mass").alias("mass")).coalesce(tasks)
         mass = checkpointed(mass)
         total, before = mass.agg(F.sum("mass")).first()[0] or 0.0, total
     return mass
