@@ -59,13 +59,6 @@ def memberships(docs: DataFrame, weights: DataFrame, domains: list[str], sharpne
     return sums.select("row", "doc_id", "key", "n_tokens", F.array(*(o / total for o in odds)).alias("p"))
 
 
-def _dot(row: Column, factors: list[float]) -> Column:
-    out = F.lit(0.0)
-    for i, f in enumerate(factors):
-        out = out + row[i] * F.lit(float(f))
-    return out
-
-
 def _solve(matrix: list[list[float]], right: list[float]) -> list[float]:
     """Gaussian elimination; one row for each domain."""
     rows = [[*line, r] for line, r in zip(matrix, right, strict=True)]
@@ -100,11 +93,11 @@ def fit_rates(members: DataFrame, targets: list[float], floor: float, rounds: in
     # Steps are shared out by membership; the small ridge keeps absent domains from mattering.
     gram = [[float(sums[k + i * k + j] or 0.0) + (1e-6 * total if i == j else 0.0) for j in range(k)] for i in range(k)]
     rate, misses, miss = F.lit(1.0), [], 0.0
-    for _ in range(rounds):
+    for left in range(rounds, -1, -1):
         got = members.agg(*(F.sum(x * rate) for x in own)).first()
         gap = [w - float(g or 0.0) for w, g in zip(want, got, strict=True)]
         miss = max(map(abs, gap)) / size
-        if miss < tolerance:
+        if miss < tolerance or not left:
             break
         misses.append(_solve(gram, gap))
         steps = F.array(*(F.array(*map(F.lit, m)) for m in misses))
@@ -124,8 +117,10 @@ def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], floor:
 
     ``labelled`` (doc_id, domain) names domains of some documents. ``key`` is the column by
     which rows are told apart where a doc_id may be null or repeated; ``labelled`` and the
-    result then have it too. Returns one row for each row of ``docs``: doc_id, n_tokens, memberships (a map by domain), rate and copies, the
-    rate rounded up or down by a hash of the doc_id so that the mean is kept. With a floor
+    result then have it too. Returns one row for each row of ``docs``: doc_id, n_tokens, memberships (a map by domain), rate, copies, the
+    rate rounded up or down by a hash of the doc_id so that the mean is kept, and target_miss,
+    equal in all rows: by how much the worst domain misses its target, as a share of all
+    tokens. A large one means that these documents can't meet the targets. With a floor
     of 1 no document is lost and scarce domains are repeated; with 0 common ones are thinned.
     """
     domains = sorted(targets)
@@ -135,8 +130,8 @@ def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], floor:
     texts = docs.select(F.col(key).alias("id"), "text").join(F.broadcast(sample), F.col("id") == F.col("key"))
     weights = written(learn(texts.select("text", "domain"), domains), "domain-weights")
     members = written(memberships(docs, weights, domains, key=key), "memberships")
-    rate, _ = fit_rates(members, weight, floor)
+    rate, miss = fit_rates(members, weight, floor)
     uniform = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
     names = ["doc_id"] if key == "doc_id" else ["doc_id", F.col("key").alias(key)]
     return (members.select(*names, "n_tokens", F.map_from_arrays(F.array(*map(F.lit, domains)), "p").alias("memberships"), rate.alias("rate"))
-            .withColumn("copies", F.floor(F.col("rate") + uniform).cast("int")))
+            .withColumn("copies", F.floor(F.col("rate") + uniform).cast("int")).withColumn("target_miss", F.lit(miss)))

@@ -33,8 +33,8 @@ def test_counts_equal_the_plain_rules(monkeypatch):
 def test_a_poor_host_is_rejected_with_its_good_documents(spark, docs):
     good, poor = " ".join(f"word{i}" for i in range(30)), "short"
     rows = [("good", good)] * 60 + [("good", poor)] * 2 + [("poor", poor)] * 50 + [("poor", good)] * 5 + [(None, good)] + [("tiny", poor)] + [("tiny", good)]
-    table = spark.createDataFrame([(i, h, t, "clash") for i, (h, t) in enumerate(rows)], "doc_id long, source string, text string, rejected_host string")
-    kept = quality_rules.judge(table.drop("rejected_host")).groupBy("source").agg(F.sum(F.col("kept").cast("int")).alias("n")).collect()
+    table = spark.createDataFrame([(i, h, t, "clash") for i, (h, t) in enumerate(rows)], "doc_id long, source string, text string, host_rejected string")
+    kept = quality_rules.judge(table).groupBy("source").agg(F.sum(F.col("kept").cast("int")).alias("n")).collect()
     found = {r.source: r.n for r in kept}
     assert found["good"] == 60 and found["poor"] == 0 and found[None] == 1
     assert quality_rules.judge(table.limit(0)).count() == 0
@@ -120,4 +120,8 @@ def test_rates_meet_the_targets_and_keep_every_document(spark):
     total = found.agg(*(F.sum(F.col("rate") * F.col("n_tokens") * F.col("memberships")[d]).alias(d) for d in "ab")).first()
     assert abs(total.b / (total.a + total.b) - 0.3) < 0.01
     assert found.count() == 402 and found.agg(F.min("copies")).first()[0] >= 1
+    assert found.first().target_miss < 0.01
+    # No document belongs to the third domain, so its target can't be met.
+    missed = mixing.mix(table.drop("domain"), table.select("doc_id", "domain"), {"a": 0.5, "b": 0.2, "absent": 0.3}).first().target_miss
+    assert missed > 0.1
     assert mixing.mix(table.limit(0), table.select("doc_id", "domain"), {"a": 1.0}).count() == 0
