@@ -8,7 +8,7 @@ proven small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskwire.functions.dates import published_date, strict_date
@@ -157,3 +157,29 @@ def feature_drift(features: DataFrame, macro_daily: DataFrame) -> DataFrame:
         F.struct(F.lit(m).alias("feature"), F.col(m).alias("value"), (F.col(m) - F.col(f"before_{m}")).alias("change"),
                  (F.col(f"revision_{m}") if m in MACRO_COLUMNS else F.lit(None).cast("double")).alias("revision"))
         for m in measures])).alias("row")).select("date", "row.*")
+
+
+def point_in_time_features(scored: DataFrame, macro_daily: DataFrame) -> DataFrame:
+    """Per date and country, the features as they could be known at the end of that day, and the final label.
+
+    ``scored`` are articles with their ``batch_timestamp``. A batch is known from the day written
+    in it, a macro row from its release but not before its own date. Of the known macro rows the
+    one with the latest date counts, in its latest known release. A batch or macro row without a
+    usable time is never known; risk_score is made from everything, hindsight included.
+    """
+    known = published_date("batch_timestamp") <= F.col("date")
+    daily = (scored.where("date is not null and country is not null").groupBy("date", "country")
+             .agg(F.avg("score").alias("sentiment_score"), F.avg(F.when(known, F.col("score"))).alias("known_score"),
+                  F.count(F.when(known, 1)).alias("articles")))
+    labelled = risk_score(join_macro(daily, read_macro(macro_daily)))
+
+    # What is known only grows, so the row in force is a running maximum by date and release.
+    # It runs over one row for each calendar day, however many releases and countries there are.
+    row = F.struct(strict_date("date").alias("macro_date"), "released_at", *[nan_to_null(F.col(c).cast("double")).alias(c) for c in MACRO_COLUMNS])
+    releases = (macro_daily.select(row.alias("row")).where("row.macro_date is not null and row.released_at is not null")
+                .groupBy(F.greatest("row.macro_date", F.to_date("row.released_at")).alias("date")).agg(F.max("row").alias("row")))
+    days = releases.unionByName(daily.select("date").distinct(), allowMissingColumns=True).groupBy("date").agg(F.max("row").alias("row"))
+    in_force = days.select("date", F.max("row").over(Window.orderBy("date").rowsBetween(Window.unboundedPreceding, 0)).alias("row"))
+    return labelled.select("date", "country", "known_score", "articles", "risk_score").join(in_force, "date", "left").select(
+        "date", "country", F.col("known_score").alias("sentiment_score"), "articles", "row.macro_date",
+        *[f"row.{c}" for c in MACRO_COLUMNS], "risk_score")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskwire.functions.dates import truncate_to_hour
@@ -148,3 +148,25 @@ def recent_feedback(feedback: DataFrame) -> DataFrame:
 def first_rows(df: DataFrame, n: int = 10, key: str = "id") -> DataFrame:
     """The ``n`` rows with the smallest ``key``, in key order (a top-k, not a sort)."""
     return df.orderBy(F.asc_nulls_last(key)).limit(n)
+
+
+def session_cohorts(interactions: DataFrame, feedback: DataFrame) -> DataFrame:
+    """Requests and ratings of the sessions that began in one week, for each week since.
+
+    cohort is the Monday of the week of a session's earliest request, week the number of
+    weeks from there on (negative for ratings given before it). Both logs are first reduced
+    to a row per session and week, so a busy session is no heavier than others from then on.
+    Rows without a session or time, and ratings of sessions without requests, are left out.
+    """
+    ratings = {"usability_rating": "avg_usability", "accuracy_rating": "avg_accuracy", "would_recommend": "recommend_rate"}
+    monday = F.trunc(F.to_date("timestamp"), "week").alias("monday")
+    requests = interactions.groupBy("session_id", monday).agg(F.count(F.lit(1)).alias("requests"))
+    rated = feedback.groupBy("session_id", monday).agg(
+        F.count(F.lit(1)).alias("ratings"), *[F.sum(c).alias(f"{c}_sum") for c in ratings], *[F.count(c).alias(f"{c}_count") for c in ratings])
+    weeks = requests.unionByName(rated, allowMissingColumns=True).where("session_id is not null and monday is not null")
+    first_request = F.min(F.when(F.col("requests").isNotNull(), F.col("monday"))).over(Window.partitionBy("session_id"))
+    return (weeks.withColumn("cohort", first_request).where("cohort is not null")
+            .groupBy("cohort", (F.date_diff("monday", "cohort") / 7).cast("int").alias("week"))
+            .agg(F.count("requests").alias("sessions"), F.coalesce(F.sum("requests"), F.lit(0)).alias("requests"),
+                 F.coalesce(F.sum("ratings"), F.lit(0)).alias("ratings"),
+                 *[F.try_divide(F.sum(f"{c}_sum"), F.sum(f"{c}_count")).alias(name) for c, name in ratings.items()]))

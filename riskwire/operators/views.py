@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskwire.functions.dates import date_or_datetime
+from riskwire.functions.dates import date_or_datetime, strict_date
 from riskwire.functions.numeric import decimal_or_null
 
 DATE_COLUMN_NAMES = ("date", "timestamp", "published_at")
@@ -98,6 +98,42 @@ def average_rating(feedback: DataFrame, places: int = 2) -> DataFrame:
                         F.count(r).alias("ratings"))
 
 
+FILTER_COLUMNS = ("filters_countries", "filters_start_date", "filters_end_date", "filters_versions")
+
+
+def rated_views(feedback: DataFrame, view: DataFrame) -> DataFrame:
+    """Each dashboard rating with the rows and the mean risk of the view that its filters select.
+
+    The filters are as the feedback file has them: comma-joined values and days, empty or NULL
+    for no filter; an unusable day is no bound. A rating that isn't a number becomes NULL.
+
+    The view is first summed up for each country, version and day, and once more over all
+    countries and all versions, which stand as ``*``. Filters used by many ratings are looked
+    up once. So the join grows with the distinct filters and their days, not with the view.
+    """
+    def choices(column):
+        chosen = F.transform(F.array_distinct(F.split(column, ",")), lambda v: F.concat(F.lit("="), v))
+        return F.explode(F.when(F.coalesce(F.col(column), F.lit("")) == "", F.array(F.lit("*"))).otherwise(chosen))
+
+    def either(column):
+        return F.explode(F.array(F.lit("*"), F.concat(F.lit("="), column)))
+
+    sums = [F.sum("rows").alias("rows"), F.sum("risk").alias("risk")]
+    days = (view.where("date is not null").groupBy("country", "model_version", F.to_date("date").alias("day"))
+            .agg(F.count(F.lit(1)).alias("rows"), F.sum("risk_score").alias("risk")))
+    cells = (days.withColumn("one_country", either("country")).withColumn("one_version", either("model_version"))
+             .groupBy("one_country", "one_version", "day").agg(*sums))
+    filters = feedback.select(*FILTER_COLUMNS).distinct()
+    chosen = (filters.withColumn("one_country", choices("filters_countries")).withColumn("one_version", choices("filters_versions"))
+              .withColumn("start", strict_date("filters_start_date")).withColumn("end", strict_date("filters_end_date")))
+    inside = F.coalesce(F.col("day") >= F.col("start"), F.lit(True)) & F.coalesce(F.col("day") <= F.col("end"), F.lit(True))
+    found = chosen.join(cells, ["one_country", "one_version"]).where(inside).groupBy(*FILTER_COLUMNS).agg(*sums)
+    found = found.select(*[F.col(c).alias(f"of_{c}") for c in FILTER_COLUMNS], "rows", (F.col("risk") / F.col("rows")).alias("avg_risk"))
+    same = [F.col(c).eqNullSafe(F.col(f"of_{c}")) for c in FILTER_COLUMNS]
+    return feedback.join(found, same, "left").select(
+        "timestamp", decimal_or_null("rating").alias("rating"), *FILTER_COLUMNS, F.coalesce("rows", F.lit(0)).alias("rows"), "avg_risk")
+
+
 def latest_predictions(view: DataFrame, n: int = 200) -> DataFrame:
     """The newest ``n`` rows (NULL dates last) with the columns a preview shows."""
     cols = [c for c in ("country", "date", "title", "risk_score", "model_version") if c in view.columns]
@@ -143,3 +179,21 @@ def formula_risk(df: DataFrame, weights=None, out: str = "predicted") -> DataFra
         if c in df.columns:
             total = total + F.lit(float(w)) * F.col(c)
     return df.withColumn(out, total)
+
+
+def compare_scores(df: DataFrame, first: str, second: str, by: str = "country") -> DataFrame:
+    """Per ``by``: articles, both mean scores, how often the signs agree, and the correlation.
+
+    The correlation is NULL where one of the scores never varies.
+    """
+    constant = (F.min(first) == F.max(first)) | (F.min(second) == F.max(second))
+    spread = F.stddev_pop(first) * F.stddev_pop(second)  # F.corr fails for a score that never varies
+    return df.groupBy(by).agg(
+        F.count(F.lit(1)).alias("articles"), F.avg(first).alias(f"{first}_mean"), F.avg(second).alias(f"{second}_mean"),
+        F.avg((sign(first) == sign(second)).cast("double")).alias("agreement"),
+        F.when(~constant, F.try_divide(F.covar_pop(first, second), spread)).alias("correlation"))
+
+
+def sign(score: str):
+    """-1, 0 or 1; sizes below 1e-9 are zero."""
+    return F.when(F.abs(score) < 1e-9, 0.0).otherwise(F.signum(score))

@@ -140,6 +140,30 @@ def train_country_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forest.predict(model, rows).select("date", "country", "risk_score", "predicted_risk")
 
 
+def score_headlines(spark: SparkSession, tables_dir: str, model_version: str = "v1", export: str | None = None) -> DataFrame:
+    """Every distinct headline with its sentiment, the macro values of its date and the risk predicted from them.
+
+    The rows replace those of the same ``model_version`` in ``export``, the dashboard's input (a
+    new folder by default), and leave other versions there as they are; without any headline all
+    stay. A headline that lacks one of the four values has no predicted risk. Articles are
+    scored once, for the model's training rows and for the headlines.
+    """
+    articles = stored(news_jobs.scored_headlines(spark, tables_dir), "scored-headlines")
+    macro = news_jobs.read_macro(spark, tables_dir)
+    rows = stored(feat.complete_rows(feat.country_features_from(feat.daily_country_sentiment(articles), macro),
+                                     columns=(*FEATURES, "risk_score")), "country-training-rows")
+    headlines = feat.join_macro(articles.dropDuplicates(["digest"]).withColumnRenamed("score", "sentiment_score"), macro)
+    if rows.isEmpty():  # then no headline has all four values
+        scored = headlines.withColumn("predicted_risk", F.lit(None).cast("double"))
+    else:
+        scored = forest.predict_known(fit_and_save(spark, rows, "country-risk-forest")[0], headlines)
+    out = scored.select("country", "title", "url", "date", *FEATURES, F.col("predicted_risk").alias("risk_score"),
+                        F.lit(model_version).alias("model_version"))
+    path = export or new_work_dir(spark, "dashboard-input")
+    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("model_version").parquet(path)
+    return spark.read.schema(out.schema).parquet(path).where(F.col("model_version") == model_version)
+
+
 BACKTEST_SCHEMA = "date date, country string, risk_score double, baseline_risk double, predicted_risk double"
 
 

@@ -141,6 +141,18 @@ def country_daily_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feat.country_features_from(daily_country_sentiment(spark, tables_dir), _macro(spark, tables_dir))
 
 
+def scored_headlines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every batch article's headline, url, date, country and score, with a digest that copies share."""
+    articles = _articles(spark, tables_dir).withColumn("digest", news.article_digest())
+    return feat.scored_articles(articles, read_table(spark, tables_dir, "sentiment_lexicon"), keep=("digest", "title", "url"))
+
+
+def point_in_time_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A training table without hindsight: only what was polled and released by each day, beside the final label."""
+    scored = stored(_scored(spark, tables_dir).select("date", "country", "batch_timestamp", "score"), "scored-articles")
+    return feat.point_in_time_features(scored, read_table(spark, tables_dir, "macro_daily"))
+
+
 # ---- headline responses -------------------------------------------------------------
 
 def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -392,3 +404,20 @@ SELECT response_id, country, fetched_at, CASE WHEN readable IS NULL THEN 'unread
        readable ->> '$.code' AS code, readable ->> '$.message' AS message,
        (SELECT min(o.fetched_at) FROM u o WHERE o.usable AND o.country = u.country AND o.fetched_at > u.fetched_at) AS recovered_at, body
 FROM u WHERE NOT usable"""
+
+POINT_IN_TIME_FEATURES_SQL = f"""WITH {SCORED_ARTICLES_CTE},
+known AS (
+  SELECT date, country, avg(score) AS sentiment_score, count(*) AS articles
+  FROM (SELECT *, {PUBLISHED_DATE_EXPR.replace('publishedAt', 'batch_timestamp')} AS polled FROM scored)
+  WHERE polled <= date GROUP BY date, country),
+releases AS (
+  SELECT try_cast(date AS DATE) AS macro_date, released_at,
+         CASE WHEN NOT isnan(gdp) THEN gdp END AS gdp, CASE WHEN NOT isnan(unemployment) THEN unemployment END AS unemployment,
+         CASE WHEN NOT isnan(cpi) THEN cpi END AS cpi
+  FROM macro_daily WHERE regexp_full_match(date, '\\d{{4}}-\\d{{2}}-\\d{{2}}') AND try_cast(date AS DATE) IS NOT NULL),
+in_force AS (
+  SELECT d.date, r.* FROM (SELECT DISTINCT date FROM daily_country) d
+  JOIN releases r ON r.macro_date <= d.date AND CAST(r.released_at AS DATE) <= d.date
+  QUALIFY row_number() OVER (PARTITION BY d.date ORDER BY r.macro_date DESC, r.released_at DESC) = 1)
+SELECT c.date, c.country, k.sentiment_score, coalesce(k.articles, 0) AS articles, f.macro_date, f.gdp, f.unemployment, f.cpi, c.risk_score
+FROM ({COUNTRY_DAILY_FEATURES_SQL}) c LEFT JOIN known k USING (date, country) LEFT JOIN in_force f USING (date)"""

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from riskwire.functions.text import WS_CLASS, clean_text, strip_ws
 from riskwire.operators import chunks as chunking
+from riskwire.operators import views
 from riskwire.operators import classifier as clf
-from riskwire.session import read_table, spread
+from riskwire.session import new_work_dir, read_table, spread
 from riskwire.sources import news
+from riskwire.sources.tables import stored
 
 KEYS = ["response_id", "position"]
 
@@ -63,6 +65,19 @@ def classifier_sentiment(responses: DataFrame, model_factory: Callable[[], Calla
     return scored.select(*KEYS, F.when(F.col("blank"), clf.neutral_default()).otherwise(F.col("sentiment")).alias("sentiment"))
 
 
+def compare_scorers(lexicon_scores: DataFrame, classified: DataFrame, disputed: str | None = None) -> DataFrame:
+    """Lexicon and classifier sentiment compared on the same articles, country by country.
+
+    Takes what ``news_jobs.article_sentiment`` and ``classifier_sentiment`` return. Articles whose
+    two scores differ in sign are written, with both, to ``disputed`` (a new folder by default).
+    """
+    both = stored(lexicon_scores.select(*KEYS, "country", F.col("score").alias("lexicon")).join(
+        classified.select(*KEYS, F.col("sentiment.score").alias("classifier")), KEYS), "paired-scores")
+    both.where(views.sign("lexicon") != views.sign("classifier")).write.parquet(
+        disputed or new_work_dir(both.sparkSession, "disputed-articles"))
+    return views.compare_scores(both, "lexicon", "classifier")
+
+
 # ---- reference SQL (DuckDB); view: headline_responses --------------------------------
 
 _WS = WS_CLASS

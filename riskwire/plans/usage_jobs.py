@@ -103,6 +103,11 @@ def session_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.avg(F.col("success").cast("double")).alias("success_rate"))
 
 
+def session_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many sessions of a week return in later weeks, and how they rate the tool then."""
+    return usage.session_cohorts(_interactions(spark, tables_dir), _feedback(spark, tables_dir))
+
+
 def attribute_feedback(spark: SparkSession, tables_dir: str, report: str | None = None) -> DataFrame:
     """Each rating with the request it judges; writes a comparison of the models to
     ``report`` (a new folder by default)."""
@@ -259,3 +264,13 @@ judged AS (
   FROM rated r JOIN interactions i ON i.session_id = r.session_id AND i.feature = r.feature AND i."timestamp" <= r."timestamp")
 SELECT r.id, j.request_id, j.model_name, j.latency_ms, r.usability_rating, r.accuracy_rating, r.would_recommend
 FROM rated r LEFT JOIN judged j ON j.n = r.n AND j.place = 1"""
+SESSION_COHORTS_SQL = """
+WITH began AS (
+  SELECT session_id, CAST(date_trunc('week', min("timestamp")) AS DATE) AS cohort FROM interactions GROUP BY session_id),
+events AS (
+  SELECT session_id, "timestamp", true AS request, NULL AS u, NULL AS a, NULL AS r FROM interactions
+  UNION ALL SELECT session_id, "timestamp", false, usability_rating, accuracy_rating, would_recommend FROM feedback)
+SELECT cohort, CAST(date_diff('day', cohort, CAST(date_trunc('week', "timestamp") AS DATE)) // 7 AS INTEGER) AS week,
+       count(DISTINCT session_id) FILTER (WHERE request) AS sessions, count(*) FILTER (WHERE request) AS requests,
+       count(*) FILTER (WHERE NOT request) AS ratings, avg(u) AS avg_usability, avg(a) AS avg_accuracy, avg(r) AS recommend_rate
+FROM events JOIN began USING (session_id) GROUP BY ALL"""

@@ -39,6 +39,11 @@ def average_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     return views.average_rating(read_table(spark, tables_dir, "dashboard_feedback"))
 
 
+def rated_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each dashboard rating judged: the size and the mean risk of its view."""
+    return views.rated_views(read_table(spark, tables_dir, "dashboard_feedback"), _view(spark, tables_dir))
+
+
 def latest_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest 200 rows of the risk view."""
     return views.latest_predictions(_view(spark, tables_dir))
@@ -115,3 +120,15 @@ FROM (SELECT risk_score AS y, risk_score - (0.4 * sentiment_score + -0.2 * gdp +
       FROM ({CONFORM_RISK_VIEW_SQL})
       WHERE sentiment_score IS NOT NULL AND gdp IS NOT NULL AND unemployment IS NOT NULL)"""
 RISK_DASHBOARD_EXPORT_SQL = FILTER_RISK_VIEW_SQL
+_DAY = r"CASE WHEN regexp_full_match(@C@, '\d{4}-\d{2}-\d{2}') THEN try_cast(@C@ AS DATE) END"
+RATED_VIEWS_SQL = f"""
+WITH f AS (
+  SELECT row_number() OVER () AS id, *, {_DAY.replace('@C@', 'filters_start_date')} AS first_day,
+         {_DAY.replace('@C@', 'filters_end_date')} AS last_day FROM dashboard_feedback)
+SELECT "timestamp", {_NUM.replace('@C@', 'rating')} AS rating, filters_countries, filters_start_date, filters_end_date,
+       filters_versions, count(v.date) AS rows, avg(v.risk_score) AS avg_risk
+FROM f LEFT JOIN (SELECT country, model_version, risk_score, date FROM ({CONFORM_RISK_VIEW_SQL}) WHERE date IS NOT NULL) v
+  ON (filters_countries = '' OR list_contains(string_split(filters_countries, ','), v.country))
+ AND (filters_versions = '' OR list_contains(string_split(filters_versions, ','), v.model_version))
+ AND (first_day IS NULL OR CAST(v.date AS DATE) >= first_day) AND (last_day IS NULL OR CAST(v.date AS DATE) <= last_day)
+GROUP BY id, "timestamp", f.rating, filters_countries, filters_start_date, filters_end_date, filters_versions"""

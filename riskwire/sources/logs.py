@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskwire.functions.dates import iso_local_timestamp
+from riskwire.session import shared_root
 
 CSV_OPTIONS = {"header": True, "escape": '"', "quote": '"', "multiLine": True,
                "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -23,9 +24,15 @@ def append_parquet(df: DataFrame, path: str) -> None:
 
 def append_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Append rows to a CSV folder with a header in every file, quoting text that
-    holds commas, quotes or line breaks (quotes doubled)."""
-    out = df.coalesce(1) if single_file else df
-    out.write.mode("append").options(**CSV_OPTIONS).csv(path)
+    holds commas, quotes or line breaks (quotes doubled).
+
+    For a ``single_file`` the rows are first computed, and sorted, in many tasks and kept in
+    the shared folder; one task then only copies them to the file, in their order.
+    """
+    if single_file:
+        shared_root(df.sparkSession)
+        df = df.checkpoint().coalesce(1)
+    df.write.mode("append").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

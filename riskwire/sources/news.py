@@ -29,6 +29,11 @@ def explode_batches(batches: DataFrame) -> DataFrame:
             .select(*BATCH_CONTEXT, *[F.col(f"a.{f}").alias(f) for f in schemas.ARTICLE_FIELDS]))
 
 
+def article_digest() -> Column:
+    """Equal for two articles if all their fields are."""
+    return F.sha2(F.to_json(F.struct(*schemas.ARTICLE_FIELDS)), 256)
+
+
 def distinct_articles(articles: DataFrame) -> DataFrame:
     """Each distinct article once, with its date, the number of polls it occurs in and the first and last of them.
 
@@ -36,7 +41,7 @@ def distinct_articles(articles: DataFrame) -> DataFrame:
     so that long texts are neither sorted nor compared.
     """
     article = F.struct(*schemas.ARTICLE_FIELDS)
-    return (articles.select(F.sha2(F.to_json(article), 256).alias("digest"), article.alias("article"), "batch_timestamp")
+    return (articles.select(article_digest().alias("digest"), article.alias("article"), "batch_timestamp")
             .groupBy("digest").agg(
                 F.any_value("article").alias("article"), F.count_distinct("batch_timestamp").alias("polls"),
                 F.min("batch_timestamp").alias("first_seen"), F.max("batch_timestamp").alias("last_seen"))

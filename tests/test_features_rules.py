@@ -72,3 +72,17 @@ def test_snapshot_table_versions(spark):
     tab.commit(feat.upsert_by_date(tab.read(), spark.createDataFrame([(D2, 0.2, 1.0, 1.0, 1.0)], FEATURES)))
     assert tab.current()[0] == 1
     assert sorted(r.date for r in tab.read().collect()) == [D1, D2]
+
+
+def test_features_hold_only_what_was_known_on_their_day(spark):
+    articles = [(D1, "us", "2024-01-01T23:00:00", 0.5), (D1, "us", "2024-01-02T00:00:00", -0.5), (D2, "us", "2024-01-03", 1.0),
+                (D3, "us", None, 0.2), (None, "us", "2024-01-01", 0.2)]
+    scored = spark.createDataFrame(articles, "date date, country string, batch_timestamp string, score double")
+    at = datetime.datetime
+    macro = [("2024-01-01", 1.0, 5.0, 2.0, at(2024, 1, 2, 9)), ("2024-01-01", 3.0, None, float("nan"), at(2024, 1, 3, 8)),
+             ("2023-12-31", 9.0, 9.0, 9.0, at(2024, 1, 3, 10)), ("2024-01-09", 7.0, 7.0, 7.0, at(2024, 1, 1))]
+    macro = spark.createDataFrame(macro, "date string, gdp double, unemployment double, cpi double, released_at timestamp_ntz")
+    out = {r.date: r for r in feat.point_in_time_features(scored, macro).collect()}
+    assert [tuple(out[d])[2:8] for d in (D1, D2, D3)] == [
+        (0.5, 1, None, None, None, None), (None, 0, D1, 1.0, 5.0, 2.0), (None, 0, D1, 3.0, None, None)]
+    assert out[D1].risk_score == 0.4 * 0.0 - 0.2 * 3.0  # with the later batch and the revision

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from riskwire.operators import explain, forest
 from riskwire.plans import model_jobs as mj
+from riskwire.plans import news_jobs as nj
 from riskwire.sources import runs
 
 
@@ -111,3 +112,30 @@ def test_shap_summary_exact_parts(spark):
         for q, val in ((0.25, r.p25), (0.5, r.p50), (0.75, r.p75)):
             rank = phis.index(val) + 1
             assert abs(rank - q * len(phis)) <= 0.01 * len(phis) + 1
+
+
+def test_scored_headlines_replace_their_version_only(spark, sf001, tmp_path):
+    export = str(tmp_path / "export")
+    first = mj.score_headlines(spark, sf001, "v1", export).collect()
+    mj.score_headlines(spark, sf001, "v2", export)
+    again = mj.score_headlines(spark, sf001, "v1", export)
+    assert sorted(first, key=str) == sorted(again.collect(), key=str)
+    assert {r[0]: r[1] for r in spark.read.parquet(export).groupBy("model_version").count().collect()} == {"v1": len(first), "v2": len(first)}
+    assert len(first) == nj.article_archive(spark, sf001).count()
+    labels = [r.risk_score for r in mj.country_training_rows(spark, sf001).collect()]
+    for r in first:
+        complete = None not in (r.sentiment_score, r.gdp, r.unemployment, r.cpi)
+        assert (r.risk_score is not None) == complete
+        assert not complete or min(labels) - 1e-9 <= r.risk_score <= max(labels) + 1e-9
+
+
+def test_headlines_without_macro_values_have_no_risk(spark, tmp_path):
+    article = ("Bank gains", None, None, "s", "u", "2024-01-01", "us")
+    fields = "title string, description string, content string, source string, url string, publishedAt string, country string"
+    spark.createDataFrame([("f", "2024-01-01T00:00:00", [article, article])], f"file_name string, timestamp string, articles array<struct<{fields}>>") \
+        .write.parquet(str(tmp_path / "news_batches.parquet"))
+    spark.createDataFrame([("2024-01-02", 1.0, 1.0, 1.0, datetime.datetime(2024, 1, 2))],
+                          "date string, gdp double, unemployment double, cpi double, released_at timestamp_ntz").write.parquet(str(tmp_path / "macro_daily.parquet"))
+    spark.createDataFrame([("gains", 2.0)], "token string, valence double").write.parquet(str(tmp_path / "sentiment_lexicon.parquet"))
+    row, = mj.score_headlines(spark, str(tmp_path)).collect()
+    assert (row.title, row.gdp, row.risk_score) == ("Bank gains", None, None) and row.sentiment_score > 0

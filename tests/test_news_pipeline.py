@@ -28,6 +28,7 @@ CASES = [
     (nj.ingest_headlines, nj.INGEST_HEADLINES_SQL),
     (nj.write_news_batches, nj.WRITE_NEWS_BATCHES_SQL),
     (nj.quarantine_responses, nj.QUARANTINE_RESPONSES_SQL),
+    (nj.point_in_time_features, nj.POINT_IN_TIME_FEATURES_SQL),
 ]
 
 

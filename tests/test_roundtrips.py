@@ -110,3 +110,10 @@ def test_rejected_responses_and_their_recovery(spark):
     found = {r.response_id: (r.reason, r.recovered_at) for r in news.rejected_responses(df).collect()}
     assert found == {r[0]: r[4] for r in rows if r[4]}
     assert {r.response_id for r in news.parsed_responses(df).collect()} == {r[0] for r in rows if not r[4]}
+
+
+def test_one_csv_file_keeps_the_order_of_many_tasks(spark, tmp_path):
+    df = spark.range(20_000).repartition(8).orderBy("id")
+    logs.append_csv(df, str(tmp_path / "csv"), single_file=True)
+    part, = (tmp_path / "csv").glob("part-*")
+    assert part.read_text().split() == ["id", *map(str, range(20_000))]

@@ -90,3 +90,17 @@ def test_append_with_ids_continues_after_stored_maximum(spark):
     b = append_with_ids(spark, second, log, "timestamp").collect()
     assert sorted(r.id for r in b) == [3, 4] and sorted(r.success for r in b) == [0, 1]
     assert spark.read.parquet(log).count() == 4
+
+
+def test_cohorts_count_sessions_in_their_weeks(spark):
+    monday = datetime.datetime(2024, 1, 8)
+    week = datetime.timedelta(weeks=1)
+    requests = [("a", monday), ("a", monday + 2 * week), ("a", monday + 2 * week), ("b", monday - datetime.timedelta(seconds=1)),
+                ("c", monday + datetime.timedelta(days=6)), (None, monday), ("c", None)]
+    ratings = [("a", monday - week, 4, None), ("a", monday, 2, 1), ("a", monday, None, 0), ("x", monday, 1, 1)]
+    requests = spark.createDataFrame(requests, "session_id string, timestamp timestamp_ntz")
+    ratings = spark.createDataFrame(ratings, "session_id string, timestamp timestamp_ntz, usability_rating long, would_recommend int") \
+        .withColumn("accuracy_rating", F.lit(None).cast("long"))
+    got = sorted(tuple(r) for r in usage.session_cohorts(requests, ratings).collect())
+    assert got == [(datetime.date(2024, 1, 1), 0, 1, 1, 0, None, None, None), (monday.date(), -1, 0, 0, 1, 4.0, None, None),
+                   (monday.date(), 0, 2, 2, 2, 2.0, None, 0.5), (monday.date(), 2, 1, 2, 0, None, None, None)]

@@ -49,3 +49,22 @@ def test_log_query_with_parameters_coerces_timestamp(spark):
     df = spark.createDataFrame(rows, "timestamp string, rating string")
     out = log_query(spark, "SELECT * FROM {t} WHERE rating = :r", args={"r": "5"}, t=df).collect()
     assert [r.timestamp for r in out] == [datetime.datetime(2024, 4, 4, 4, 40, 27, 745219), None]
+
+
+def test_rated_views_follow_each_ratings_own_filters(spark):
+    day = datetime.datetime
+    rows = [("gb", "v1", 1.0, day(2024, 1, 31, 23, 59)), ("gb", "v2", 3.0, day(2024, 1, 5)), (None, "v1", 8.0, day(2024, 1, 5)), ("us", None, 4.0, None)]
+    view = spark.createDataFrame(rows, "country string, model_version string, risk_score double, date timestamp_ntz")
+    filters = [("", "", "", ""), ("gb,gb", "", "", ""), ("gb,us", "2024-01-06", "2024-01-31", "v1"), (None, "2024-02-30", None, "v1"),
+               ("", "2024-02-01", "2024-01-01", ""), ("*", "", "", "")]
+    feedback = spark.createDataFrame([(str(i), " 4", *f) for i, f in enumerate([*filters, filters[0]])],
+                                     "timestamp string, rating string, filters_countries string, filters_start_date string, filters_end_date string, filters_versions string")
+    got = [(r.rating, r.rows, r.avg_risk) for r in views.rated_views(feedback, view).orderBy("timestamp").collect()]
+    assert got == [(4.0, 3, 4.0), (4.0, 2, 2.0), (4.0, 1, 1.0), (4.0, 2, 4.5), (4.0, 0, None), (4.0, 0, None), (4.0, 3, 4.0)]
+
+
+def test_scores_are_compared_by_sign_and_correlation(spark):
+    rows = [("us", 0.5, 0.1), ("us", -0.5, 0.3), ("us", 0.0, 1e-12), ("gb", 0.2, 0.4), ("gb", 0.2, -0.4)]
+    got = {r.country: r for r in views.compare_scores(spark.createDataFrame(rows, "country string, a double, b double"), "a", "b").collect()}
+    assert (got["us"].articles, round(got["us"].agreement, 9), got["gb"].agreement) == (3, round(2 / 3, 9), 0.5)
+    assert got["gb"].correlation is None and -1 <= got["us"].correlation < 0
