@@ -178,10 +178,14 @@ def encode_documents(docs: DataFrame, ranks_path: str, keep: list[str] | None =
     Null and empty texts have no tokens; bytes that aren't UTF-8 count as replacement characters.
     """
     keep = keep or ["doc_id"]
-    ranks = docs.sparkSession.sparkContext.broadcast(load_ranks(ranks_path))
+    shared = docs.sparkSession.sparkContext.broadcast({"ranks": load_ranks(ranks_path)})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(ranks.value)
+        # A Python worker keeps what it received for its next tasks, and so the encoder with its memory.
+        at_hand = shared.value
+        if "encoder" not in at_hand:
+            at_hand["encoder"] = TextEncoder(at_hand["ranks"])
+        encoder = at_hand["encoder"]
         for batch in batches:
             ids, sizes = [], [0]
             for text in batch.column(len(keep)):
