@@ -7,6 +7,9 @@ a key, as a doc_id may be null or repeated; it goes when documents are copied.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,9 +69,35 @@ STAGES = [
 ]
 
 
+def results(spark: SparkSession, docs: DataFrame, tables_dir: str, stages=STAGES) -> Iterator[tuple[str, DataFrame]]:
+    """Each stage's name and its stored result, which the next one works on."""
+    for name, stage in stages:
+        docs = written(stage(spark, docs, tables_dir), name.replace(" ", "-").lower())
+        yield name, docs
+
+
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All stages over the documents of ``tables_dir``."""
-    docs = read_table(spark, tables_dir, "documents")
-    for name, stage in STAGES:
-        docs = written(stage(spark, docs, tables_dir), name.replace(" ", "-").lower())
+    *_, (_, docs) = results(spark, read_table(spark, tables_dir, "documents"), tables_dir)
     return docs
+
+
+def token_budget(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(source, lang, position, step, documents, tokens): what each step leaves of a source's texts in a language.
+
+    Position 0 is the raw corpus. Texts are encoded once, before all steps, and carry their
+    number of tokens along. A step that leaves nothing has a row with zeros; mixing may raise
+    the counts, as it repeats documents.
+    """
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", "lang", F.col("text").alias("whole"), "text")
+    coded = byte_bpe.encode_documents(docs, queries.ranks_path(), ["doc_id", "source", "lang", "whole"])
+    docs = written(coded.select("doc_id", "source", "lang", F.col("whole").alias("text"), F.size("ids").cast("long").alias("n_tokens")), "counted")
+    steps = [("documents", docs), *results(spark, docs, tables_dir, STAGES[:-1])]
+    sums = [left.groupBy("source", "lang").agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")).withColumn("step", F.lit(name))
+            for name, left in steps]
+    found = reduce(DataFrame.union, sums).groupBy("source", "lang").agg(
+        F.map_from_entries(F.collect_list(F.struct("step", F.struct("documents", "tokens")))).alias("at"))
+    rows = [F.struct(F.lit(i).alias("position"), F.lit(name).alias("step"),
+                     *[F.coalesce(F.try_element_at("at", F.lit(name))[c], F.lit(0)).alias(c) for c in ("documents", "tokens")])
+            for i, (name, _) in enumerate(steps)]
+    return found.select("source", "lang", F.explode(F.array(*rows)).alias("row")).select("source", "lang", "row.*")

@@ -31,3 +31,15 @@ def test_rows_with_one_id_are_copied_each_by_its_own_rate(spark, tmp_path):
     for found, i in ((twice, 500), (apart, None)):
         one, other = found[i, text_of("de", 39)], found[i, text_of("de", 38)]
         assert 1 < one <= found[100, text_of("de", 40)] + 1 and abs(one - other) <= 1
+
+
+def test_the_token_budget_follows_the_corpus_through_its_stages(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    budget = corpus_pipeline.token_budget(spark, folder).collect()
+    steps = [[r for r in budget if r.position == i] for i in range(5)]
+    assert len({(r.source, r.lang) for r in budget}) == len(steps[0]) == len(steps[4])
+    docs, tokens = ([sum(r[c] for r in step) for step in steps] for c in ("documents", "tokens"))
+    assert docs[0] == spark.read.parquet(f"{folder}/documents.parquet").count()
+    assert docs[0] >= docs[1] >= docs[2] >= docs[3] <= docs[4] and tokens[0] >= tokens[1] >= tokens[2] >= tokens[3] <= tokens[4]
+    corpus = corpus_pipeline.run(spark, folder)
+    assert (docs[4], tokens[4]) == tuple(corpus.selectExpr("count(*)", "sum(n_tokens)").first())
