@@ -96,6 +96,29 @@ def test_backtest_learns_from_earlier_months_only(spark):
     assert mj.backtest(table.limit(0)).count() == 0
 
 
+def test_backtest_fits_small_forests_in_one_task(spark, monkeypatch):
+    rnd = random.Random(7)
+    rows = [(datetime.date(2024, m, d), "us", *(rnd.gauss(0, 1) for _ in range(5))) for m in (1, 2, 3) for d in range(1, 29)]
+    table = spark.createDataFrame(rows, "date date, country string, sentiment_score double, gdp double, unemployment double, cpi double, risk_score double")
+    fitted, train = [], forest.train
+
+    def counted(df, **kwargs):
+        fitted.append((df.count(), df.rdd.getNumPartitions()))
+        return train(df, **kwargs)
+
+    monkeypatch.setattr(forest, "train", counted)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        assert mj.backtest(table).count() == 56 and sorted(fitted) == [(28, 1), (56, 1)]
+        # Many rows are shared out by their number.
+        fitted.clear()
+        monkeypatch.setattr(forest, "ROWS_PER_TASK", 20)
+        assert mj.backtest(table).count() == 56 and sorted(fitted) == [(28, 2), (56, 3)]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_shap_summary_exact_parts(spark):
     rnd = random.Random(5)
     rows = [(i, f, None if i % 17 == 0 else rnd.gauss(0, 1), rnd.gauss(0, 1)) for i in range(500) for f in ("a", "b")]
