@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskwire.llm.stores import written
+from riskwire.llm.stores import checkpointed, written
 
 BUCKETS = 1 << 14
 # Labelled documents that the classifier is fitted on at most, chosen by a hash of their ids.
@@ -32,8 +32,8 @@ def learn(labelled: DataFrame, domains: list[str]) -> DataFrame:
     ``labelled`` has text and domain. The table has a row for each bucket that occurs, so
     it never has more than ``BUCKETS`` rows.
     """
-    counts = _buckets(labelled.where(F.col("domain").isin(domains)), "domain").groupBy("bucket").agg(
-        *(F.sum((F.col("domain") == d).cast("long")).alias(f"n{i}") for i, d in enumerate(domains)))
+    counts = checkpointed(_buckets(labelled.where(F.col("domain").isin(domains)), "domain").groupBy("bucket").agg(
+        *(F.sum((F.col("domain") == d).cast("long")).alias(f"n{i}") for i, d in enumerate(domains))))
     totals = counts.agg(*(F.sum(f"n{i}").alias(f"n{i}") for i in range(len(domains)))).first()
     # The same share is added for all domains: else unseen words would speak for the smallest.
     return counts.select("bucket", F.array(*(F.log(F.col(f"n{i}") / float(totals[i] or 1) + 1e-5) for i in range(len(domains)))).alias("weights"))

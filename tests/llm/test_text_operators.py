@@ -51,6 +51,20 @@ def test_texts_full_of_symbols_go_and_count_against_their_host(spark):
     assert not any(r.base for r in found.values())
 
 
+def test_texts_are_read_once_for_hosts_and_once_for_word_weights(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def noted(text):
+        read.add(1)
+        return text
+
+    rows = spark.createDataFrame([("a b", "x", False), ("b c", "y", True), ("c d", "y", True)], "text string, host string, failed boolean")
+    hosts = quality_rules.host_verdicts(rows.select(noted("host").alias("host"), "failed"), 0.5).collect()
+    assert {(r.host, r.n_docs, r.n_failed) for r in hosts} == {("x", 1, 0), ("y", 2, 2)} and read.value == 3
+    assert mixing.learn(rows.select(noted("text").alias("text"), F.col("host").alias("domain")), ["x", "y"]).count() == 4 and read.value == 6
+
+
 def test_phrases_stand_where_a_plain_search_finds_them(docs):
     found = {r.doc_id: r for r in license_scan.scan(docs(TEXTS)).collect()}
     for i, text in enumerate(TEXTS):
