compare_scorers: a text is split into words once, not once for each chunk

Symptom: compare_scorers spent most of its CPU time on cutting texts into chunks for the classifier.
Evidence: over ten times the sf0.1 news, the two stages that clean and chunk texts took 13 JVM CPU seconds each, the next largest 2; the plan split a text again for each of its chunks, for their number and for their tokens.
Fix: chunk_text splits into a column of its own, and a chunk's tokens are the words it was joined from.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 628 -> 381 s, shuffle 0.32 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.54 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 2629 -> 1031 s, shuffle 1.92 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 2.38 -> 3.25 GB, longest task 99 -> 44 s, peak JVM execution memory of a task 193 -> 193 MB; with hot keys, at 1 GB of input CPU 584 -> 408 s, shuffle 0.32 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.54 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -24,14 +24,16 @@ ship_with_tasks()
 
 TOKEN_BUDGET = 450
 CHAR_BUDGET = 1800
+_WORDS = "_words"
 
 
 def word_chunks(words: Column, budget: int = TOKEN_BUDGET) -> Column:
-    """Array of chunk texts: consecutive runs of ``budget`` words joined by spaces;
+    """Array of (text, tokens): consecutive runs of ``budget`` words joined by spaces;
     no words gives one empty chunk."""
     n = F.size(words)
     starts = F.sequence(F.lit(0), F.greatest(F.ceil(n / F.lit(budget)).cast("int") - 1, F.lit(0)))
-    return F.transform(starts, lambda k: F.array_join(F.slice(words, k * budget + 1, budget), " "))
+    runs = F.transform(starts, lambda k: F.slice(words, k * budget + 1, budget))
+    return F.transform(runs, lambda run: F.struct(F.array_join(run, " ").alias("text"), F.size(run).cast("int").alias("tokens")))
 
 
 def char_chunks(text: Column, budget: int = CHAR_BUDGET) -> Column:
@@ -88,10 +90,9 @@ def chunk_text(df: DataFrame, text_col: str, keys: list[str], budget: int = TOKE
     Chunks of one text stay in the partition of the text: no shuffle.
     """
     if tokenizer is None:
-        words = split_words(F.col(text_col))
-        chunks = F.transform(word_chunks(words, budget),
-                             lambda c: F.struct(c.alias("text"),
-                                                F.size(split_words(c)).cast("int").alias("tokens")))
+        # A column of its own, as each chunk would split the whole text again.
+        df = df.select(*keys, split_words(F.col(text_col)).alias(_WORDS))
+        chunks = word_chunks(F.col(_WORDS), budget)
     else:
         chunks = _tokenized_chunks(tokenizer, budget, char_budget)(F.col(text_col))
     return (df.select(*keys, F.posexplode(chunks).alias("chunk", "c"))

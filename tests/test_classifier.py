@@ -51,6 +51,19 @@ def test_word_chunks_rejoin_to_words(spark):
     assert " ".join(r.text for r in out if r.id == 1) == texts[0][1]
 
 
+def test_a_text_of_many_chunks_is_split_into_words_once(spark):
+    df = spark.createDataFrame([(1, "one two three")], "id int, t string")
+    plan = chunks.chunk_text(df, "t", ["id"], budget=2)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1
+
+
+def test_chunks_of_null_blank_and_repeated_texts(spark):
+    df = spark.createDataFrame([(1, None), (2, " \t "), (3, "a  b c"), (3, "a  b c"), (None, "d")], "id int, t string")
+    out = chunks.chunk_text(df, "t", ["id"], budget=2).orderBy("id", "chunk").collect()
+    assert [tuple(r) for r in out] == [
+        (None, 0, "d", 1), (1, 0, None, None), (2, 0, "", 0), (3, 0, "a b", 2), (3, 0, "a b", 2), (3, 1, "c", 1), (3, 1, "c", 1)]
+
+
 def test_tokenizer_path_packs_by_token_lengths(spark):
     df = spark.createDataFrame([(1, "aa bb c ddddddddd e ffff g")], "id int, t string")
     out = chunks.chunk_text(df, "t", ["id"], budget=5, tokenizer=len).orderBy("chunk").collect()
