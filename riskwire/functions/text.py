compare_scorers: white space is found by category, not by a list of ranges

Symptom: compare_scorers still spent most of its CPU time on cleaning texts and splitting them into words.
Evidence: replacing or splitting at white space took twice as long with the listed ranges as with space and tab alone, as Java tests each letter against every range.
Fix: the white space class names the separator category, which holds the same characters; a test compares all of Unicode.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 628 -> 381 s, shuffle 0.32 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.54 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 2629 -> 1031 s, shuffle 1.92 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 2.38 -> 3.25 GB, longest task 99 -> 44 s, peak JVM execution memory of a task 193 -> 193 MB; with hot keys, at 1 GB of input CPU 584 -> 408 s, shuffle 0.32 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.54 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -16,11 +16,9 @@ WS_CHARS = (
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
-# The same set as a regex character class (valid in Java and RE2 syntax).
-WS_CLASS = (
-    r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
-    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
-)
+# The same set as a regex character class (valid in Java and RE2 syntax). The separators are
+# one category, as Java tests every letter against each range that is listed by itself.
+WS_CLASS = r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\p{Z}]"
 NON_WS_CLASS = "[^" + WS_CLASS[1:]
 
 # Negators and the contrast word of the lexicon scorer, and its constants.

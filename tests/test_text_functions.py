@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from riskwire.functions.dates import date_or_datetime, iso_local_timestamp, published_date, truncate_to_hour
 from riskwire.functions.numeric import decimal_or_null, nan_to_null
-from riskwire.functions.text import (article_text, clean_text, echo_summary, split_words, strip_ws, summarize,
-                                     word_count)
+from riskwire.functions.text import (NON_WS_CLASS, WS_CLASS, article_text, clean_text, echo_summary, split_words,
+                                     strip_ws, summarize, word_count)
 
 
 def one(spark, expr, value, dtype="string"):
@@ -34,6 +34,14 @@ def test_words_match_python_split(spark, text):
     assert one(spark, word_count, text) == len(text.split())
 
 
+def test_white_space_class_matches_what_python_calls_space(spark):
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    df = spark.createDataFrame([(every,)], "t string")
+    spaces, others = df.select(F.regexp_replace("t", NON_WS_CLASS, ""), F.regexp_replace("t", WS_CLASS, "")).first()
+    assert spaces == "".join(c for c in every if c.isspace())
+    assert others == "".join(c for c in every if not c.isspace())
+
+
 def test_word_count_null(spark):
     assert one(spark, word_count, None) is None
 
