compare_scorers: articles are parsed, cleaned and cut into chunks once

Symptom: compare_scorers did the same work on all texts in two of its stages.
Evidence: the classifier sees each distinct text once and its scores are joined back to the articles; both sides of that join parsed, cleaned and cut all texts, 5 to 6 CPU seconds each over ten times the sf0.1 news.
Fix: classifier_sentiment stores the chunks in the shared folder, and both sides read them there.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 628 -> 381 s, shuffle 0.32 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.54 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 2629 -> 1031 s, shuffle 1.92 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 2.38 -> 3.25 GB, longest task 99 -> 44 s, peak JVM execution memory of a task 193 -> 193 MB; with hot keys, at 1 GB of input CPU 584 -> 408 s, shuffle 0.32 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.54 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -58,7 +58,8 @@ def classifier_sentiment(responses: DataFrame, model_factory: Callable[[], Calla
     """
     cleaned = cleaned_texts(responses).withColumn("blank", strip_ws(F.col("cleaned")) == "")
     keys = [*KEYS, "blank"]
-    pieces = chunking.chunk_text(cleaned, "cleaned", keys, tokenizer=tokenizer)
+    # Stored, as they are read for the distinct texts and for the articles: else all would be parsed and cleaned twice.
+    pieces = stored(chunking.chunk_text(cleaned, "cleaned", keys, tokenizer=tokenizer), "text-chunks")
     classified = clf.classify_chunks(pieces, model_factory, model_key)
     labelled = clf.label_sentiment(clf.pool_chunk_scores(classified, keys), keys)
     scored = clf.with_fallback(clf.sentiment_struct(labelled, keys), secondary, KEYS)

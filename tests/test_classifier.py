@@ -9,6 +9,7 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from riskwire.operators import chunks, classifier as clf
+from riskwire.plans import text_jobs
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -125,3 +126,13 @@ def test_each_distinct_chunk_is_inferred_once(spark, tmp_path):
     out = {r.id: r.scores for r in clf.classify_chunks(df, counting_model, str(tmp_path)).collect()}
     assert sorted("\n".join(f.read_text() for f in tmp_path.iterdir()).split("\n")) == ["", "bad day", "good day", "plain"]
     assert len(out) == 200 and all(out[i][0].score == (0.8, 0.1, 0.2, 0.2, 0.2)[i % 5] for i in out)
+
+
+def test_articles_are_parsed_and_cleaned_once_for_their_sentiment(spark):
+    # Made-up responses: a copy of an article, a blank one, one without any text, and a failed poll.
+    found = '{"status": "ok", "articles": [{"title": "good"}, {"title": "good"}, {"title": " "}, {}, {"title": "bad boom"}]}'
+    df = spark.createDataFrame([(1, "us", found), (1, "us", found), (2, "us", '{"status": "error"}')], "response_id long, country string, body string")
+    out = text_jobs.classifier_sentiment(df.withColumn("fetched_at", F.current_timestamp()), keyword_model, "once")
+    assert "from_json" not in out._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted((r.response_id, r.position, r.sentiment.label, r.sentiment.score) for r in out.collect()) == [
+        (1, 0, "positive", 0.75), (1, 1, "positive", 0.75), (1, 2, "neutral", 0.0), (1, 3, "neutral", 0.0), (1, 4, "neutral", 0.0)]
