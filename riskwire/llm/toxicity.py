op8_toxicity: the beginnings of words are hashed from their own bytes

Symptom: op8_toxicity spent most of its Python time on making features from texts.
Evidence: hashing took 5.1 of 7.1 seconds of feature making in a profile; for each of five lengths of word beginnings, running sums were made over all bytes of the texts again.
Fix: hash_beginnings reads only the first bytes of long words, and each length goes on where the one before stopped; hashes stay equal.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 350 -> 214 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 22 -> 11 s, peak JVM execution memory of a task 2 -> 2 MB; at 6 GB of input CPU 2109 -> 975 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 12.10 -> 12.10 GB, longest task 50 -> 23 s, peak JVM execution memory of a task 2 -> 2 MB; with hot keys, at 0.6 GB of input CPU 170 -> 146 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 2 -> 2 MB.

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskwire.llm.words import ALPHANUMERIC, grams, hash_spans, joined, lower_ascii, runs, text_blocks
+from riskwire.llm.words import ALPHANUMERIC, grams, hash_beginnings, hash_spans, joined, lower_ascii, runs, text_blocks
 
 BUCKETS = 1 << 22
 # Labelled documents that the model is fitted on at most, chosen by a hash of their ids.
@@ -48,9 +48,8 @@ def features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         whole = owner[:len(pairs)] == owner[len(owner) - len(pairs):]
         found.append(pairs[whole])
         owners.append(owner[:len(pairs)][whole])
-    for size in BEGINNINGS:
-        longer = ends - starts > size
-        found.append(hash_spans(data, starts[longer], starts[longer] + size) + np.uint64(size))
+    for size, (longer, hashes) in zip(BEGINNINGS, hash_beginnings(data, starts, ends, BEGINNINGS), strict=True):
+        found.append(hashes + np.uint64(size))
         owners.append(owner[longer])
     return (np.concatenate(found) % np.uint64(BUCKETS)).astype(np.int64), np.concatenate(owners)
 

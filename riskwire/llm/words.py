@@ -92,6 +92,24 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return mix(out)
 
 
+def hash_beginnings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, sizes: tuple[int, ...]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each of the ascending ``sizes``, the places of the longer spans and the hashes of their first bytes.
+
+    Equal to ``hash_spans`` of these bytes. A size goes on where the last one stopped, so only
+    the bytes of the beginnings are read, each once.
+    """
+    at = np.arange(len(starts))
+    total = np.zeros(len(starts), dtype=np.uint64)
+    done = 0
+    for size in sizes:
+        longer = ends[at] - starts[at] > size
+        at, total = at[longer], total[longer]
+        for i in range(done, size):
+            total += (data[starts[at] + i].astype(np.uint64) + np.uint64(1)) * np.uint64(pow(_BASE, i, 1 << 64))
+        done = size
+        yield at, mix(total)
+
+
 def grams(hashes: np.ndarray, k: int, gap: int = 0) -> np.ndarray:
     """Ordered hash of each k consecutive word hashes, ``gap`` words left out after the first of them."""
     n = max(0, len(hashes) - k - gap + 1)

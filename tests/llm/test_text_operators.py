@@ -139,3 +139,15 @@ def test_rates_meet_the_targets_and_keep_every_document(spark):
     missed = mixing.mix(table.drop("domain"), table.select("doc_id", "domain"), {"a": 0.5, "b": 0.2, "absent": 0.3}).first().target_miss
     assert missed > 0.1
     assert mixing.mix(table.limit(0), table.select("doc_id", "domain"), {"a": 1.0}).count() == 0
+
+
+def test_word_beginnings_hash_like_spans_of_their_bytes():
+    data, _ = words.joined(["compound compounds a \u00e9l\u00e8ves".encode(), b"", b"abcd abcde", b"x" * 40])
+    starts, ends = words.runs(words.ALPHANUMERIC[data])
+    for size, (longer, hashes) in zip((4, 5, 8), words.hash_beginnings(data, starts, ends, (4, 5, 8)), strict=True):
+        assert longer.tolist() == np.flatnonzero(ends - starts > size).tolist()
+        assert hashes.tolist() == words.hash_spans(data, starts[longer], starts[longer] + size).tolist()
+
+
+def test_texts_without_words_have_no_features():
+    assert [len(x) for x in toxicity.features([b"", b" . "])] == [0, 0]
