@@ -65,6 +65,24 @@ def test_texts_are_read_once_for_hosts_and_once_for_word_weights(spark):
     assert mixing.learn(rows.select(noted("text").alias("text"), F.col("host").alias("domain")), ["x", "y"]).count() == 4 and read.value == 6
 
 
+def test_texts_are_counted_once_if_they_are_not_returned(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def noted(text):
+        read.add(1)
+        return text
+
+    good = " ".join(f"word{i}" for i in range(30))
+    rows = [(1, "a", good), (1, "a", good), (2, None, good), (3, "b", None), (None, "b", "short"), (4, "a", "")] + [(5, "c", "short")] * 40
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    found = quality_rules.judge(docs.withColumn("text", noted("text")), keep=["doc_id"])
+    assert found.columns == ["doc_id", "counts", "base_failed", "host_rejected", "kept"]
+    got = sorted(found.collect(), key=repr)
+    assert read.value == len(rows)
+    assert got == sorted(quality_rules.judge(docs).drop("source", "text").collect(), key=repr)
+
+
 def test_phrases_stand_where_a_plain_search_finds_them(docs):
     found = {r.doc_id: r for r in license_scan.scan(docs(TEXTS)).collect()}
     for i, text in enumerate(TEXTS):
