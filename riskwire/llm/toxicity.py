op8_toxicity: fitting reads each weight's cells once and sorts features by block

Symptom: the one task that fits op8_toxicity's model was its slowest, at 26 s for 20,000 labelled texts.
Evidence: in a profile over 5,020 texts, finding the weights took 2.9 of 6.1 seconds of training, and each step then read the same cells again; distinct features were found text by text, in 2.0 s beside 1.1 s for making them.
Fix: a step reads its cells once and writes them once, and one sort finds the distinct features of a block of texts; in the profile the model stayed the same to the last bit.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 350 -> 214 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 22 -> 11 s, peak JVM execution memory of a task 2 -> 2 MB; at 6 GB of input CPU 2109 -> 975 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 12.10 -> 12.10 GB, longest task 50 -> 23 s, peak JVM execution memory of a task 2 -> 2 MB; with hot keys, at 0.6 GB of input CPU 170 -> 146 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 2 -> 2 MB.

@@ -54,28 +54,39 @@ def features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return (np.concatenate(found) % np.uint64(BUCKETS)).astype(np.int64), np.concatenate(owners)
 
 
+def distinct_features(texts: list[bytes]) -> np.ndarray:
+    """text * BUCKETS + bucket of each text's distinct features, ascending."""
+    buckets, owners = features(texts)
+    pairs = np.sort(owners * BUCKETS + buckets)
+    return pairs[np.flatnonzero(np.diff(pairs, prepend=-1))]  # many times faster than np.unique on so many
+
+
 def fit(examples: list[tuple[np.ndarray, int]], alpha: float = 2.0, beta: float = 1.0, l1: float = 8.0, l2: float = 1.0, passes: int = 3) -> Model:
     """FTRL-proximal over (distinct buckets of a text, label 0 or 1), in the given order."""
     z, n = np.zeros(BUCKETS + 1), np.zeros(BUCKETS + 1)
     share = np.mean([y for _, y in examples]) if examples else 0.0
-    bias = BUCKETS  # the last cell, without L1
+    bias = slice(BUCKETS, None)  # the last cell, without L1
 
-    def weights(at: np.ndarray, l1: float) -> np.ndarray:
-        w = -(z[at] - np.sign(z[at]) * l1) / ((beta + np.sqrt(n[at])) / alpha + l2)
-        return np.where(np.abs(z[at]) <= l1, 0.0, w)
+    def read(cells, l1: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """z, n, the root of n and the weight; cells lie far apart in memory, so a step reads each once."""
+        zs, ns = z[cells], n[cells]
+        root = np.sqrt(ns)
+        w = -(zs - np.sign(zs) * l1) / ((beta + root) / alpha + l2)
+        return zs, ns, root, np.where(np.abs(zs) <= l1, 0.0, w)
 
     start = np.log((share + 1e-4) / (1 - share + 1e-4))
     for _ in range(passes):
         for at, label in examples:
-            w, b = weights(at, l1), weights(np.array([bias]), 0.0)
+            found = [(at, *read(at, l1)), (bias, *read(bias, 0.0))]
+            w, b = found[0][-1], found[1][-1]
             g = 1 / (1 + np.exp(-np.clip(w.sum() + b[0] + start, -35, 35))) - label
-            for cells, old in ((at, w), (np.array([bias]), b)):
-                step = (np.sqrt(n[cells] + g * g) - np.sqrt(n[cells])) / alpha
-                z[cells] += g - step * old
-                n[cells] += g * g
-    every = weights(np.arange(BUCKETS), l1)
+            for cells, zs, ns, root, old in found:
+                grown = ns + g * g
+                z[cells] = zs + (g - (np.sqrt(grown) - root) / alpha * old)
+                n[cells] = grown
+    every = read(slice(BUCKETS), l1)[-1]
     used = np.flatnonzero(every)
-    return Model(used, every[used], float(weights(np.array([bias]), 0.0)[0] + start))
+    return Model(used, every[used], float(read(bias, 0.0)[-1][0] + start))
 
 
 def train(labelled: DataFrame, max_labelled: int = MAX_LABELLED) -> Model:
@@ -89,10 +100,8 @@ def train(labelled: DataFrame, max_labelled: int = MAX_LABELLED) -> Model:
         for batch in batches:
             texts = []
             for block in text_blocks(batch.column(0)):
-                buckets, owners = features(block)
-                order = np.argsort(owners, kind="stable")
-                cuts = np.searchsorted(owners[order], np.arange(1, len(block)))
-                texts += [np.unique(part) for part in np.split(buckets[order], cuts)]
+                pairs = distinct_features(block)
+                texts += np.split(pairs % BUCKETS, np.searchsorted(pairs, np.arange(1, len(block)) * BUCKETS))
             examples += zip(texts, batch.column(1).to_pylist(), strict=True)
         model = fit(examples)
         yield pa.RecordBatch.from_arrays([pa.array([x]) for x in (model.buckets, model.weights, model.bias)], ["buckets", "weights", "bias"])

@@ -169,3 +169,34 @@ def test_word_beginnings_hash_like_spans_of_their_bytes():
 
 def test_texts_without_words_have_no_features():
     assert [len(x) for x in toxicity.features([b"", b" . "])] == [0, 0]
+
+
+def test_distinct_features_are_those_of_each_text():
+    texts = [b"", b"one two one two", b".", b"compounds and compounds", b""]
+    buckets, owners = toxicity.features(texts)
+    pairs = toxicity.distinct_features(texts)
+    assert list(zip((pairs // toxicity.BUCKETS).tolist(), (pairs % toxicity.BUCKETS).tolist())) == sorted({*zip(owners.tolist(), buckets.tolist())})
+    assert len(toxicity.distinct_features([b""])) == 0
+
+
+def test_the_model_follows_the_plain_rule_of_each_step():
+    rnd = np.random.default_rng(5)
+    examples = [(np.unique(rnd.integers(0, 60, size=12)), int(rnd.random() < 0.4)) for _ in range(80)]
+    alpha, beta, l1, l2 = 2.0, 1.0, 0.5, 1.0
+    z, n = Counter(), Counter()
+    share = np.mean([y for _, y in examples])
+    start = np.log((share + 1e-4) / (1 - share + 1e-4))
+
+    def weight(cell):
+        limit = 0 if cell == "bias" else l1
+        return 0.0 if abs(z[cell]) <= limit else -(z[cell] - np.sign(z[cell]) * limit) / ((beta + n[cell] ** 0.5) / alpha + l2)
+
+    for at, label in examples * 3:
+        old = {cell: weight(cell) for cell in [*at.tolist(), "bias"]}
+        g = 1 / (1 + np.exp(-sum(old.values()) - start)) - label
+        for cell, w in old.items():
+            z[cell] += g - ((n[cell] + g * g) ** 0.5 - n[cell] ** 0.5) / alpha * w
+            n[cell] += g * g
+    model = toxicity.fit(examples, alpha, beta, l1, l2)
+    assert dict(zip(model.buckets.tolist(), model.weights.round(9).tolist())) == {c: round(weight(c), 9) for c in range(60) if weight(c)}
+    assert abs(model.bias - weight("bias") - start) < 1e-9
